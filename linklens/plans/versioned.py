@@ -1,0 +1,55 @@
+"""A table stored as numbered, atomically committed versions.
+
+Merging a change feed "in place" cannot overwrite files that the merge itself
+reads.  Each merge therefore commits a new version folder (``v=00001``,
+``v=00002`` ...) with the same atomic rename as other jobs; readers always
+read the highest committed version, never a partial one.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linklens.sources import store
+
+_VERSION = re.compile(r"^v=(\d{5,})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+
+    def versions(self) -> list[int]:
+        fs, path = store._fs_path(self.spark, self.root)
+        if not fs.exists(path):
+            return []
+        found = []
+        for status in fs.listStatus(path):
+            m = _VERSION.match(status.getPath().getName())
+            if m and status.isDirectory():
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def current_version(self) -> int:
+        v = self.versions()
+        return v[-1] if v else 0
+
+    def path_of(self, version: int) -> str:
+        return f"{self.root}/v={version:05d}"
+
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self.current_version() if version is None else version
+        if v == 0:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self.spark.read.format(self.fmt).load(self.path_of(v))
+
+    def commit(self, df: DataFrame) -> int:
+        """Commit ``df`` as the next version and return its number."""
+        version = self.current_version() + 1
+        if not store.write_committed(df, self.path_of(version), fmt=self.fmt):
+            raise RuntimeError(f"version {version} of {self.root} was committed concurrently")
+        return version
