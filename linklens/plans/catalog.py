@@ -471,3 +471,55 @@ def approx_frequent_values(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.score_quantiles(score_pairs(_pairs(spark, base)))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    run = new_run_dir(spark, label)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def stream_change_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The change feed streamed once, each change_id kept once."""
+    from linklens.streaming import feeds
+
+    target, checkpoint = _stream_dirs(spark, "change-dedup")
+    feeds.start_change_dedup(feeds.read_feed(spark, base, "profile_changes"), target, checkpoint).awaitTermination()
+    return spark.read.parquet(target)
+
+
+def stream_profile_upserts(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles kept current by upserting the streamed change feed."""
+    from linklens.streaming import feeds
+
+    run = new_run_dir(spark, "upserts")
+    profiles = read_table(spark, base, "profiles")
+    feeds.start_profile_upserts(
+        feeds.read_feed(spark, base, "profile_changes"), f"{run}/log", f"{run}/checkpoint"
+    ).awaitTermination()
+    return feeds.current_profiles(spark, profiles, f"{run}/log")
+
+
+def stream_link_explanations(spark: SparkSession, base: str) -> DataFrame:
+    """Each streamed link decision explained against current profiles and clusters."""
+    from linklens.streaming import feeds
+
+    profiles, membership = read_inputs(spark, base, "profiles", "membership")
+    target, checkpoint = _stream_dirs(spark, "link-stream")
+    feeds.start_link_explanations(
+        feeds.read_feed(spark, base, "link_log"), profiles, membership, target, checkpoint
+    ).awaitTermination()
+    return spark.read.parquet(target)
+
+
+def stream_link_rate_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly decision counts per rule and action; late decisions quarantined."""
+    from linklens.streaming import feeds
+
+    run = new_run_dir(spark, "rate-windows")
+    feeds.start_rate_windows(
+        feeds.read_feed(spark, base, "link_log"), f"{run}/partials", f"{run}/late", f"{run}/checkpoint"
+    ).awaitTermination()
+    return feeds.rate_windows(spark, f"{run}/partials")
