@@ -39,22 +39,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         simple.select(F.col("b").alias("u"), F.col("a").alias("v"))
     ).checkpoint()
     all_vertices = vertices.select("v").unionByName(adjacency.select("v")).distinct()
-    labels = all_vertices.select("v", F.col("v").alias("c")).checkpoint()
+    labels = all_vertices.select("v", F.col("v").alias("c"))
     for _ in range(max_rounds):
-        from_neighbours = adjacency.join(labels.select(F.col("v").alias("u"), F.col("c")), "u").select("v", "c")
-        hooked = labels.unionByName(from_neighbours).groupBy("v").agg(F.min("c").alias("c"))
+        from_neighbours = adjacency.join(labels.select(F.col("v").alias("u"), F.col("c")), "u").select(
+            "v", "c", F.lit(None).alias("old")
+        )
+        own = labels.select("v", "c", F.col("c").alias("old"))
+        hooked = own.unionByName(from_neighbours).groupBy("v").agg(F.min("c").alias("c"), F.max("old").alias("old"))
         parents = hooked.select(F.col("v").alias("c"), F.col("c").alias("pc"))
-        jumped = hooked.join(parents, "c", "left").select(
-            "v", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.select("v", F.col("c").alias("old")), "v")
-            .where(F.col("c") != F.col("old"))
-            .limit(1)
-            .count()
+        jumped = (
+            hooked.join(parents, "c", "left")
+            .select("v", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c"), "old")
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("v", "c")
+        if jumped.where(F.col("c") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

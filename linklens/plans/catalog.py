@@ -523,3 +523,11 @@ def stream_link_rate_windows(spark: SparkSession, base: str) -> DataFrame:
         feeds.read_feed(spark, base, "link_log"), f"{run}/partials", f"{run}/late", f"{run}/checkpoint"
     ).awaitTermination()
     return feeds.rate_windows(spark, f"{run}/partials")
+
+
+def near_duplicate_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Unlinked profile pairs that share a blocking value and agree on name and another field."""
+    from linklens.operators.duplicates import near_duplicates
+
+    profiles, edges, membership = read_inputs(spark, base, "profiles", "edges", "membership")
+    return near_duplicates(profiles, edges, membership)
