@@ -89,8 +89,9 @@ def spread_for_scoring(df: DataFrame, tasks_per_core: int = 2) -> DataFrame:
     and nothing changes; a small input read as a few file splits and joined by
     broadcast is spread round-robin, a cheap shuffle at that size.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores * tasks_per_core)
     return df
