@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from conftest import data_dir
 from linklens.operators import sql
 from linklens.plans import catalog
 
@@ -27,19 +28,20 @@ def _rows(rows):
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+def _duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_reference_sql(spark, sf01, duck, name):
-    df = getattr(catalog, name)(spark, sf01)
+def test_query_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    df = getattr(catalog, name)(spark, folder)
     got = _rows(tuple(r) for r in df.collect())
-    cur = duck.execute(sql.load(name))
+    cur = _duck(folder).execute(sql.load(name))
     cols = [d[0] for d in cur.description]
     assert cols == df.columns
     want = _rows(cur.fetchall())
