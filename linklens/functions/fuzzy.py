@@ -26,6 +26,20 @@ _DROP_LATIN1 = {cp: None for cp in range(128, 256)}
 _NON_WORD = re.compile(r"(?ui)\W")
 
 
+def _padded(strings: list[str], width: int, fill: int) -> np.ndarray:
+    """Code points of ``strings`` as rows of a ``width``-wide matrix padded with ``fill``."""
+    out = np.full((len(strings), max(width, 1)), fill, dtype=np.int32)
+    lens = np.fromiter((len(x) for x in strings), dtype=np.int64, count=len(strings))
+    total = int(lens.sum())
+    if total:
+        flat = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        rows = np.repeat(np.arange(len(strings)), lens)
+        starts = np.cumsum(lens) - lens
+        cols = np.arange(total) - np.repeat(starts, lens)
+        out[rows, cols] = flat.astype(np.int32)
+    return out
+
+
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence, bit-parallel over ``a``."""
     if not a or not b:
@@ -56,7 +70,8 @@ def base_ratio(a: str, b: str) -> int:
 
 
 def _token_process(value: str) -> str:
-    value = value.translate(_DROP_LATIN1)
+    if not value.isascii():
+        value = value.translate(_DROP_LATIN1)
     value = _NON_WORD.sub(" ", value)
     return value.lower().strip()
 
@@ -154,17 +169,12 @@ def _alignment_anchors_batch(shorts: list[str], longs: list[str]) -> list[set[in
 
 def _anchor_group(idx, shorts, longs, n_max, m_max, out):
     b = len(idx)
-    s_arr = np.full((b, max(n_max, 1)), -1, dtype=np.int64)
-    l_arr = np.full((b, max(m_max, 1)), -2, dtype=np.int64)
-    n_len = np.empty(b, dtype=np.int64)
-    m_len = np.empty(b, dtype=np.int64)
-    for r, k in enumerate(idx):
-        s, l = shorts[k], longs[k]
-        n_len[r], m_len[r] = len(s), len(l)
-        if s:
-            s_arr[r, : len(s)] = np.frombuffer(s.encode("utf-32-le"), dtype=np.uint32)
-        if l:
-            l_arr[r, : len(l)] = np.frombuffer(l.encode("utf-32-le"), dtype=np.uint32)
+    group_s = [shorts[k] for k in idx]
+    group_l = [longs[k] for k in idx]
+    s_arr = _padded(group_s, n_max, -1)
+    l_arr = _padded(group_l, m_max, -2)
+    n_len = np.fromiter((len(x) for x in group_s), dtype=np.int64, count=b)
+    m_len = np.fromiter((len(x) for x in group_l), dtype=np.int64, count=b)
     cols = np.arange(m_max + 1, dtype=np.int32)
     d = np.empty((b, n_max + 1, m_max + 1), dtype=np.int32)
     d[:, 0, :] = cols
@@ -227,11 +237,66 @@ def partial_ratio(a: str, b: str) -> int:
     return partial_ratio_from_anchors(a, b, None)
 
 
+def lcs_lengths(pairs: list[tuple[str, str]]) -> list[int]:
+    """LCS lengths of many string pairs at once.
+
+    Pairs whose shorter side fits in 64 code points run the bit-parallel
+    recurrence in numpy, one 64-bit lane per pair and one step per character
+    of the longer side; the rest use Python integers.
+    """
+    out = [0] * len(pairs)
+    lanes = []
+    for k, (a, b) in enumerate(pairs):
+        if not a or not b:
+            continue
+        if len(a) > len(b):
+            a, b = b, a
+        if len(a) <= 64:
+            lanes.append((k, a, b))
+        else:
+            out[k] = lcs_length(a, b)
+    lanes.sort(key=lambda x: len(x[2]))
+    step = 4096
+    for i in range(0, len(lanes), step):
+        chunk = lanes[i : i + step]
+        size = len(chunk)
+        width = len(chunk[-1][2])
+        short = _padded([a for _, a, _ in chunk], 64, -1)
+        long_ = _padded([b for _, _, b in chunk], width, -2)
+        n = np.fromiter((len(a) for _, a, _ in chunk), dtype=np.uint64, count=size)
+        full = np.where(n == 64, np.uint64(0xFFFFFFFFFFFFFFFF), (np.uint64(1) << (n % np.uint64(64))) - np.uint64(1))
+        v = full.copy()
+        for t in range(width):
+            eq = short == long_[:, t : t + 1]
+            m = np.packbits(eq, axis=1, bitorder="little").view("<u8")[:, 0]
+            u = v & m
+            v = ((v + u) | (v - u)) & full
+        lengths = n.astype(np.int64) - np.bitwise_count(v).astype(np.int64)
+        for (k, _, _), length in zip(chunk, lengths.tolist()):
+            out[k] = length
+    return out
+
+
+def _token_set_parts(a: str, b: str):
+    """The three strings compared by the token-set ratio, or None when it is 0."""
+    p1 = _token_process(a)
+    p2 = _token_process(b)
+    if not p1 or not p2:
+        return None
+    t1 = set(p1.split())
+    t2 = set(p2.split())
+    common = " ".join(sorted(t1 & t2))
+    x = (common + " " + " ".join(sorted(t1 - t2))).strip()
+    y = (common + " " + " ".join(sorted(t2 - t1))).strip()
+    return common, x, y
+
+
 def score_pairs(left: list, right: list) -> tuple[list, list]:
     """Token-set and partial ratios for aligned lists of values.
 
     ``None`` on either side gives ``None`` scores.  Each distinct pair is
-    scored once; partial-ratio alignments are computed in numpy batches.
+    scored once; the alignments and every longest-common-subsequence the
+    ratios need are computed in numpy batches.
     """
     keys: dict[tuple[str, str], int] = {}
     slot = []
@@ -246,10 +311,27 @@ def score_pairs(left: list, right: list) -> tuple[list, list]:
             keys[key] = pos
         slot.append(pos)
     uniq = list(keys)
-    need_align = []
-    for pos, (a, b) in enumerate(uniq):
-        if a != b and a and b:
-            need_align.append(pos)
+
+    requests: dict[tuple[str, str], int] = {}
+
+    def ask(x: str, y: str) -> int:
+        key = (x, y)
+        idx = requests.get(key)
+        if idx is None:
+            idx = len(requests)
+            requests[key] = idx
+        return idx
+
+    token_parts = []
+    for a, b in uniq:
+        parts = _token_set_parts(a, b)
+        if parts is None:
+            token_parts.append(None)
+            continue
+        common, x, y = parts
+        token_parts.append((parts, ask(common, x), ask(common, y), ask(x, y)))
+
+    need_align = [pos for pos, (a, b) in enumerate(uniq) if a != b and a and b]
     shorts, longs = [], []
     for pos in need_align:
         a, b = uniq[pos]
@@ -260,9 +342,47 @@ def score_pairs(left: list, right: list) -> tuple[list, list]:
             shorts.append(b)
             longs.append(a)
     anchor_sets = _alignment_anchors_batch(shorts, longs) if need_align else []
-    anchors_of = dict(zip(need_align, anchor_sets))
-    tset = [token_set_ratio(a, b) for a, b in uniq]
-    part = [partial_ratio_from_anchors(a, b, anchors_of.get(pos, set())) for pos, (a, b) in enumerate(uniq)]
+    windows: dict[int, list[tuple[str, str, int]]] = {}
+    for pos, shorter, longer, anchors in zip(need_align, shorts, longs, anchor_sets):
+        n = len(shorter)
+        wins = []
+        for o in anchors | {len(longer) - n}:
+            window = longer[o : o + n]
+            wins.append((shorter, window, ask(shorter, window)))
+        windows[pos] = wins
+
+    order = list(requests)
+    lengths = lcs_lengths(order)
+
+    def fraction(x: str, y: str, idx: int) -> float:
+        if x == y:
+            return 1.0
+        if not x or not y:
+            return 0.0
+        return (2 * lengths[idx]) / (len(x) + len(y))
+
+    tset = []
+    for entry in token_parts:
+        if entry is None:
+            tset.append(0)
+            continue
+        (common, x, y), i1, i2, i3 = entry
+        tset.append(
+            max(
+                int(round(100 * fraction(common, x, i1))),
+                int(round(100 * fraction(common, y, i2))),
+                int(round(100 * fraction(x, y, i3))),
+            )
+        )
+    part = []
+    for pos, (a, b) in enumerate(uniq):
+        if a == b:
+            part.append(100)
+        elif not a or not b:
+            part.append(0)
+        else:
+            best = max(fraction(s_, w, i) for s_, w, i in windows[pos])
+            part.append(int(round(100 * best)))
     out_t = [None if p < 0 else tset[p] for p in slot]
     out_p = [None if p < 0 else part[p] for p in slot]
     return out_t, out_p

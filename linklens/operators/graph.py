@@ -1,12 +1,12 @@
 """Link-graph structure: connected components, cluster splits and star shapes.
 
 Connected components use minimum-label propagation with pointer jumping:
-every round each vertex takes the smallest label among itself and its
-neighbours, then jumps to its label's label.  Rounds are joins and grouped
-minima, so a vertex with a huge number of links (a placeholder record) is
-handled by partial aggregation and adaptive skew splitting rather than by one
-task.  Each round's labels are checkpointed to the shared checkpoint folder,
-which keeps the plan short and lets a lost executor recompute only one round.
+vertices whose label improved push it to their neighbours, and take their
+new label's label.  Rounds are joins and grouped minima, so a vertex with a
+huge number of links (a placeholder record) is handled by partial
+aggregation and adaptive skew splitting rather than by one task.  Each
+round is written as a table in the shared checkpoint folder, which keeps the
+plan short and lets a lost executor recompute only one round.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklens.session import ensure_checkpoint_dir
+from linklens.session import new_run_dir
+from linklens.sources import store
 
 MAX_ROUNDS = 200
+# Frontiers with at most this many rows are broadcast (two short ids per row).
+BROADCAST_ROWS = 100_000
 
 
 def undirected_simple_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -25,36 +28,90 @@ def undirected_simple_edges(edges: DataFrame, src: str = "src", dst: str = "dst"
     return e.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+class _Rounds:
+    """Materialises each round as a Parquet table in this run's own folder.
+
+    Reading a written table gives the next round a plan with no history (no
+    lineage, no inherited constraints), so every round costs the same.  A
+    round's files are removed once the round after it is written; the folder
+    and everything in it were created by this run.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.root = new_run_dir(spark, "components")
+        self.count = 0
+        self.live: dict[str, str] = {}
+
+    def write(self, df: DataFrame, role: str) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/{role}-{self.count:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        old = self.live.get(role)
+        self.live[role] = path
+        if old is not None:
+            store.remove_own_path(self.spark, old)
+        return self.spark.read.parquet(path)
+
+
+def _broadcast_if_small(df: DataFrame, rows: int, limit: int) -> DataFrame:
+    """Broadcast ``df`` only when its known row count is under ``limit``."""
+    return F.broadcast(df) if rows <= limit else df
+
+
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of the
     same type (any orderable type, e.g. a string or a struct).  Returns
     ``(v, component)`` for every distinct vertex.
+
+    Rounds are semi-naive: only vertices whose label improved in the last
+    round push it to their neighbours, and an improved vertex also jumps to
+    its new label's label.  The frontier shrinks quickly; once its counted
+    size is under ``broadcast_rows`` it is broadcast, so late rounds scan the
+    adjacency and labels without shuffling them.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
+    rounds = _Rounds(vertices.sparkSession)
     simple = undirected_simple_edges(edges)
-    adjacency = simple.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        simple.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).checkpoint()
+    adjacency = rounds.write(
+        simple.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            simple.select(F.col("b").alias("u"), F.col("a").alias("v"))
+        ),
+        "adjacency",
+    )
     all_vertices = vertices.select("v").unionByName(adjacency.select("v")).distinct()
-    labels = all_vertices.select("v", F.col("v").alias("c"))
+    first = adjacency.groupBy("v").agg(F.min("u").alias("c"))
+    labels = rounds.write(
+        all_vertices.join(first, "v", "left").select(
+            "v", F.least(F.col("v"), F.coalesce(F.col("c"), F.col("v"))).alias("c")
+        ),
+        "labels",
+    )
+    frontier = labels.where(F.col("c") != F.col("v"))
+    size = frontier.count()
     for _ in range(max_rounds):
-        from_neighbours = adjacency.join(labels.select(F.col("v").alias("u"), F.col("c")), "u").select(
-            "v", "c", F.lit(None).alias("old")
-        )
-        own = labels.select("v", "c", F.col("c").alias("old"))
-        hooked = own.unionByName(from_neighbours).groupBy("v").agg(F.min("c").alias("c"), F.max("old").alias("old"))
-        parents = hooked.select(F.col("v").alias("c"), F.col("c").alias("pc"))
-        jumped = (
-            hooked.join(parents, "c", "left")
-            .select("v", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c"), "old")
-            .checkpoint()
+        if size == 0:
+            break
+        pushed = adjacency.join(
+            _broadcast_if_small(frontier.select(F.col("v").alias("u"), "c"), size, broadcast_rows), "u"
+        ).groupBy("v").agg(F.min("c").alias("c"))
+        improved = pushed.join(labels.select("v", F.col("c").alias("old")), "v").where(F.col("c") < F.col("old"))
+        parents = labels.select(F.col("v").alias("c"), F.col("c").alias("pc"))
+        jumped = improved.select("v", "c").join(parents, "c", "left").select(
+            "v", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c")
         )
-        labels = jumped.select("v", "c")
-        if jumped.where(F.col("c") != F.col("old")).limit(1).count() == 0:
+        frontier = rounds.write(jumped, "frontier")
+        size = frontier.count()
+        if size == 0:
             break
+        labels = rounds.write(
+            labels.join(_broadcast_if_small(frontier.withColumnRenamed("c", "new"), size, broadcast_rows), "v", "left")
+            .select("v", F.coalesce(F.col("new"), F.col("c")).alias("c")),
+            "labels",
+        )
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("v", F.col("c").alias("component"))

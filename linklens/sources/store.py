@@ -28,6 +28,12 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself earlier in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
