@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklens.functions.rules import DEFAULT_RULES, FUZZY_RULES, add_scores, add_verdicts
-from linklens.operators.pairs import PAIR_COLUMNS
+from linklens.operators.pairs import PAIR_COLUMNS, profile_side
 
 EXPLAINED_COLUMNS = [*PAIR_COLUMNS, "explanation"]
 
@@ -47,3 +47,21 @@ def attach_cluster(explained: DataFrame, membership: DataFrame) -> DataFrame:
 def cluster_rows(explanations: DataFrame) -> DataFrame:
     """Explanations that belong to a cluster (a link belongs to the cluster of tid1)."""
     return explanations.where(F.col("cluster_id").isNotNull())
+
+
+def explain_links_with_clusters(profiles: DataFrame, edges: DataFrame, membership: DataFrame) -> DataFrame:
+    """Explanations (cluster of tid1 attached) straight from profiles, links and membership.
+
+    The cluster of the source end is attached together with its profile: the
+    source side is profiles full-joined with membership on the record id (an
+    id with ``m`` profile rows and ``k`` assignments gives ``max(m,1) *
+    max(k,1)`` rows), so the links are shuffled once by source id and once by
+    target id, and the wide explained rows are never shuffled again.  Copies
+    of one pair that differ only in cluster are scored once: the scoring
+    kernel reuses results for repeated value pairs within a batch.
+    """
+    source = profile_side(profiles, 1).join(
+        membership.select(F.col("source_system_id").alias("tid1"), "cluster_id"), "tid1", "full"
+    )
+    links = edges.select("tid1", "tid2").join(source, "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
+    return judge_pairs(links).select(*EXPLANATION_COLUMNS)

@@ -1,0 +1,117 @@
+"""Position and successor of every row within its key, without one task per key.
+
+A window partitioned by key puts all rows of a key into one task; a key
+holding a large share of all rows would then be processed by one task alone.
+Here the rows are range-partitioned and sorted by (key, order columns), so a
+hot key is spread over many partitions in order, and the sorted partitions
+are checkpointed so that two passes see the same partitions.  Each partition
+reports one summary row (its first row, its last key and how many trailing
+rows share it); from these few rows every partition learns how many rows of
+its first key precede it and which row follows its last row.  A pandas pass
+over each partition then numbers rows within their key and looks up each
+row's successor.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from linklens.session import ensure_checkpoint_dir
+
+
+def _partition_frame(batches) -> pd.DataFrame | None:
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return None
+    return pd.concat(frames, ignore_index=True)
+
+
+def sequence_within_key(df: DataFrame, key: str, order: list[str], follow: list[str]) -> DataFrame:
+    """Add ``_position`` (1-based within ``key``) and ``_next_<c>`` for each ``c`` in ``follow``.
+
+    ``_next_<c>`` is ``c`` of the next row of the same key in ``order``, NULL
+    for the key's last row.  ``order`` must make the order total.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, *order]
+    rows = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint()
+
+    summary_schema = T.StructType(
+        [
+            T.StructField("pid", T.IntegerType()),
+            T.StructField("first_key", df.schema[key].dataType),
+            T.StructField("last_key", df.schema[key].dataType),
+            T.StructField("tail_run", T.LongType()),
+            T.StructField("rows", T.LongType()),
+            *[T.StructField(f"first_{c}", df.schema[c].dataType) for c in follow],
+        ]
+    )
+
+    def summarise(batches):
+        from pyspark import TaskContext
+
+        pdf = _partition_frame(batches)
+        if pdf is None:
+            return
+        keys = pdf[key]
+        last = keys.iloc[-1]
+        tail = int((keys[::-1] != last).cumsum().eq(0).sum())
+        out = {
+            "pid": [TaskContext.get().partitionId()],
+            "first_key": [keys.iloc[0]],
+            "last_key": [last],
+            "tail_run": [tail],
+            "rows": [len(pdf)],
+        }
+        for c in follow:
+            out[f"first_{c}"] = [pdf[c].iloc[0]]
+        yield pd.DataFrame(out)
+
+    # One summary row per partition reaches the driver.
+    summaries = sorted(rows.mapInPandas(summarise, summary_schema).collect(), key=lambda r: r["pid"])
+    carry: dict[int, int] = {}
+    successor: dict[int, tuple] = {}
+    run_key, run_len = None, 0
+    for i, s in enumerate(summaries):
+        carry[s["pid"]] = run_len if s["first_key"] == run_key else 0
+        if s["first_key"] == s["last_key"] and s["first_key"] == run_key:
+            run_len += s["rows"]
+        else:
+            run_key, run_len = s["last_key"], s["tail_run"]
+        if i + 1 < len(summaries):
+            n = summaries[i + 1]
+            successor[s["pid"]] = (n["first_key"], *[n[f"first_{c}"] for c in follow])
+
+    out_schema = T.StructType(
+        [
+            *rows.schema.fields,
+            T.StructField("_position", T.LongType()),
+            *[T.StructField(f"_next_{c}", df.schema[c].dataType) for c in follow],
+        ]
+    )
+
+    def number(batches):
+        from pyspark import TaskContext
+
+        pdf = _partition_frame(batches)
+        if pdf is None:
+            return
+        pid = TaskContext.get().partitionId()
+        keys = pdf[key]
+        position = pdf.groupby(keys, sort=False).cumcount().astype("int64") + 1
+        position = position + (keys == keys.iloc[0]).astype("int64") * carry.get(pid, 0)
+        same_next = keys.shift(-1) == keys
+        pdf["_position"] = position
+        nxt = successor.get(pid)
+        for k, c in enumerate(follow):
+            col = pdf[c].shift(-1).astype(object).where(same_next, None)
+            if nxt is not None and nxt[0] == keys.iloc[-1]:
+                col.iloc[-1] = nxt[k + 1]
+            pdf[f"_next_{c}"] = col
+        yield pdf
+
+    return rows.mapInPandas(number, out_schema)

@@ -27,10 +27,10 @@ from linklens.operators.explain import (
     EXPLANATION_COLUMNS,
     PUBLISHED_COLUMNS,
     attach_cluster,
+    explain_links_with_clusters,
     explain_pairs,
-    judge_pairs,
 )
-from linklens.operators.pairs import PAIR_COLUMNS, enrich_pairs, profile_side
+from linklens.operators.pairs import PAIR_COLUMNS, enrich_pairs
 from linklens.session import work_root
 from linklens.sources import store
 from linklens.sources.tables import read_inputs, require_columns
@@ -43,21 +43,8 @@ EXPLANATION_SCHEMA = (
 
 
 def link_explanations(profiles: DataFrame, edges: DataFrame, membership: DataFrame) -> DataFrame:
-    """The explanations table as one lazy plan from the three raw inputs.
-
-    The cluster of the source end is attached together with its profile: the
-    source side is profiles full-joined with membership on the record id (an
-    id with ``m`` profile rows and ``k`` assignments gives ``max(m,1) *
-    max(k,1)`` rows), so the links are shuffled once by source id and once by
-    target id, and the wide explained rows are never shuffled again.  Copies
-    of one pair that differ only in cluster are scored once: the scoring
-    kernel reuses results for repeated value pairs within a batch.
-    """
-    source = profile_side(profiles, 1).join(
-        membership.select(F.col("source_system_id").alias("tid1"), "cluster_id"), "tid1", "full"
-    )
-    links = edges.select("tid1", "tid2").join(source, "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
-    return judge_pairs(links).select(*EXPLANATION_COLUMNS)
+    """The explanations table as one lazy plan from the three raw inputs."""
+    return explain_links_with_clusters(profiles, edges, membership)
 
 
 def store_pairs(profiles: DataFrame, edges: DataFrame, target: str, mode: str = "errorifexists", fmt: str = "orc") -> None:
