@@ -82,21 +82,6 @@ def prepared_inputs(rule: FuzzyRule, gate: str) -> tuple[Column, Column]:
     return F.when(ok, pa).otherwise(null), F.when(ok, pb).otherwise(null)
 
 
-def spread_for_scoring(df: DataFrame, tasks_per_core: int = 2) -> DataFrame:
-    """Give CPU-bound scoring at least ``tasks_per_core`` tasks per core.
-
-    On large inputs the joins before scoring already produce many partitions
-    and nothing changes; a small input read as a few file splits and joined by
-    broadcast is spread round-robin, a cheap shuffle at that size.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * tasks_per_core)
-    return df
-
-
 def add_similarity_components(
     df: DataFrame, rules=FUZZY_RULES, gate: str = "presence", keep_inputs: bool = False
 ) -> DataFrame:
@@ -105,7 +90,6 @@ def add_similarity_components(
     ``gate='presence'`` leaves a field unscored unless its rule's presence test
     passes; ``gate='null'`` only requires both raw values to be non-NULL.
     """
-    df = spread_for_scoring(df)
     prepared = {}
     for r in rules:
         pa, pb = prepared_inputs(r, gate)

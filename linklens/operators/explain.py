@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklens.functions.rules import DEFAULT_RULES, FUZZY_RULES, add_scores, add_verdicts
-from linklens.operators.pairs import PAIR_COLUMNS, profile_side
+from linklens.operators.pairs import PAIR_COLUMNS, profile_side, spread_links
 
 EXPLAINED_COLUMNS = [*PAIR_COLUMNS, "explanation"]
 
@@ -63,5 +63,6 @@ def explain_links_with_clusters(profiles: DataFrame, edges: DataFrame, membershi
     source = profile_side(profiles, 1).join(
         membership.select(F.col("source_system_id").alias("tid1"), "cluster_id"), "tid1", "full"
     )
-    links = edges.select("tid1", "tid2").join(source, "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
+    links = spread_links(edges.select("tid1", "tid2"))
+    links = links.join(source, "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
     return judge_pairs(links).select(*EXPLANATION_COLUMNS)

@@ -38,8 +38,29 @@ def profile_side(profiles: DataFrame, side: int) -> DataFrame:
     )
 
 
+_SHUFFLING_OPERATORS = ("Join", "Aggregate", "Window", "Repartition", "Sort", "Union", "Expand", "Generate")
+
+
+def spread_links(links: DataFrame, tasks_per_core: int = 2) -> DataFrame:
+    """Spread a link table read as very few file splits over all cores.
+
+    Scoring after the joins is CPU-bound and runs in the partitions of the
+    link side.  A large input already has many splits and is left alone; a
+    small one (a single file, joined by broadcast) would score in one task, so
+    it is spread round-robin, a cheap shuffle at that size.  The split count
+    is only inspected when the input is a plain scan, which costs no job.
+    """
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    if links.isStreaming or any(op in plan for op in _SHUFFLING_OPERATORS):
+        return links
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    if links.rdd.getNumPartitions() < cores:
+        return links.repartition(cores * tasks_per_core)
+    return links
+
+
 def enrich_pairs(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per link and per combination of the profile rows of its two ends."""
-    links = edges.select("tid1", "tid2")
+    links = spread_links(edges.select("tid1", "tid2"))
     joined = links.join(profile_side(profiles, 1), "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
     return joined.select(*PAIR_COLUMNS)
