@@ -11,20 +11,13 @@
 
 from __future__ import annotations
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linklens.functions import fuzzy
 
-# Executors need not have this package installed: the kernel travels with the UDF.
-cloudpickle.register_pickle_by_value(fuzzy)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RATIOS_TYPE = T.StructType(
     [T.StructField("token_set", T.IntegerType()), T.StructField("partial", T.IntegerType())]
 )
