@@ -35,13 +35,6 @@ from linklens.session import work_root
 from linklens.sources import store
 from linklens.sources.tables import read_inputs, require_columns
 
-EXPLANATION_SCHEMA = (
-    "cluster_id bigint, tid1 string, name1 string, phone1 string, email1 string, address1 string, "
-    "p2pe1 string, tid2 string, name2 string, phone2 string, email2 string, address2 string, "
-    "p2pe2 string, explanation string"
-)
-
-
 def link_explanations(profiles: DataFrame, edges: DataFrame, membership: DataFrame) -> DataFrame:
     """The explanations table as one lazy plan from the three raw inputs."""
     return explain_links_with_clusters(profiles, edges, membership)
@@ -107,20 +100,30 @@ def publish_explanations(
         store.append_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties, mode=mode)
 
 
-def lookup_cluster(spark: SparkSession, ordered_path: str, cluster_id: int) -> DataFrame:
-    """Every published row of one cluster; the filter reaches the ORC reader."""
+def lookup_cluster(
+    spark: SparkSession, ordered_path: str, cluster_id: int, buckets: int = store.CLUSTER_BUCKETS
+) -> DataFrame:
+    """Every published row of one cluster.
+
+    The bucket filter prunes to one folder; the id filter is pushed into the
+    ORC reader, which skips stripes by statistics and bloom filter.
+    """
+    cid = int(cluster_id)
     return (
         spark.read.orc(ordered_path)
-        .where(F.col("cluster_id") == F.lit(cluster_id).cast("bigint"))
+        .where((F.col("_bucket") == cid % buckets) & (F.col("cluster_id") == F.lit(cid).cast("bigint")))
         .select(*PUBLISHED_COLUMNS)
     )
 
 
-def lookup_clusters(spark: SparkSession, ordered_path: str, cluster_ids: list[int]) -> DataFrame:
+def lookup_clusters(
+    spark: SparkSession, ordered_path: str, cluster_ids: list[int], buckets: int = store.CLUSTER_BUCKETS
+) -> DataFrame:
     """Published rows of many clusters; repeated or unknown ids are ignored."""
     wanted = sorted({int(c) for c in cluster_ids})
     rows = spark.read.orc(ordered_path)
     if not wanted:
         return rows.where(F.lit(False)).select(*PUBLISHED_COLUMNS)
-    # The id list is a caller-supplied parameter, so an IN filter (pushed down) is bounded.
-    return rows.where(F.col("cluster_id").isin(wanted)).select(*PUBLISHED_COLUMNS)
+    # The id list is a caller-supplied parameter, so the IN filters (pushed down) are bounded.
+    folders = sorted({c % buckets for c in wanted})
+    return rows.where(F.col("_bucket").isin(folders) & F.col("cluster_id").isin(wanted)).select(*PUBLISHED_COLUMNS)

@@ -6,9 +6,10 @@
   staging folder and becomes visible only through one directory rename, so a
   reader sees either nothing or the whole result, and a rerun after a stop
   never doubles rows.
-* :func:`write_cluster_ordered` range-partitions and sorts by ``cluster_id``
-  and writes ORC with a bloom filter on it, so a lookup of one cluster reads
-  only the stripes (and files) whose statistics can hold it.
+* :func:`write_cluster_ordered` writes ORC in a fixed number of key-bucket
+  folders, range-sorted by ``cluster_id`` with a bloom filter on it, so a
+  lookup of one cluster opens one folder and reads only stripes that can
+  hold it.
 * :func:`append_jdbc` / :func:`read_jdbc` are the SQL serving store.
 """
 
@@ -73,25 +74,42 @@ def write_committed(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, **optio
     return True
 
 
+CLUSTER_BUCKETS = 64
+
+
+def cluster_bucket(key_col, buckets: int = CLUSTER_BUCKETS):
+    """The folder a key lands in: ``pmod(key, buckets)``; NULL keys get their own folder."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(key_col, F.lit(buckets))
+
+
 def write_cluster_ordered(
     df: DataFrame,
     path: str,
     key: str = "cluster_id",
     mode: str = "append",
+    buckets: int = CLUSTER_BUCKETS,
     partitions: int | None = None,
 ) -> None:
-    """Write ORC ordered by ``key`` so that reading one key touches few files.
+    """Write ORC arranged for lookups by ``key``.
 
-    Range partitioning gives each file a narrow, mostly disjoint key range,
-    sorting inside files makes stripe statistics selective, and a bloom filter
-    on ``key`` lets readers skip row groups whose range covers but lacks it.
+    Rows go to one folder per key bucket (``pmod(key, buckets)``), so a lookup
+    lists and opens only one folder's files; inside, rows are range-partitioned
+    and sorted by key so each file holds a narrow key range, and a bloom filter
+    on ``key`` lets the reader skip stripes that cannot hold it.  The number of
+    folders is fixed, never one per key.
     """
+    from pyspark.sql import functions as F
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, key).sortWithinPartitions(key)
+    bucketed = df.withColumn("_bucket", cluster_bucket(F.col(key), buckets))
+    ordered = bucketed.repartitionByRange(n, "_bucket", key).sortWithinPartitions("_bucket", key)
     (
         ordered.write.format("orc")
         .mode(mode)
+        .partitionBy("_bucket")
         .option("orc.bloom.filter.columns", key)
         .option("orc.bloom.filter.fpp", "0.01")
         .save(path)
