@@ -67,3 +67,28 @@ def test_stream_link_explanations_match_batch_rules(spark, sf001):
     log = read_table(spark, sf001, "link_log").where(F.col("action") == "link")
     ids = log.select("log_id").distinct().count()
     assert got.select("log_id").distinct().count() == ids
+
+
+def test_incremental_refresh_equals_full_rescoring(spark, sf01):
+    from linklens.plans import jobs
+    from linklens.sources.tables import read_inputs
+
+    profiles, edges, membership, feed = read_inputs(spark, sf01, "profiles", "edges", "membership", "profile_changes")
+    got = Counter(map(tuple, catalog.incremental_explanation_refresh(spark, sf01).collect()))
+    full = jobs.link_explanations(changes.merge_changes(profiles, feed), edges, membership)
+    assert got == Counter(map(tuple, full.collect()))
+
+
+def test_stream_link_explanations_equal_batch(spark, sf01):
+    from linklens.operators.explain import judge_pairs
+    from linklens.operators.pairs import profile_side
+    from linklens.sources.tables import read_inputs
+
+    profiles, membership, log = read_inputs(spark, sf01, "profiles", "membership", "link_log")
+    links = log.dropDuplicates(["log_id"]).where(F.col("action") == "link").select("log_id", "logged_at", "tid1", "tid2")
+    enriched = links.join(profile_side(profiles, 1), "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
+    batch = judge_pairs(enriched).join(
+        membership.select(F.col("source_system_id").alias("tid1"), "cluster_id"), "tid1", "left"
+    ).select("log_id", "logged_at", "cluster_id", "tid1", "tid2", "explanation")
+    got = catalog.stream_link_explanations(spark, sf01)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, batch.collect()))
