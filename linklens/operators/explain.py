@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklens.functions.rules import DEFAULT_RULES, FUZZY_RULES, add_scores, add_verdicts
-from linklens.operators.pairs import PAIR_COLUMNS, profile_side, spread_links
+from linklens.operators.pairs import PAIR_COLUMNS, profile_side, source_hot_keys, spread_links
+from linklens.operators.skew import salted_left_join
 
 EXPLAINED_COLUMNS = [*PAIR_COLUMNS, "explanation"]
 
@@ -63,6 +64,8 @@ def explain_links_with_clusters(profiles: DataFrame, edges: DataFrame, membershi
     source = profile_side(profiles, 1).join(
         membership.select(F.col("source_system_id").alias("tid1"), "cluster_id"), "tid1", "full"
     )
-    links = spread_links(edges.select("tid1", "tid2"))
-    links = links.join(source, "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
+    links = edges.select("tid1", "tid2")
+    salts = source_hot_keys(links)
+    links = salted_left_join(spread_links(links), source, "tid1", salts)
+    links = links.join(profile_side(profiles, 2), "tid2", "left")
     return judge_pairs(links).select(*EXPLANATION_COLUMNS)

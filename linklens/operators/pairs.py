@@ -5,9 +5,10 @@ link yields ``max(m, 1) * max(n, 1)`` pair rows; an end without a profile (or
 a NULL end) keeps its id and gets NULL attributes.  Two chained left joins
 express this directly -- no synthetic row id and no third join is needed.
 
-Profiles grow with the data, so neither join is forced to broadcast; adaptive
-execution picks the strategy and splits hot keys (a placeholder record can be
-the source of a large share of all links) at run time.
+Profiles grow with the data, so neither join is forced to broadcast.  A
+placeholder record can be the source of a large share of all links, so source
+ids holding more links than an average partition are salted (see
+``linklens.operators.skew``); adaptive execution splits any remaining skew.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklens.operators.skew import hot_keys, salted_left_join
+
 # Pair columns: profile attribute -> pair column stem.
 SIDE_COLUMNS = [
     ("name", "name"),
@@ -41,6 +44,14 @@ def profile_side(profiles: DataFrame, side: int) -> DataFrame:
 _SHUFFLING_OPERATORS = ("Join", "Aggregate", "Window", "Repartition", "Sort", "Union", "Expand", "Generate")
 
 
+def is_plain_scan(df: DataFrame) -> bool:
+    """True for a batch scan with only projections and filters (inspecting it runs no stage)."""
+    if df.isStreaming:
+        return False
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return not any(op in plan for op in _SHUFFLING_OPERATORS)
+
+
 def spread_links(links: DataFrame, tasks_per_core: int = 2) -> DataFrame:
     """Spread a link table read as very few file splits over all cores.
 
@@ -50,8 +61,7 @@ def spread_links(links: DataFrame, tasks_per_core: int = 2) -> DataFrame:
     it is spread round-robin, a cheap shuffle at that size.  The split count
     is only inspected when the input is a plain scan, which costs no job.
     """
-    plan = links._jdf.queryExecution().optimizedPlan().toString()
-    if links.isStreaming or any(op in plan for op in _SHUFFLING_OPERATORS):
+    if not is_plain_scan(links):
         return links
     cores = links.sparkSession.sparkContext.defaultParallelism
     if links.rdd.getNumPartitions() < cores:
@@ -59,8 +69,15 @@ def spread_links(links: DataFrame, tasks_per_core: int = 2) -> DataFrame:
     return links
 
 
+def source_hot_keys(links: DataFrame) -> dict:
+    """Hot source ids of a plain-scan link table (none are looked for otherwise)."""
+    return hot_keys(links, "tid1") if is_plain_scan(links) else {}
+
+
 def enrich_pairs(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per link and per combination of the profile rows of its two ends."""
-    links = spread_links(edges.select("tid1", "tid2"))
-    joined = links.join(profile_side(profiles, 1), "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
+    links = edges.select("tid1", "tid2")
+    salts = source_hot_keys(links)
+    joined = salted_left_join(spread_links(links), profile_side(profiles, 1), "tid1", salts)
+    joined = joined.join(profile_side(profiles, 2), "tid2", "left")
     return joined.select(*PAIR_COLUMNS)
