@@ -68,6 +68,7 @@ def explain_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edge_row_id(spark: SparkSession, base: str) -> DataFrame:
+    """Every link row with a unique id that does not depend on partitioning or file order."""
     from linklens.operators.rowid import edge_row_ids
 
     return edge_row_ids(read_table(spark, base, "edges"))
@@ -121,16 +122,19 @@ def cluster_batch_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def phone_normalization(spark: SparkSession, base: str) -> DataFrame:
+    """Every profile phone normalised the way the phone rule compares phones."""
     p = read_table(spark, base, "profiles")
     return p.select("source_system_id", "phone_number", normalize_phone(F.col("phone_number")).alias("phone_norm"))
 
 
 def keypad_digits_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every profile phone with letters replaced by their keypad digits."""
     p = read_table(spark, base, "profiles")
     return p.select("source_system_id", "phone_number", keypad_digits(F.col("phone_number")).alias("phone_keypad"))
 
 
 def email_local_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Every profile email cut to the part before the first '@'."""
     p = read_table(spark, base, "profiles")
     return p.select("source_system_id", "email_id", email_local_part(F.col("email_id")).alias("email_local"))
 
@@ -140,6 +144,7 @@ def _components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_edit_distances(spark: SparkSession, base: str) -> DataFrame:
+    """Edit distance of name, email local part, normalised phone and address per pair."""
     pairs = _pairs(spark, base)
     from linklens.functions.rules import prepared_inputs
 
@@ -151,6 +156,7 @@ def pair_edit_distances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_edit_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Length-scaled edit similarity (0-100) of the four compared fields per pair."""
     pairs = _pairs(spark, base)
     from linklens.functions.rules import prepared_inputs
     from linklens.functions.similarity import edit_similarity
@@ -163,20 +169,24 @@ def pair_edit_similarity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_token_set_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Token-set similarity (0-100) of the four compared fields per pair."""
     c = _components(spark, base)
     return c.select("tid1", "tid2", *[F.col(f"{r.field}_token_set") for r in FUZZY_RULES])
 
 
 def pair_partial_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Best-window partial similarity (0-100) of the four compared fields per pair."""
     c = _components(spark, base)
     return c.select("tid1", "tid2", *[F.col(f"{r.field}_partial") for r in FUZZY_RULES])
 
 
 def pair_confidence_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Blended confidence score of each fuzzy field per pair: what the rules compare."""
     return score_pairs(_pairs(spark, base)).select("tid1", "tid2", *[f"{r.field}_score" for r in FUZZY_RULES])
 
 
 def pair_phone_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """Confidence of the two normalised phones of every pair that has both phones."""
     from linklens.functions.rules import PHONE_RULE
 
     pairs = _pairs(spark, base).where(F.col("phone1").isNotNull() & F.col("phone2").isNotNull())
@@ -193,28 +203,34 @@ def _verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def name_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Name score and verdict per pair."""
     return _verdicts(spark, base).select("tid1", "tid2", "name_score", "name_verdict")
 
 
 def email_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Email (local part) score and verdict per pair."""
     return _verdicts(spark, base).select("tid1", "tid2", "email_score", "email_verdict")
 
 
 def p2pe_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Payment-token verdict per pair."""
     from linklens.functions.rules import P2PE_RULE, token_verdict
 
     return _pairs(spark, base).select("tid1", "tid2", token_verdict(P2PE_RULE).alias("p2pe_verdict"))
 
 
 def phone_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Phone score and verdict per pair."""
     return _verdicts(spark, base).select("tid1", "tid2", "phone_score", "phone_verdict")
 
 
 def address_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Address score and verdict per pair."""
     return _verdicts(spark, base).select("tid1", "tid2", "address_score", "address_verdict")
 
 
 def field_match_rates(spark: SparkSession, base: str) -> DataFrame:
+    """How often each field's verdict takes each label, over all pairs."""
     judged = _verdicts(spark, base)
     long = judged.select(
         F.inline(F.array(*[F.struct(F.lit(r.field).alias("field"), F.col(f"{r.field}_verdict").alias("label")) for r in DEFAULT_RULES]))
@@ -230,76 +246,93 @@ def field_match_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cluster_edge_list(spark: SparkSession, base: str) -> DataFrame:
+    """Every cluster's links with their explanation, direction and repeats kept."""
     return clusters.edge_list(_explanations(spark, base))
 
 
 def cluster_endpoints(spark: SparkSession, base: str) -> DataFrame:
+    """Both ends of every cluster link, stacked, for node profiling."""
     return clusters.endpoints(_explanations(spark, base))
 
 
 def cluster_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """One profile per distinct record reached by each cluster's links."""
     return clusters.nodes(clusters.endpoints(_explanations(spark, base)))
 
 
 def cluster_value_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per cluster, how many records carry each raw name, phone and email."""
     return clusters.value_counts(cluster_nodes(spark, base))
 
 
 def cluster_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct record ids at either end of each cluster's links."""
     return clusters.vertices(_explanations(spark, base))
 
 
 def cluster_undirected_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Each cluster's repeated and reversed links merged into undirected edges."""
     return clusters.undirected_edges(_explanations(spark, base))
 
 
 def cluster_top_names(spark: SparkSession, base: str) -> DataFrame:
+    """Three most frequent raw names per cluster."""
     return clusters.top_values_of(cluster_value_counts(spark, base), "name")
 
 
 def cluster_top_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Three most frequent raw phones per cluster."""
     return clusters.top_values_of(cluster_value_counts(spark, base), "phone")
 
 
 def cluster_top_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Three most frequent raw emails per cluster."""
     return clusters.top_values_of(cluster_value_counts(spark, base), "email")
 
 
 def cluster_top_values_table(spark: SparkSession, base: str) -> DataFrame:
+    """Top names, phones and emails side by side, three display rows per cluster."""
     ex = _explanations(spark, base)
     counts = clusters.value_counts(clusters.nodes(clusters.endpoints(ex)))
     return clusters.top_values_table(ex, counts)
 
 
 def node_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Display summary of every cluster record."""
     ex = _explanations(spark, base)
     return clusters.node_summaries(clusters.vertices(ex), clusters.nodes(clusters.endpoints(ex)))
 
 
 def node_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Short display label (last three characters of the id) of every cluster record."""
     return clusters.node_labels(cluster_vertices(spark, base))
 
 
 def cluster_verdict_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per cluster, how many links agree on each field."""
     return clusters.verdict_summary(_explanations(spark, base))
 
 
 def cluster_size_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per cluster: members, links, reached records, distinct edges, outsiders."""
     membership = read_table(spark, base, "membership")
     return clusters.size_profile(membership, _explanations(spark, base))
 
 
 def unlinked_members(spark: SparkSession, base: str) -> DataFrame:
+    """Assigned records that no link of their cluster reaches."""
     profiles, membership = read_inputs(spark, base, "profiles", "membership")
     return clusters.unlinked_members(membership, _explanations(spark, base), profiles)
 
 
 def multi_cluster_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records that appear under two or more clusters."""
     membership = read_table(spark, base, "membership")
     return clusters.multi_cluster_records(membership, _explanations(spark, base))
 
 
 def explanation_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """How often each explanation occurs, per cluster and overall."""
     ex = _explanations(spark, base)
     per_cluster = ex.groupBy("cluster_id", "explanation").agg(F.count(F.lit(1)).alias("links")).select(
         F.lit("cluster").alias("scope"), "cluster_id", "explanation", "links"
@@ -315,6 +348,7 @@ WEAK_LINES = ["Name Do Not Match", "Email Do Not Match", "P2PE Not Matching", "P
 
 
 def weak_links(spark: SparkSession, base: str) -> DataFrame:
+    """Clustered links on which no identifying field agrees: a review queue."""
     ex = _explanations(spark, base).where(F.col("cluster_id").isNotNull())
     lines = F.split(F.col("explanation"), "\n")
     weak = None
@@ -325,39 +359,47 @@ def weak_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_cluster_links(spark: SparkSession, base: str) -> DataFrame:
+    """Links whose ends sit in different clusters, or whose target has none."""
     edges, membership = read_inputs(spark, base, "edges", "membership")
     return quality.cross_cluster_links(edges, membership)
 
 
 def hub_records(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 records with most emitted links."""
     edges, profiles = read_inputs(spark, base, "edges", "profiles")
     return quality.hub_records(edges, profiles)
 
 
 def shared_value_hubs(spark: SparkSession, base: str) -> DataFrame:
+    """Emails, phones and tokens carried by records of many clusters."""
     profiles, membership = read_inputs(spark, base, "profiles", "membership")
     return quality.shared_value_hubs(profiles, membership)
 
 
 def profile_field_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Completeness and oddity counts per profile attribute."""
     return quality.profile_field_quality(read_table(spark, base, "profiles"))
 
 
 def duplicate_profile_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Record ids with several profile rows, which multiply their links."""
     profiles, edges = read_inputs(spark, base, "profiles", "edges")
     return quality.duplicate_profile_keys(profiles, edges)
 
 
 def link_input_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of repeated, reversed, dangling and cross-cluster link rows."""
     edges, profiles, membership = read_inputs(spark, base, "edges", "profiles", "membership")
     return quality.link_input_quality(edges, profiles, membership)
 
 
 def membership_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Records assigned to more than one cluster."""
     return quality.membership_conflicts(read_table(spark, base, "membership"))
 
 
 def membership_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles without a cluster and assignments without a profile."""
     profiles, membership = read_inputs(spark, base, "profiles", "membership")
     return quality.membership_coverage(profiles, membership)
 
@@ -366,21 +408,25 @@ def membership_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters recomputed from the links alone: connected components."""
     profiles, edges = read_inputs(spark, base, "profiles", "edges")
     return graph.record_components(profiles, edges)
 
 
 def cluster_component_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """How many link-graph components each assigned cluster spans."""
     profiles, edges, membership = read_inputs(spark, base, "profiles", "edges", "membership")
     return graph.component_consistency(membership, graph.record_components(profiles, edges))
 
 
 def cluster_split_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters whose members are not connected by in-cluster links."""
     membership, edges = read_inputs(spark, base, "membership", "edges")
     return graph.cluster_split_candidates(membership, edges)
 
 
 def cluster_star_centres(spark: SparkSession, base: str) -> DataFrame:
+    """Each cluster's most connected record and whether the cluster is a star."""
     ex = _explanations(spark, base)
     return graph.star_centres(clusters.undirected_edges(ex), clusters.vertices(ex))
 
@@ -389,6 +435,7 @@ def cluster_star_centres(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_change_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles after merging the change feed into a stored, versioned table."""
     from linklens.plans.versioned import VersionedTable
 
     profiles, feed = read_inputs(spark, base, "profiles", "profile_changes")
@@ -399,10 +446,12 @@ def profile_change_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_history(spark: SparkSession, base: str) -> DataFrame:
+    """Versioned history of every changed record with validity intervals."""
     return changes.profile_history(read_table(spark, base, "profile_changes"))
 
 
 def incremental_explanation_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Stored explanations brought up to date, rescoring only touched links."""
     from linklens.plans.versioned import VersionedTable
 
     profiles, edges, membership, feed = read_inputs(spark, base, "profiles", "edges", "membership", "profile_changes")
@@ -413,17 +462,20 @@ def incremental_explanation_refresh(spark: SparkSession, base: str) -> DataFrame
 
 
 def cluster_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters touched by the change feed and their links needing rescoring."""
     membership, feed = read_inputs(spark, base, "membership", "profile_changes")
     out = changes.change_impact(_explanations(spark, base), membership, feed)
     return out.where(F.col("cluster_id").isNotNull())
 
 
 def link_explanation_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Links whose explanations change when the change feed is applied."""
     profiles, edges, feed = read_inputs(spark, base, "profiles", "edges", "profile_changes")
     return changes.explanation_diff(edges, profiles, feed)
 
 
 def link_log_current_links(spark: SparkSession, base: str) -> DataFrame:
+    """The links currently in force according to the decision log."""
     return linklog.current_links(read_table(spark, base, "link_log"))
 
 
@@ -431,29 +483,35 @@ def link_log_current_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_label_consolidation(spark: SparkSession, base: str) -> DataFrame:
+    """One majority label per reviewed record pair."""
     return reviews.consolidate(read_table(spark, base, "pair_reviews"))
 
 
 def reviewer_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """How often each reviewer agrees with the majority label."""
     return reviews.reviewer_agreement(read_table(spark, base, "pair_reviews"))
 
 
 def rule_vs_review_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion counts of each field verdict against review labels."""
     r, profiles = read_inputs(spark, base, "pair_reviews", "profiles")
     return reviews.rule_vs_review(r, profiles)
 
 
 def threshold_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Best integer threshold per field against review labels, beside the fixed one."""
     r, profiles = read_inputs(spark, base, "pair_reviews", "profiles")
     return reviews.threshold_calibration(r, profiles)
 
 
 def learned_match_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Out-of-fold match probabilities from a model over the field scores."""
     r, profiles = read_inputs(spark, base, "pair_reviews", "profiles")
     return reviews.learned_match_classifier(r, profiles)
 
 
 def review_priority_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Unreviewed links ranked by how unsure the learned model is about them."""
     r, profiles, edges = read_inputs(spark, base, "pair_reviews", "profiles", "edges")
     return reviews.review_priority(r, profiles, edges)
 
@@ -462,14 +520,17 @@ def review_priority_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_cluster_distinct_values(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct names, phones and emails per cluster."""
     return approx.cluster_distinct_values(cluster_nodes(spark, base))
 
 
 def approx_frequent_values(spark: SparkSession, base: str) -> DataFrame:
+    """Heavy-hitter values of every profile attribute with their counts."""
     return approx.frequent_values(read_table(spark, base, "profiles"))
 
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate deciles of each field's confidence score."""
     return approx.score_quantiles(score_pairs(_pairs(spark, base)))
 
 

@@ -99,3 +99,25 @@ def test_ordered_scan_spreads_a_hot_key(spark):
     assert got[("hot", 250, 250)] == (251, 251)
     assert got[("k7", 0, 99)] == (1, 1) and got[("k7", 1, 7)] == (2, None)
     assert len(got) == len(rows)
+
+
+def test_edge_row_ids_unique_and_repeatable(spark, odd):
+    from linklens.operators.rowid import edge_row_ids
+
+    edges = read_inputs(spark, odd, "edges")[0]
+    first = edge_row_ids(edges).collect()
+    again = edge_row_ids(edges.repartition(7).sortWithinPartitions(F.rand(3))).collect()
+    assert len(first) == edges.count()
+    assert len({r.rno for r in first}) == len(first)
+    assert Counter(map(tuple, first)) == Counter(map(tuple, again))
+    assert Counter((r.tid1, r.tid2) for r in first) == Counter((r.tid1, r.tid2) for r in edges.collect())
+
+
+def test_edge_row_ids_split_large_copy_groups(spark):
+    # Made-up links: one pair repeated many times is expanded in several chunks.
+    from linklens.operators.rowid import edge_row_ids
+
+    rows = [("a", "b")] * 2500 + [("c", None)] * 3 + [(None, None)]
+    edges = spark.createDataFrame(rows, "tid1 string, tid2 string")
+    out = edge_row_ids(edges, chunk_rows=1000).collect()
+    assert sorted(r.rno for r in out) == list(range(len(rows)))
