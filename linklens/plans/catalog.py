@@ -14,15 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklens.functions.normalize import email_local_part, keypad_digits, normalize_phone
-from linklens.functions.rules import DEFAULT_RULES, FUZZY_RULES, add_similarity_components
-from linklens.functions.similarity import confidence
+from linklens.functions.rules import (
+    DEFAULT_RULES,
+    FUZZY_RULES,
+    P2PE_RULE,
+    PHONE_RULE,
+    add_similarity_components,
+    prepared_inputs,
+    token_verdict,
+)
+from linklens.functions.similarity import confidence, edit_similarity
 from linklens.operators import approx, changes, clusters, graph, linklog, quality, reviews
+from linklens.operators.duplicates import near_duplicates
 from linklens.operators.explain import EXPLAINED_COLUMNS, PUBLISHED_COLUMNS, judge_pairs, score_pairs
 from linklens.operators.pairs import PAIR_COLUMNS, enrich_pairs
+from linklens.operators.rowid import edge_row_ids
 from linklens.plans import jobs
+from linklens.plans.versioned import VersionedTable
 from linklens.session import new_run_dir
 from linklens.sources import store
 from linklens.sources.tables import read_inputs, read_table
+from linklens.streaming import feeds
 
 
 def _pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -69,8 +81,6 @@ def explain_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def edge_row_id(spark: SparkSession, base: str) -> DataFrame:
     """Every link row with a unique id that does not depend on partitioning or file order."""
-    from linklens.operators.rowid import edge_row_ids
-
     return edge_row_ids(read_table(spark, base, "edges"))
 
 
@@ -146,8 +156,6 @@ def _components(spark: SparkSession, base: str) -> DataFrame:
 def pair_edit_distances(spark: SparkSession, base: str) -> DataFrame:
     """Edit distance of name, email local part, normalised phone and address per pair."""
     pairs = _pairs(spark, base)
-    from linklens.functions.rules import prepared_inputs
-
     cols = []
     for r in FUZZY_RULES:
         a, b = prepared_inputs(r, "null")
@@ -158,9 +166,6 @@ def pair_edit_distances(spark: SparkSession, base: str) -> DataFrame:
 def pair_edit_similarity(spark: SparkSession, base: str) -> DataFrame:
     """Length-scaled edit similarity (0-100) of the four compared fields per pair."""
     pairs = _pairs(spark, base)
-    from linklens.functions.rules import prepared_inputs
-    from linklens.functions.similarity import edit_similarity
-
     cols = []
     for r in FUZZY_RULES:
         a, b = prepared_inputs(r, "null")
@@ -187,8 +192,6 @@ def pair_confidence_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def pair_phone_confidence(spark: SparkSession, base: str) -> DataFrame:
     """Confidence of the two normalised phones of every pair that has both phones."""
-    from linklens.functions.rules import PHONE_RULE
-
     pairs = _pairs(spark, base).where(F.col("phone1").isNotNull() & F.col("phone2").isNotNull())
     c = add_similarity_components(pairs, (PHONE_RULE,), gate="null", keep_inputs=True)
     score = confidence(F.col("phone_token_set"), F.col("phone_partial"), F.col("phone_edit"))
@@ -214,8 +217,6 @@ def email_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def p2pe_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Payment-token verdict per pair."""
-    from linklens.functions.rules import P2PE_RULE, token_verdict
-
     return _pairs(spark, base).select("tid1", "tid2", token_verdict(P2PE_RULE).alias("p2pe_verdict"))
 
 
@@ -436,8 +437,6 @@ def cluster_star_centres(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_change_merge(spark: SparkSession, base: str) -> DataFrame:
     """Profiles after merging the change feed into a stored, versioned table."""
-    from linklens.plans.versioned import VersionedTable
-
     profiles, feed = read_inputs(spark, base, "profiles", "profile_changes")
     table = VersionedTable(spark, f"{new_run_dir(spark, 'profiles')}/profiles")
     table.commit(profiles)
@@ -452,8 +451,6 @@ def profile_history(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_explanation_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Stored explanations brought up to date, rescoring only touched links."""
-    from linklens.plans.versioned import VersionedTable
-
     profiles, edges, membership, feed = read_inputs(spark, base, "profiles", "edges", "membership", "profile_changes")
     table = VersionedTable(spark, f"{new_run_dir(spark, 'refresh')}/explanations")
     table.commit(_explanations(spark, base))
@@ -544,8 +541,6 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def stream_change_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The change feed streamed once, each change_id kept once."""
-    from linklens.streaming import feeds
-
     target, checkpoint = _stream_dirs(spark, "change-dedup")
     feeds.start_change_dedup(feeds.read_feed(spark, base, "profile_changes"), target, checkpoint).awaitTermination()
     return spark.read.parquet(target)
@@ -553,8 +548,6 @@ def stream_change_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_profile_upserts(spark: SparkSession, base: str) -> DataFrame:
     """Profiles kept current by upserting the streamed change feed."""
-    from linklens.streaming import feeds
-
     run = new_run_dir(spark, "upserts")
     profiles = read_table(spark, base, "profiles")
     feeds.start_profile_upserts(
@@ -565,8 +558,6 @@ def stream_profile_upserts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_link_explanations(spark: SparkSession, base: str) -> DataFrame:
     """Each streamed link decision explained against current profiles and clusters."""
-    from linklens.streaming import feeds
-
     profiles, membership = read_inputs(spark, base, "profiles", "membership")
     target, checkpoint = _stream_dirs(spark, "link-stream")
     feeds.start_link_explanations(
@@ -577,8 +568,6 @@ def stream_link_explanations(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_link_rate_windows(spark: SparkSession, base: str) -> DataFrame:
     """Hourly decision counts per rule and action; late decisions quarantined."""
-    from linklens.streaming import feeds
-
     run = new_run_dir(spark, "rate-windows")
     feeds.start_rate_windows(
         feeds.read_feed(spark, base, "link_log"), f"{run}/partials", f"{run}/late", f"{run}/checkpoint"
@@ -588,7 +577,5 @@ def stream_link_rate_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Unlinked profile pairs that share a blocking value and agree on name and another field."""
-    from linklens.operators.duplicates import near_duplicates
-
     profiles, edges, membership = read_inputs(spark, base, "profiles", "edges", "membership")
     return near_duplicates(profiles, edges, membership)
