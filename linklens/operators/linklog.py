@@ -23,3 +23,19 @@ def current_links(link_log: DataFrame) -> DataFrame:
         F.col("_last.score").alias("score"),
         "events",
     )
+
+
+def rule_field_agreement(current: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per matcher rule, field and verdict: how many current links get that verdict.
+
+    ``current`` holds the links in force with their deciding ``rule``;
+    ``judged`` holds the same links scored by the field rules (one row per
+    profile combination, with ``{field}_verdict`` columns).
+    """
+    fields = ["name", "email", "p2pe", "phone", "address"]
+    rows = judged.join(current.select("tid1", "tid2", "rule"), ["tid1", "tid2"])
+    long = rows.select(
+        "rule",
+        F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}_verdict").alias("verdict")) for f in fields])),
+    )
+    return long.groupBy("rule", "field", "verdict").agg(F.count(F.lit(1)).alias("links"))

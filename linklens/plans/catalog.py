@@ -579,3 +579,11 @@ def near_duplicate_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Unlinked profile pairs that share a blocking value and agree on name and another field."""
     profiles, edges, membership = read_inputs(spark, base, "profiles", "edges", "membership")
     return near_duplicates(profiles, edges, membership)
+
+
+def rule_field_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """For links currently in force, how often each field verdict occurs per matcher rule."""
+    log, profiles = read_inputs(spark, base, "link_log", "profiles")
+    current = linklog.current_links(log)
+    judged = judge_pairs(enrich_pairs(current.select("tid1", "tid2"), profiles))
+    return linklog.rule_field_agreement(current, judged)

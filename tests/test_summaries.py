@@ -78,3 +78,13 @@ def test_rule_vs_review_counts_add_up(spark, sf01):
     out = catalog.rule_vs_review_agreement(spark, sf01)
     per_field = {r.field: r.total for r in out.groupBy("field").agg(F.sum("pairs").alias("total")).collect()}
     assert len(set(per_field.values())) == 1
+
+
+def test_rule_field_agreement_counts_every_current_link(spark, sf01):
+    out = catalog.rule_field_agreement(spark, sf01)
+    current = catalog.link_log_current_links(spark, sf01)
+    per_rule = {r.rule: r.n for r in current.groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {(r.rule, r.field): r.links for r in out.groupBy("rule", "field").agg(F.sum("links").alias("links")).collect()}
+    for (rule, field), n in totals.items():
+        assert n >= per_rule[rule]
+    assert {f for _, f in totals} == {"name", "email", "p2pe", "phone", "address"}
