@@ -88,3 +88,25 @@ def test_rule_field_agreement_counts_every_current_link(spark, sf01):
     for (rule, field), n in totals.items():
         assert n >= per_rule[rule]
     assert {f for _, f in totals} == {"name", "email", "p2pe", "phone", "address"}
+
+
+# Unicode White_Space characters, for checking blank values.
+WHITE_SPACE = set(
+    "\t\n\x0b\x0c\r \x85\xa0            "
+    "    　"
+)
+
+
+def test_profile_field_quality_equals_python(spark, odd):
+    rows = read_table(spark, odd, "profiles").collect()
+    got = {r.field: r for r in catalog.profile_field_quality(spark, odd).collect()}
+    for f in ("name", "email_id", "phone_number", "address", "p2pe"):
+        vals = [r[f] for r in rows]
+        nn = [v for v in vals if v is not None]
+        want = (
+            len(vals), len(vals) - len(nn), sum(v == "" for v in nn),
+            sum(v != "" and all(c in WHITE_SPACE for c in v) for v in nn),
+            sum(any(ord(c) > 127 for c in v) for v in nn), max((len(v) for v in nn), default=None), len(set(nn)),
+        )
+        g = got[f]
+        assert (g.rows, g.nulls, g.empties, g.blanks, g.non_ascii, g.max_length, g.distinct_values) == want, f
