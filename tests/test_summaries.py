@@ -91,10 +91,9 @@ def test_rule_field_agreement_counts_every_current_link(spark, sf01):
 
 
 # Unicode White_Space characters, for checking blank values.
-WHITE_SPACE = set(
-    "\t\n\x0b\x0c\r \x85\xa0            "
-    "    　"
-)
+WHITE_SPACE = set("\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | {
+    chr(c) for c in range(0x2000, 0x200B)
+}
 
 
 def test_profile_field_quality_equals_python(spark, odd):
