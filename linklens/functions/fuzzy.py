@@ -277,14 +277,22 @@ def lcs_lengths(pairs: list[tuple[str, str]]) -> list[int]:
     return out
 
 
-def _token_set_parts(a: str, b: str):
-    """The three strings compared by the token-set ratio, or None when it is 0."""
-    p1 = _token_process(a)
-    p2 = _token_process(b)
-    if not p1 or not p2:
+def _token_set_parts(a: str, b: str, tokens=None):
+    """The three strings compared by the token-set ratio, or None when it is 0.
+
+    ``tokens`` maps a value to its token set, so values repeated across pairs
+    are tokenised once.
+    """
+    if tokens is None:
+        tokens = {}
+    t1 = tokens.get(a)
+    if t1 is None:
+        t1 = tokens[a] = frozenset(_token_process(a).split())
+    t2 = tokens.get(b)
+    if t2 is None:
+        t2 = tokens[b] = frozenset(_token_process(b).split())
+    if not t1 or not t2:
         return None
-    t1 = set(p1.split())
-    t2 = set(p2.split())
     common = " ".join(sorted(t1 & t2))
     x = (common + " " + " ".join(sorted(t1 - t2))).strip()
     y = (common + " " + " ".join(sorted(t2 - t1))).strip()
@@ -323,8 +331,9 @@ def score_pairs(left: list, right: list) -> tuple[list, list]:
         return idx
 
     token_parts = []
+    tokens: dict[str, frozenset] = {}
     for a, b in uniq:
-        parts = _token_set_parts(a, b)
+        parts = _token_set_parts(a, b, tokens)
         if parts is None:
             token_parts.append(None)
             continue
