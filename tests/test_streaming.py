@@ -92,3 +92,25 @@ def test_stream_link_explanations_equal_batch(spark, sf01):
     ).select("log_id", "logged_at", "cluster_id", "tid1", "tid2", "explanation")
     got = catalog.stream_link_explanations(spark, sf01)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_merge_is_idempotent_and_order_free(spark, odd):
+    from linklens.sources.tables import read_inputs
+
+    profiles, feed = read_inputs(spark, odd, "profiles", "profile_changes")
+    once = Counter(map(tuple, changes.merge_changes(profiles, feed).collect()))
+    twice = changes.merge_changes(changes.merge_changes(profiles, feed), feed)
+    assert Counter(map(tuple, twice.collect())) == once
+    shuffled = feed.unionByName(feed).repartition(5).sortWithinPartitions(F.rand(11))
+    assert Counter(map(tuple, changes.merge_changes(profiles, shuffled).collect())) == once
+
+
+def test_refresh_twice_equals_once(spark, sf001):
+    from linklens.plans import jobs
+    from linklens.sources.tables import read_inputs
+
+    profiles, edges, membership, feed = read_inputs(spark, sf001, "profiles", "edges", "membership", "profile_changes")
+    stored = jobs.link_explanations(profiles, edges, membership)
+    once = changes.refresh_explanations(stored, edges, profiles, membership, feed)
+    twice = changes.refresh_explanations(once, edges, profiles, membership, feed)
+    assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, once.collect()))
