@@ -2,12 +2,12 @@
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 import pytest
 
-from conftest import data_dir
 from linklens.operators import sql
 from linklens.plans import catalog
 
@@ -38,7 +38,7 @@ def _duck(folder):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_reference_sql(spark, name, scale):
-    folder = data_dir(scale)
+    folder = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{scale}"
     df = getattr(catalog, name)(spark, folder)
     got = _rows(tuple(r) for r in df.collect())
     cur = _duck(folder).execute(sql.load(name))
