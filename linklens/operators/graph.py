@@ -144,7 +144,8 @@ def component_consistency(membership: DataFrame, components: DataFrame) -> DataF
 
 
 def _cluster_vertex(cluster: str, tid: str):
-    return F.struct(F.col(cluster).alias("cluster_id"), F.col(tid).alias("tid"))
+    """A record within a cluster as one string, ``cluster_id:tid`` (the id part has no ':')."""
+    return F.concat(F.col(cluster).cast("string"), F.lit(":"), F.col(tid))
 
 
 def cluster_split_candidates(membership: DataFrame, edges: DataFrame) -> DataFrame:
@@ -157,7 +158,8 @@ def cluster_split_candidates(membership: DataFrame, edges: DataFrame) -> DataFra
         members.select(_cluster_vertex("cluster_id", "source_system_id").alias("v")),
         inside.select(_cluster_vertex("cluster_id", "tid1").alias("src"), _cluster_vertex("cluster_id", "tid2").alias("dst")),
     )
-    per_part = comps.groupBy(F.col("v.cluster_id").alias("cluster_id"), "component").agg(
+    cluster = F.substring_index(F.col("v"), ":", 1).cast("bigint")
+    per_part = comps.groupBy(cluster.alias("cluster_id"), "component").agg(
         F.count(F.lit(1)).alias("n")
     )
     out = per_part.groupBy("cluster_id").agg(
