@@ -127,3 +127,26 @@ def lookup_clusters(
     # The id list is a caller-supplied parameter, so the IN filters (pushed down) are bounded.
     folders = sorted({c % buckets for c in wanted})
     return rows.where(F.col("_bucket").isin(folders) & F.col("cluster_id").isin(wanted)).select(*PUBLISHED_COLUMNS)
+
+
+def export_cluster_reports(explanations: DataFrame, target: str, mode: str = "errorifexists") -> None:
+    """Write the per-cluster display data as JSON Lines, NULL fields kept.
+
+    Three flat tables under ``target``: ``edges`` (links with their
+    explanation), ``nodes`` (one profile per reached record, with its display
+    summary and label) and ``top_values`` (three display rows per cluster).
+    Rows stay flat, so a cluster of any size is spread over many files.
+    """
+    from linklens.operators import clusters
+
+    endpoints = clusters.endpoints(explanations)
+    node_rows = clusters.nodes(endpoints)
+    vertex_rows = clusters.vertices(explanations)
+    nodes = (
+        node_rows.join(clusters.node_summaries(vertex_rows, node_rows), ["cluster_id", "tid"])
+        .join(clusters.node_labels(vertex_rows), ["cluster_id", "tid"])
+    )
+    top = clusters.top_values_table(explanations, clusters.value_counts(node_rows))
+    store.write_json_lines(clusters.edge_list(explanations), f"{target}/edges", mode)
+    store.write_json_lines(nodes, f"{target}/nodes", mode)
+    store.write_json_lines(top, f"{target}/top_values", mode)
