@@ -39,7 +39,8 @@ def _duck(folder):
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_reference_sql(spark, name, scale):
     folder = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{scale}"
-    df = getattr(catalog, name)(spark, folder)
+    query = getattr(catalog, f"{name}_query", None) or getattr(catalog, name)
+    df = query(spark, folder)
     got = _rows(tuple(r) for r in df.collect())
     cur = _duck(folder).execute(sql.load(name))
     cols = [d[0] for d in cur.description]
