@@ -109,3 +109,15 @@ def test_profile_field_quality_equals_python(spark, odd):
         )
         g = got[f]
         assert (g.rows, g.nulls, g.empties, g.blanks, g.non_ascii, g.max_length, g.distinct_values) == want, f
+
+
+def test_review_queue_is_ordered_and_unreviewed(spark, sf01):
+    out = catalog.review_priority_ranking(spark, sf01).collect()
+    reviewed = {
+        (min(r.tid1, r.tid2), max(r.tid1, r.tid2)) for r in read_table(spark, sf01, "pair_reviews").collect()
+    }
+    assert [r["rank"] for r in out] == list(range(1, len(out) + 1))
+    assert all(0.0 <= r.probability <= 1.0 for r in out)
+    assert all(a.uncertainty >= b.uncertainty for a, b in zip(out, out[1:]))
+    assert not any((r.tid_a, r.tid_b) in reviewed for r in out)
+    assert all(r.tid_a < r.tid_b for r in out)
