@@ -121,3 +121,23 @@ def test_review_queue_is_ordered_and_unreviewed(spark, sf01):
     assert all(a.uncertainty >= b.uncertainty for a, b in zip(out, out[1:]))
     assert not any((r.tid_a, r.tid_b) in reviewed for r in out)
     assert all(r.tid_a < r.tid_b for r in out)
+
+
+def test_near_duplicates_are_unlinked_unclustered_and_agree(spark, sf01):
+    edges, membership = read_inputs(spark, sf01, "edges", "membership")
+    linked = {
+        (min(r.tid1, r.tid2), max(r.tid1, r.tid2)) for r in edges.collect() if r.tid1 is not None and r.tid2 is not None
+    }
+    clusters_of = defaultdict(set)
+    for r in membership.where(F.col("cluster_id").isNotNull()).collect():
+        clusters_of[r.source_system_id].add(r.cluster_id)
+    out = catalog.near_duplicate_profiles(spark, sf01).collect()
+    assert out
+    others = ("Email Matching", "P2PE Matching", "Phone Matching", "Address Matching")
+    for r in out:
+        assert r.tid_a < r.tid_b
+        assert (r.tid_a, r.tid_b) not in linked
+        assert not (clusters_of[r.tid_a] & clusters_of[r.tid_b])
+        lines = r.explanation.split("\n")
+        assert lines[0] == "Name Matching" and any(x in lines for x in others)
+        assert set(r.blocks) <= {"p2pe", "phone", "email"} and r.blocks
