@@ -1,12 +1,9 @@
 """Link-graph structure: connected components, cluster splits and star shapes.
 
-Connected components use minimum-label propagation with pointer jumping:
-vertices whose label improved push it to their neighbours, and take their
-new label's label.  Rounds are joins and grouped minima, so a vertex with a
-huge number of links (a placeholder record) is handled by partial
-aggregation and adaptive skew splitting rather than by one task.  Each
-round is written as a table in the shared checkpoint folder, which keeps the
-plan short and lets a lost executor recompute only one round.
+Rounds are joins and grouped minima, so a vertex with a huge number of links (a
+placeholder record) is handled by partial aggregation and adaptive skew splitting
+rather than by one task.  Each round is written as a table in the shared checkpoint
+folder, which keeps the plan short and lets a lost executor recompute only one round.
 """
 
 from __future__ import annotations
@@ -17,10 +14,6 @@ from pyspark.sql import functions as F
 from linklens.session import new_run_dir
 from linklens.sources import store
 
-MAX_ROUNDS = 200
-# Frontiers with at most this many rows are broadcast (two short ids per row).
-BROADCAST_ROWS = 100_000
-
 
 def undirected_simple_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct unordered pairs of distinct, non-NULL ends: columns ``a < b``."""
@@ -54,25 +47,17 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
-def _broadcast_if_small(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    """Broadcast ``df`` only when its known row count is under ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
-
-
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of the
     same type (any orderable type, e.g. a string or a struct).  Returns
     ``(v, component)`` for every distinct vertex.
 
-    Rounds are semi-naive: only vertices whose label improved in the last
-    round push it to their neighbours, and an improved vertex also jumps to
-    its new label's label.  The frontier shrinks quickly; once its counted
-    size is under ``broadcast_rows`` it is broadcast, so late rounds scan the
-    adjacency and labels without shuffling them.
+    In each round every vertex looks up its label's label.  That value is offered
+    to its neighbours and to the neighbours' current labels, and each vertex
+    keeps the smallest value it has seen.  Whole subtrees therefore move at once, and the
+    rounds grow with the logarithm of the longest path, not with its length.
     """
     rounds = _Rounds(vertices.sparkSession)
     simple = undirected_simple_edges(edges)
@@ -82,39 +67,24 @@ def connected_components(
         ),
         "adjacency",
     )
-    all_vertices = vertices.select("v").unionByName(adjacency.select("v")).distinct()
-    first = adjacency.groupBy("v").agg(F.min("u").alias("c"))
-    labels = rounds.write(
-        all_vertices.join(first, "v", "left").select(
-            "v", F.least(F.col("v"), F.coalesce(F.col("c"), F.col("v"))).alias("c")
-        ),
-        "labels",
-    )
-    frontier = labels.where(F.col("c") != F.col("v"))
-    size = frontier.count()
-    for _ in range(max_rounds):
-        if size == 0:
-            break
-        pushed = adjacency.join(
-            _broadcast_if_small(frontier.select(F.col("v").alias("u"), "c"), size, broadcast_rows), "u"
-        ).groupBy("v").agg(F.min("c").alias("c"))
-        improved = pushed.join(labels.select("v", F.col("c").alias("old")), "v").where(F.col("c") < F.col("old"))
-        parents = labels.select(F.col("v").alias("c"), F.col("c").alias("pc"))
-        jumped = improved.select("v", "c").join(parents, "c", "left").select(
-            "v", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c")
+    first = adjacency.groupBy("u").agg(F.min("v").alias("c"))
+    linked = rounds.write(first.select(F.col("u").alias("v"), F.least("u", "c").alias("c")), "labels")
+    while True:
+        parents = linked.select(F.col("v").alias("c"), F.col("c").alias("g"))
+        jumped = linked.join(parents, "c")
+        near = adjacency.join(jumped.select("v", "g"), "v").groupBy("u").agg(F.min("g").alias("near"))
+        best = jumped.join(near, F.col("v") == F.col("u")).select("v", "c", F.least("g", "near").alias("best"))
+        offers = best.select(
+            F.inline(F.array(F.struct("v", "best", F.col("c").alias("old")), F.struct(F.col("c").alias("v"), "best", F.when(F.lit(False), F.col("c")).alias("old"))))
         )
-        frontier = rounds.write(jumped, "frontier")
-        size = frontier.count()
-        if size == 0:
-            break
-        labels = rounds.write(
-            labels.join(_broadcast_if_small(frontier.withColumnRenamed("c", "new"), size, broadcast_rows), "v", "left")
-            .select("v", F.coalesce(F.col("new"), F.col("c")).alias("c")),
+        linked = rounds.write(
+            offers.groupBy("v").agg(F.max("old").alias("old"), F.min("best").alias("c")).select("v", F.least("old", "c").alias("c"), (F.col("c") < F.col("old")).alias("moved")),
             "labels",
         )
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("v", F.col("c").alias("component"))
+        if linked.where("moved").isEmpty():
+            break
+    alone = vertices.select("v").where(F.col("v").isNotNull()).distinct()
+    return alone.join(linked.select("v", "c"), "v", "full").select("v", F.coalesce("c", "v").alias("component"))
 
 
 def record_components(profiles: DataFrame, edges: DataFrame) -> DataFrame:
