@@ -1,7 +1,7 @@
 """Join documents whose sets of word shingles are nearly equal (Jaccard similarity), exactly.
 
 Two sets that similar share all but a few shingles, so they also share some of the first few in any order
-that all sets follow.  Rare shingles come first in that order, frequent ones last:
+that all sets follow.  Shingles of rare words come first in that order, those that many documents hold last:
 
 * A rare shingle in a set's prefix is indexed by itself.
 * Frequent shingles (of passages that many documents share) would put unlike documents together.  They are
@@ -35,17 +35,36 @@ from linklens.operators.graph import connected_components
 # A shingle is frequent if at least so many documents hold it; tasks report those they see at least LOCAL times.
 FREQUENT, LOCAL = 64, 8
 FREQUENT_LIST = 1_000_000
+BIN_BITS = 20
 # Shingles of one class in a prefix, about; pairs within classes grow with it.
 CLASS_SIZE = 4
 # Documents and shingles compared in one go.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1_000_000
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle fingerprints of every text."""
+def word_commonness(docs: DataFrame, text: str) -> np.ndarray:
+    """How common words are (4 log2 of their count), by the top bits of their fingerprints; unlisted ones count 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [fp.words(data, offsets, fp.LOWER_CODES)[0] for _, data, offsets in fp.slices(batch.column(0))]
+            bins, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes]) >> np.uint64(64 - BIN_BITS), return_counts=True)
+            often = n >= LOCAL
+            yield pa.record_batch([pa.array(bins[often].astype(np.int64)), pa.array(n[often], pa.int64())], ["bin", "n"])
+
+    counts = docs.select(text).mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << BIN_BITS, np.uint64)
+    table[counts["bin"].to_numpy()] = 4 * np.log2(counts["n"].to_numpy())
+    return table
+
+
+def shingle_sets(texts: pa.Array, words: int, common: np.ndarray) -> Iterator[np.ndarray]:
+    """Distinct shingle fingerprints of every text, sorted; their top bits say how common the words are."""
     for _, data, offsets in fp.slices(texts):
         codes, first = fp.words(data, offsets, fp.LOWER_CODES)
         shingles = fp.windows(codes, words)
+        sums = np.r_[np.uint64(0), np.cumsum(common[codes >> np.uint64(64 - BIN_BITS)])]
+        shingles = (np.minimum(sums[words:] - sums[:-words], 1023) << np.uint64(54) | shingles >> np.uint64(10)) if len(shingles) else shingles
         for a, b in zip(first, first[1:]):
             yield np.unique(shingles[a : b - words + 1]) if b - a >= words else fp.spans(codes, np.array([a]), np.array([b]))[: b - a]
 
@@ -55,12 +74,12 @@ def _item(shingles: np.ndarray) -> int | None:
     return int(fp.mixed(shingles + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None
 
 
-def frequent_shingles(docs: DataFrame, text: str, words: int, least: int = FREQUENT) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, text: str, words: int, common: np.ndarray, least: int = FREQUENT) -> np.ndarray:
     """The shingles that most documents hold, sorted; a list of bounded length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), words))
+            sets = list(shingle_sets(batch.column(0), words, common))
             keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
             often = n >= min(LOCAL, least)
             yield pa.record_batch([pa.array(keys[often].view(np.int64)), pa.array(n[often], pa.int64())], ["shingle", "n"])
@@ -90,6 +109,8 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
         prefix = spare + classes
         longest = max(longest, prefix)
         part = common[: max(0, prefix - len(rare))]
+        if len(part) < 2:
+            continue
         of = part % np.uint64(classes)
         part = part[np.argsort(of, kind="stable")]
         for members in np.split(part, np.cumsum(np.bincount(of.astype(np.int64), minlength=classes))[:-1]):
@@ -130,12 +151,13 @@ def linked_parts(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, frequent: int = FREQUENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest id that links lead to, one row per document."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    often = docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows, "text", words, frequent))
+    common = word_commonness(rows, "text")
+    often = docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows, "text", words, common, frequent))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, whole, keys = [], [], []
-            for s in shingle_sets(batch.column(1), words):
+            for s in shingle_sets(batch.column(1), words, common):
                 sizes.append(len(s))
                 whole.append(_item(s))
                 keys.append(index_keys(s, often.value, percent).view(np.int64))
@@ -148,7 +170,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     entries = indexed.select("item", F.explode("keys").alias("key"))
     met = entries.groupBy("key").agg(F.min("item").alias("block"), F.max("item").alias("last")).where("block < last").select("key", "block")
     members = stored(entries.join(met, "key").select("item", "block").distinct(), "blocks")
-    links = stored(_links(rows, indexed, members, words, percent), "links")
+    links = stored(_links(rows, indexed, members, words, percent, common), "links")
     parts = connected_components(links.select(F.col("src").alias("v")), links)
     of = indexed.select("doc_id", "n_shingles", "item").join(parts.withColumnRenamed("v", "item"), "item", "left")
     of = of.select("doc_id", "n_shingles", F.coalesce("component", "item").alias("class"))
@@ -156,7 +178,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     return of.join(first, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(rows: DataFrame, indexed: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, indexed: DataFrame, members: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Edges ``(src, dst)`` between items; those of a block join exactly its linked members."""
     one = indexed.where(F.col("item").isNotNull()).groupBy("item").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d")).select("item", "d.*")
     sized = members.join(one, "item")
@@ -173,7 +195,7 @@ def _links(rows: DataFrame, indexed: DataFrame, members: DataFrame, words: int,
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch.column(1), words))
+            found = list(shingle_sets(batch.column(1), words, common))
             same = pa.array([_item(s) == i for s, i in zip(found, batch.column(0).to_pylist())], pa.bool_())  # ids can repeat
             found = pa.array([s.tobytes() for s in found], pa.binary())
             yield pa.record_batch([batch.column(0), found, batch.column(2)], ["item", "shingles", "blocks"]).filter(same)
