@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklens.llm import fingerprints as fp
+from linklens.llm.chunked import packed, unpacked
 from linklens.llm.tables import stored
 from linklens.operators.graph import connected_components
 
@@ -40,6 +41,8 @@ BIN_BITS = 20
 CLASS_SIZE = 4
 # Documents and shingles compared in one go.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1_000_000
+# Bytes of a shingle's fingerprint sent to a block: two of its shingles are confused with a chance of 2**-40.
+SENT_BYTES = 5
 
 
 def word_commonness(docs: DataFrame, text: str) -> np.ndarray:
@@ -197,14 +200,14 @@ def _links(rows: DataFrame, indexed: DataFrame, members: DataFrame, words: int,
         for batch in batches:
             found = list(shingle_sets(batch.column(1), words, common))
             same = pa.array([_item(s) == i for s, i in zip(found, batch.column(0).to_pylist())], pa.bool_())  # ids can repeat
-            found = pa.array([s.tobytes() for s in found], pa.binary())
+            found = pa.array([packed(s, SENT_BYTES) for s in found], pa.binary())
             yield pa.record_batch([batch.column(0), found, batch.column(2)], ["item", "shingles", "blocks"]).filter(same)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = ((b, p, i, s) for batch in batches for b, p, i, s in zip(*(c.to_pylist() for c in batch.columns)))
         edges: list[tuple[int, int]] = []
         for _, group in groupby(read, key=lambda r: r[:2]):
-            found = {i: np.frombuffer(s, np.uint64) for _, _, i, s in group}
+            found = {i: unpacked(s, SENT_BYTES) for _, _, i, s in group}
             items = list(found)
             edges += [(items[k], items[p]) for k, p in enumerate(linked_parts(list(found.values()), percent)) if k != p]
             if len(edges) > 10_000:
