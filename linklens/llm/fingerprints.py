@@ -40,11 +40,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fingerprints of ``codes[start:end]`` for many spans."""
+def prefix_sums(codes: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(codes) + 1)[starts])
+    return sums
+
+
+def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of many spans of a sequence whose prefix sums are known."""
+    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
+
+
+def spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of ``codes[start:end]`` for many spans."""
+    return between(prefix_sums(codes), starts, ends)
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
@@ -52,8 +61,7 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
     n = len(codes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
+    sums = prefix_sums(codes)
     return mixed((sums[size:] - sums[:-size]) * _powers(_INVERSE, n))
 
 

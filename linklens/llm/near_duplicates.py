@@ -3,7 +3,8 @@
 Two sets that similar share all but a few shingles, so they also share some of the first few in any order
 that all sets follow.  Shingles of rare words come first in that order, those that many documents hold last:
 
-* A rare shingle in a set's prefix is indexed by itself.
+* A rare shingle in a set's prefix is indexed by itself, together with the set's size level, as only sets of
+  about the same size can be similar.
 * Frequent shingles (of passages that many documents share) would put unlike documents together.  They are
   dealt into classes, the prefix is extended by as many shingles as there are classes, and pairs from one
   class are indexed: if only frequent shingles are shared, two of them are in one class.
@@ -119,7 +120,8 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
         for members in np.split(part, np.cumsum(np.bincount(of.astype(np.int64), minlength=classes))[:-1]):
             i, j = np.triu_indices(len(members), 1)
             keys.append(fp.mixed(members[i] * np.uint64(3) + fp.mixed(members[j]) + np.uint64(level)))
-    return np.unique(np.concatenate([rare[:longest], *keys]))
+    singles = [fp.mixed(rare[:longest] + np.uint64(level)) for level in (own, own + 1)]
+    return np.unique(np.concatenate([*singles, *keys]))
 
 
 def linked_parts(sets: list[np.ndarray], percent: int) -> np.ndarray:

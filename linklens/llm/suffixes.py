@@ -37,22 +37,22 @@ BUCKETS = 3
 CHUNK_BYTES = 4 << 20
 
 
-def _sample(offsets: np.ndarray, n: int) -> np.ndarray:
-    """Sampled positions among the first n of a run of texts, counted from each text's start."""
-    chosen = np.zeros(PERIOD, bool)
-    chosen[COVER] = True
-    start = np.repeat(offsets[:-1], np.diff(offsets))[:n]
-    return np.flatnonzero(chosen[(np.arange(n) - start) % PERIOD])
+def _sample(offsets: np.ndarray, size: int) -> np.ndarray:
+    """Sampled positions of a run of texts, counted from each text's start, at which ``size`` bytes are left."""
+    found = [np.zeros(0, np.int64)]
+    for start, end in zip(offsets, offsets[1:]):
+        if end - start >= size:
+            at = (np.arange(start, end, PERIOD)[:, None] + np.array(COVER)).ravel()
+            found.append(at[: np.searchsorted(at, end - size, "right")])
+    return np.concatenate(found)
 
 
 def _samples(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per run of texts: first row, byte codes, offsets, sampled places and their fingerprints."""
+    """Per run of texts: first row, prefix sums of its bytes, offsets, sampled places and their fingerprints."""
     for row, data, offsets in fp.slices(texts):
-        codes = fp.BYTE_CODES[data]
-        n = max(len(codes) - size + 1, 0)
-        at = _sample(offsets, n)
-        at = at[fp.within_texts(offsets, size, n)[at]]
-        yield row, codes, offsets, at, fp.spans(codes, at, at + size)
+        sums = fp.prefix_sums(fp.BYTE_CODES[data])
+        at = _sample(offsets, size)
+        yield row, sums, offsets, at, fp.between(sums, at, at + size)
 
 
 def _candidates(texts: pa.Array, hits: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,16 +62,16 @@ def _candidates(texts: pa.Array, hits: np.ndarray, length: int) -> tuple[np.ndar
     own = np.sort(np.concatenate([np.zeros(0, np.uint64), *(low_bytes(keys, PROBE_BYTES) for *_, keys in runs)]))
     hits = np.union1d(hits, own[1:][own[1:] == own[:-1]])  # what repeats inside this chunk counts as well
     keys, places, rows, base = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for row, codes, offsets, at, sample in runs:
+    for row, sums, offsets, at, sample in runs:
         hit = at[among(low_bytes(sample, PROBE_BYTES), hits)]
-        n = max(len(codes) - length + 1, 0)
+        n = max(len(sums) - length, 0)
         if n and len(hit):
             near = fp.covered(np.maximum(hit - PERIOD + 1, 0), PERIOD, n + PERIOD)[:n] & fp.within_texts(offsets, length, n)
             start = np.flatnonzero(near)
-            keys.append(fp.windows(codes, length)[start])
+            keys.append(fp.between(sums, start, start + length))
             places.append(start + base)
             rows.append(np.searchsorted(offsets, start, "right") - 1 + row)
-        base += len(codes)
+        base += len(sums) - 1
     return np.concatenate(keys), np.concatenate(places), np.concatenate(rows)
 
 
