@@ -40,6 +40,8 @@ FREQUENT_LIST = 1_000_000
 BIN_BITS = 20
 # Shingles of one class in a prefix, about; pairs within classes grow with it.
 CLASS_SIZE = 4
+# Shingles by which prefixes are longer than needed, so that similar sets share more than one key.
+EXTRA = 5
 # Documents and shingles compared in one go.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1_000_000
 # Bytes of a shingle's fingerprint sent to a block: two of its shingles are confused with a chance of 2**-40.
@@ -97,11 +99,11 @@ def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), bool)
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Keys under which a set is indexed; similar sets share at least one."""
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys under which a set is indexed, and how many of them a similar set shares at least."""
     n = len(shingles)
     if not n:
-        return shingles
+        return shingles, 1
     often = _among(shingles, frequent)
     rare, common = shingles[~often], shingles[often]
     spare = n - -(-percent * n // 100) + 1  # any so many of a set's shingles include a shared one
@@ -110,7 +112,7 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     keys, longest = [], 0
     for level in (own, own + 1):  # similar sets have sizes of the same or neighbouring levels
         classes = max(1, round((1 - percent / 100) * math.exp(step * level) / CLASS_SIZE))
-        prefix = spare + classes
+        prefix = spare + classes + EXTRA
         longest = max(longest, prefix)
         part = common[: max(0, prefix - len(rare))]
         if len(part) < 2:
@@ -121,7 +123,8 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
             i, j = np.triu_indices(len(members), 1)
             keys.append(fp.mixed(members[i] * np.uint64(3) + fp.mixed(members[j]) + np.uint64(level)))
     singles = [fp.mixed(rare[:longest] + np.uint64(level)) for level in (own, own + 1)]
-    return np.unique(np.concatenate([*singles, *keys]))
+    # of the shingles shared in both prefixes, at most one of each class adds no key
+    return np.unique(np.concatenate([*singles, *keys])), max(1, min(EXTRA + 1, n - spare + 1 - classes))
 
 
 def linked_parts(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -161,20 +164,23 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, whole, keys = [], [], []
+            sizes, whole, keys, least = [], [], [], []
             for s in shingle_sets(batch.column(1), words, common):
                 sizes.append(len(s))
                 whole.append(_item(s))
-                keys.append(index_keys(s, often.value, percent).view(np.int64))
+                own, shared = index_keys(s, often.value, percent)
+                keys.append(own.view(np.int64))
+                least.append(shared)
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()), lists], ["doc_id", "n_shingles", "item", "keys"])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()), pa.array(least, pa.int32()), lists], ["doc_id", "n_shingles", "item", "least", "keys"])
 
     id_type = dict(rows.dtypes)["doc_id"]
-    indexed = stored(rows.mapInArrow(index, f"doc_id {id_type}, n_shingles long, item long, keys array<long>"), "shingle-index")
-    entries = indexed.select("item", F.explode("keys").alias("key"))
+    indexed = stored(rows.mapInArrow(index, f"doc_id {id_type}, n_shingles long, item long, least int, keys array<long>"), "shingle-index")
+    entries = indexed.select("item", "least", F.explode("keys").alias("key"))
     met = entries.groupBy("key").agg(F.min("item").alias("block"), F.max("item").alias("last")).where("block < last").select("key", "block")
-    members = stored(entries.join(met, "key").select("item", "block").distinct(), "blocks")
+    members = entries.join(met, "key").groupBy("item", "least").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks"))
+    members = stored(members.where("n >= least").select("item", F.explode("blocks").alias("block")), "blocks")
     links = stored(_links(rows, indexed, members, words, percent, common), "links")
     parts = connected_components(links.select(F.col("src").alias("v")), links)
     of = indexed.select("doc_id", "n_shingles", "item").join(parts.withColumnRenamed("v", "item"), "item", "left")
