@@ -55,18 +55,18 @@ def lcs_length(a: str, b: str) -> int:
     return len(a) - v.bit_count()
 
 
-def base_ratio_fraction(a: str, b: str) -> float:
-    """Base similarity as a fraction in [0, 1]; equal strings give 1."""
+def base_percent(a: str, b: str) -> float:
+    """Base similarity in percent, unrounded; equal strings give 100."""
     if a == b:
-        return 1.0
+        return 100.0
     if not a or not b:
         return 0.0
-    return (2 * lcs_length(a, b)) / (len(a) + len(b))
+    return 200 * lcs_length(a, b) / (len(a) + len(b))
 
 
 def base_ratio(a: str, b: str) -> int:
     """Base ratio 0-100, rounded half to even."""
-    return int(round(100 * base_ratio_fraction(a, b)))
+    return int(round(base_percent(a, b)))
 
 
 def _token_process(value: str) -> str:
@@ -226,10 +226,10 @@ def partial_ratio_from_anchors(a: str, b: str, anchors: set[int] | None) -> int:
     n = len(shorter)
     best = 0.0
     for o in anchors | {len(longer) - n}:
-        r = base_ratio_fraction(shorter, longer[o : o + n])
+        r = base_percent(shorter, longer[o : o + n])
         if r > best:
             best = r
-    return int(round(100 * best))
+    return int(round(best))
 
 
 def partial_ratio(a: str, b: str) -> int:
@@ -363,12 +363,12 @@ def score_pairs(left: list, right: list) -> tuple[list, list]:
     order = list(requests)
     lengths = lcs_lengths(order)
 
-    def fraction(x: str, y: str, idx: int) -> float:
+    def percent(x: str, y: str, idx: int) -> float:
         if x == y:
-            return 1.0
+            return 100.0
         if not x or not y:
             return 0.0
-        return (2 * lengths[idx]) / (len(x) + len(y))
+        return 200 * lengths[idx] / (len(x) + len(y))
 
     tset = []
     for entry in token_parts:
@@ -378,9 +378,9 @@ def score_pairs(left: list, right: list) -> tuple[list, list]:
         (common, x, y), i1, i2, i3 = entry
         tset.append(
             max(
-                int(round(100 * fraction(common, x, i1))),
-                int(round(100 * fraction(common, y, i2))),
-                int(round(100 * fraction(x, y, i3))),
+                int(round(percent(common, x, i1))),
+                int(round(percent(common, y, i2))),
+                int(round(percent(x, y, i3))),
             )
         )
     part = []
@@ -390,8 +390,8 @@ def score_pairs(left: list, right: list) -> tuple[list, list]:
         elif not a or not b:
             part.append(0)
         else:
-            best = max(fraction(s_, w, i) for s_, w, i in windows[pos])
-            part.append(int(round(100 * best)))
+            best = max(percent(s_, w, i) for s_, w, i in windows[pos])
+            part.append(int(round(best)))
     out_t = [None if p < 0 else tset[p] for p in slot]
     out_p = [None if p < 0 else part[p] for p in slot]
     return out_t, out_p

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from linklens.functions.rules import FUZZY_RULES
 from linklens.sources.tables import PROFILE_ATTRIBUTES
 
-DISTINCT_RSD = 0.01
+# Sketches of 2**14 counters err by about 0.8 %; small clusters take little room.
+SKETCH_BITS = 14
 HEAVY_SHARE = 0.001
 QUANTILES = [round(0.1 * i, 1) for i in range(1, 10)]
 QUANTILE_ACCURACY = 10000
 
 
-def cluster_distinct_values(node_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimates of distinct names, phones and emails per cluster."""
+def cluster_distinct_values(node_rows: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """HyperLogLog estimates of distinct names, phones and emails per cluster."""
     return node_rows.groupBy("cluster_id").agg(
-        *[F.approx_count_distinct(c, rsd).cast("double").alias(f"{c}s") for c in ("name", "phone", "email")]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, sketch_bits)).cast("double").alias(f"{c}s") for c in ("name", "phone", "email")]
     )
 
 

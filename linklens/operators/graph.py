@@ -146,16 +146,13 @@ def star_centres(undirected: DataFrame, vertex_rows: DataFrame) -> DataFrame:
     ends = proper.select("cluster_id", F.explode(F.array("u", "v")).alias("tid"))
     degree = ends.groupBy("cluster_id", "tid").agg(F.count(F.lit(1)).alias("deg"))
     best = degree.groupBy("cluster_id").agg(
-        F.min(F.struct((-F.col("deg")).alias("neg"), F.col("tid").alias("tid"))).alias("_best")
-    ).select("cluster_id", F.col("_best.tid").alias("centre"), (-F.col("_best.neg")).alias("centre_degree"))
-    off_centre = (
-        proper.join(best, "cluster_id")
-        .groupBy("cluster_id")
-        .agg(F.count_if((F.col("u") != F.col("centre")) & (F.col("v") != F.col("centre"))).alias("_off"))
-    )
+        F.min(F.struct((-F.col("deg")).alias("neg"), F.col("tid").alias("tid"))).alias("_best"),
+        (F.sum("deg") / 2).cast("bigint").alias("_edges"),
+    ).select("cluster_id", F.col("_best.tid").alias("centre"), (-F.col("_best.neg")).alias("centre_degree"), "_edges")
     counts = vertex_rows.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("vertices"))
-    return best.join(off_centre, "cluster_id").join(counts, "cluster_id", "left").select(
+    # edges are distinct, so all touch the centre exactly when it has as many as the cluster
+    return best.join(counts, "cluster_id", "left").select(
         "cluster_id", "centre", F.col("centre_degree").cast("bigint").alias("centre_degree"),
         F.coalesce(F.col("vertices"), F.lit(0)).cast("bigint").alias("vertices"),
-        (F.col("_off") == 0).alias("is_star"),
+        (F.col("_edges") == F.col("centre_degree")).alias("is_star"),
     )

@@ -8,6 +8,8 @@ majority of votes, NULL on a tie.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -16,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklens.functions.rules import DEFAULT_RULES, FUZZY_RULES
+from linklens.session import ensure_checkpoint_dir
 from linklens.operators.explain import judge_pairs
 from linklens.operators.pairs import enrich_pairs
 
 FOLDS = 5
-REVIEW_QUEUE_SIZE = 1000
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
@@ -191,9 +193,12 @@ def learned_match_classifier(reviews: DataFrame, profiles: DataFrame, folds: int
 
 
 def review_priority(
-    reviews: DataFrame, profiles: DataFrame, edges: DataFrame, queue_size: int = REVIEW_QUEUE_SIZE
+    reviews: DataFrame, profiles: DataFrame, edges: DataFrame
 ) -> DataFrame:
-    """The unreviewed links a model trained on all labels is least sure about."""
+    """All unreviewed links, ranked by how unsure a model trained on all labels is about them.
+
+    Links are sorted in ranges; a link's rank is its place in its range plus the size of the ranges before.
+    """
     model = _model().fit(training_rows(reviews, profiles))
     reviewed = unordered(reviews).select("tid_a", "tid_b").distinct()
     links = (
@@ -210,6 +215,12 @@ def review_priority(
     scored = model.transform(one).select("tid_a", "tid_b", prob.alias("probability")).withColumn(
         "uncertainty", F.lit(1.0) - F.abs(F.col("probability") - F.lit(0.5)) * F.lit(2.0)
     )
-    top = scored.orderBy(F.col("uncertainty").desc(), "tid_a", "tid_b").limit(queue_size)
-    w = Window.orderBy(F.col("uncertainty").desc(), "tid_a", "tid_b")
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "tid_a", "tid_b", "probability", "uncertainty")
+    order = [F.col("uncertainty").desc(), F.col("tid_a"), F.col("tid_b")]
+    ensure_checkpoint_dir(edges.sparkSession)
+    ranges = scored.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    ranges = ranges.select("*", F.monotonically_increasing_id().alias("_id"))
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    sizes = dict(ranges.groupBy(part.alias("part")).count().collect())  # one number per range
+    before = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0))
+    rank = F.get(F.array(*[F.lit(n).cast("long") for n in before]), part.cast("int")) + place + 1
+    return ranges.select(rank.alias("rank"), "tid_a", "tid_b", "probability", "uncertainty")

@@ -543,7 +543,7 @@ def stream_change_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The change feed streamed once, each change_id kept once."""
     target, checkpoint = _stream_dirs(spark, "change-dedup")
     feeds.start_change_dedup(feeds.read_feed(spark, base, "profile_changes"), target, checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+    return feeds.read_batches(spark, target)
 
 
 def stream_profile_upserts(spark: SparkSession, base: str) -> DataFrame:
@@ -563,7 +563,7 @@ def stream_link_explanations(spark: SparkSession, base: str) -> DataFrame:
     feeds.start_link_explanations(
         feeds.read_feed(spark, base, "link_log"), profiles, membership, target, checkpoint
     ).awaitTermination()
-    return spark.read.parquet(target)
+    return feeds.read_batches(spark, target)
 
 
 def stream_link_rate_windows(spark: SparkSession, base: str) -> DataFrame:

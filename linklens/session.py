@@ -24,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_linklens_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
@@ -44,33 +46,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one run of one job."""
     return f"{work_root(spark)}/{_WORK_SUBDIR}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-# Target bytes per task for scans and shuffles: fits comfortably in executor memory.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def large_run_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
-    """Session settings sized for a run over ``input_bytes`` of input on ``total_cores`` cores.
-
-    Shuffle partitions are sized so each holds about 128 MB (and at least two
-    tasks per core), adaptive execution coalesces small partitions and splits
-    skewed ones at run time, and Arrow batches for the scoring UDF stay small
-    enough that a batch of long values never exhausts a Python worker.
-    """
-    partitions = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
-    }
-
-
-def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
-    for key, value in settings.items():
-        spark.conf.set(key, value)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_FORMAT = "orc"
@@ -67,10 +68,14 @@ def write_committed(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, **optio
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(src, dst):
+    context = spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(src), fs.makeQualified(dst), options)  # fails if another writer was first
+    except Py4JJavaError:
         if fs.exists(dst):
             return False
-        raise IOError(f"could not commit {staging} to {path}")
+        raise
     return True
 
 

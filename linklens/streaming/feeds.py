@@ -6,9 +6,9 @@ own commit log, or ``foreachBatch`` writes committed atomically under the
 micro-batch id, so a replayed batch is a no-op.  A restart with the same
 checkpoint resumes after the last committed batch without loss or duplicates.
 
-Redelivered events repeat the whole row, arrival time included, so
-deduplication keys on (event id, arrival time) with a watermark on arrival
-time: the deduplication state is dropped once the watermark passes.
+Redelivered events repeat the whole row, arrival time included.  A batch therefore
+drops the ids that earlier batches stored for the same arrival days, and only those days are
+read.  Nothing is dropped for being late, in whatever order files land.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from linklens.operators.pairs import profile_side
 from linklens.sources import store
 from linklens.sources.tables import REQUIRED_COLUMNS, require_columns, table_path
 
-# How long a redelivered copy may trail its first delivery and still be dropped.
-REDELIVERY_WINDOW = "1 day"
 # Events that reach the log more than this after the decision count as late.
 LATE_AFTER_HOURS = 24
 
@@ -32,10 +30,8 @@ LATE_AFTER_HOURS = 24
 def read_feed(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one feed from ``base`` (schema from the batch footers)."""
     schema = require_columns(spark.read.parquet(table_path(base, name)), REQUIRED_COLUMNS[name], name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    # a pattern, because a stream can't read a single file by its plain path
+    return read_feed_folder(spark, table_path(base, name)[:-1] + "[t]", schema, max_files_per_trigger)
 
 
 def read_feed_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,58 +42,64 @@ def read_feed_folder(spark: SparkSession, folder: str, schema, max_files_per_tri
     return reader.parquet(folder)
 
 
-def _dedup(stream: DataFrame, key: str, arrival: str) -> DataFrame:
-    t = f"_{arrival}_ts"
-    return (
-        stream.withColumn(t, F.col(arrival).cast("timestamp"))
-        .withWatermark(t, REDELIVERY_WINDOW)
-        .dropDuplicates([key, t])
-        .drop(t)
-    )
+def _batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id:012d}"
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that a stream stored under ``root``, without its bookkeeping columns."""
+    return spark.read.option("basePath", root).parquet(f"{root}/batch=*").drop("batch", "_day")
 
 
-def dedup_changes(stream: DataFrame) -> DataFrame:
-    """One row per change_id; copies are equal, arrival time included."""
-    return _dedup(stream, "change_id", "loaded_at")
+def _new_events(batch: DataFrame, batch_id: int, stored: str, key: str, arrival: str) -> DataFrame:
+    """The batch's distinct events that no earlier batch stored, with their arrival day."""
+    spark = batch.sparkSession
+    day = F.floor(F.unix_seconds(F.col(arrival).cast("timestamp")) / 86400)
+    events = batch.dropDuplicates([key]).withColumn("_day", day)
+    if not store.path_exists(spark, stored):
+        return events
+    days = [r[0] for r in events.select("_day").distinct().collect()]
+    seen = spark.read.option("basePath", stored).parquet(f"{stored}/batch=*")
+    seen = seen.where((F.col("batch") != batch_id) & F.col("_day").isin(days)).select(key)
+    return events.join(seen, key, "left_anti").select(events.columns)
 
 
-def dedup_decisions(stream: DataFrame) -> DataFrame:
-    return _dedup(stream, "log_id", "received_at")
+def _start(stream: DataFrame, write, checkpoint: str) -> StreamingQuery:
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_change_dedup(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    return (
-        dedup_changes(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(target)
-    )
+    """Store each change_id once; read the result with :func:`read_batches`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_committed(_new_events(batch, batch_id, target, "change_id", "loaded_at"), _batch_path(target, batch_id), fmt="parquet")
 
+    return _start(stream, write, checkpoint)
 
-def explained_decisions(decisions: DataFrame, profiles: DataFrame, membership: DataFrame) -> DataFrame:
-    """Each distinct 'link' decision explained against the static profiles and clusters.
 
-    Stream-static left joins attach both ends' profiles and the clusters of
-    the source end, as the batch explanation job does.
-    """
-    links = dedup_decisions(decisions).where(F.col("action") == "link").select("log_id", "logged_at", "tid1", "tid2")
+def explained_decisions(links: DataFrame, profiles: DataFrame, membership: DataFrame) -> DataFrame:
+    """Link decisions explained against the profiles and clusters, as the batch explanation job does."""
     enriched = links.join(profile_side(profiles, 1), "tid1", "left").join(profile_side(profiles, 2), "tid2", "left")
     judged = judge_pairs(enriched)
     clusters = membership.select(F.col("source_system_id").alias("tid1"), "cluster_id")
-    return judged.join(clusters, "tid1", "left").select("log_id", "logged_at", "cluster_id", "tid1", "tid2", "explanation")
+    return judged.join(clusters, "tid1", "left").select("log_id", "logged_at", "cluster_id", "tid1", "tid2", "explanation", "_day")
 
 
 def start_link_explanations(
     decisions: DataFrame, profiles: DataFrame, membership: DataFrame, target: str, checkpoint: str
 ) -> StreamingQuery:
-    return (
-        explained_decisions(decisions, profiles, membership)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(target)
-    )
+    """Explain each distinct 'link' decision once.
+
+    Every micro-batch is joined like any table, so adaptive execution splits a record that is the
+    source of a large share of the decisions.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        links = _new_events(batch.where(F.col("action") == "link"), batch_id, target, "log_id", "received_at")
+        explained = explained_decisions(links.select("log_id", "logged_at", "tid1", "tid2", "_day"), profiles, membership)
+        store.write_committed(explained, _batch_path(target, batch_id), fmt="parquet")
+
+    return _start(decisions, write, checkpoint)
 
 
 def start_profile_upserts(changes_stream: DataFrame, log_root: str, checkpoint: str) -> StreamingQuery:
@@ -135,13 +137,14 @@ def start_rate_windows(decisions: DataFrame, partials_root: str, late_root: str,
     sums the partials, so windows stay open for late-but-on-time events and no
     window is lost at the end of the input.
     """
-    deduped = dedup_decisions(decisions)
+    counted_root = f"{partials_root}-ids"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        events = _new_events(batch, batch_id, counted_root, "log_id", "received_at").persist()
         late = F.col("received_at") > F.col("logged_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-        store.write_committed(batch.where(late), f"{late_root}/batch={batch_id:012d}", fmt="parquet")
+        store.write_committed(events.where(late), _batch_path(late_root, batch_id), fmt="parquet")
         partial = (
-            batch.where(~late)
+            events.where(~late)
             .groupBy(F.window("logged_at", "1 hour")["start"].alias("window_start"), "rule", "action")
             .agg(
                 F.count(F.lit(1)).alias("events"),
@@ -149,15 +152,15 @@ def start_rate_windows(decisions: DataFrame, partials_root: str, late_root: str,
                 F.count("score").alias("scored"),
             )
         )
-        store.write_committed(partial, f"{partials_root}/batch={batch_id:012d}", fmt="parquet")
+        store.write_committed(partial, _batch_path(partials_root, batch_id), fmt="parquet")
+        store.write_committed(events.select("log_id", "_day"), _batch_path(counted_root, batch_id), fmt="parquet")
+        events.unpersist()
 
-    return deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
+    return _start(decisions, write, checkpoint)
 
 
 def rate_windows(spark: SparkSession, partials_root: str) -> DataFrame:
-    parts = spark.read.option("basePath", partials_root).parquet(f"{partials_root}/batch=*").drop("batch")
+    parts = read_batches(spark, partials_root)
     agg = parts.groupBy("window_start", "rule", "action").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.sum("score_sum").alias("_sum"),

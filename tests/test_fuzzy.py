@@ -99,3 +99,8 @@ def test_batched_alignment_equals_single_pair(pairs):
     for (a, b), ti, pi in zip(pairs, t, p):
         assert ti == fuzzy.token_set_ratio(a, b)
         assert pi == fuzzy.partial_ratio(a, b)
+
+
+def test_ratio_rounds_the_exact_percentage_half_to_even():
+    # 23 common characters in 80: 57.5 percent
+    assert fuzzy.base_ratio("a" * 23 + "b" * 17, "a" * 23 + "c" * 17) == 58

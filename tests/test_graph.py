@@ -121,3 +121,16 @@ def test_edge_row_ids_split_large_copy_groups(spark):
     edges = spark.createDataFrame(rows, "tid1 string, tid2 string")
     out = edge_row_ids(edges, chunk_rows=1000).collect()
     assert sorted(r.rno for r in out) == list(range(len(rows)))
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    from linklens.operators import graph
+
+    written = []
+    write = graph._Rounds.write
+    monkeypatch.setattr(graph._Rounds, "write", lambda self, df, role: written.append(role) or write(self, df, role))
+    chain = [0, *range(1000, 0, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    got = graph.connected_components(spark.range(1002).select(F.col("id").alias("v")), edges)
+    assert {r.v: r.component for r in got.collect()} == {v: 0 if v <= 1000 else v for v in range(1002)}
+    assert written.count("labels") < 20

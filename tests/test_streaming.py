@@ -114,3 +114,14 @@ def test_refresh_twice_equals_once(spark, sf001):
     once = changes.refresh_explanations(stored, edges, profiles, membership, feed)
     twice = changes.refresh_explanations(once, edges, profiles, membership, feed)
     assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, once.collect()))
+
+
+def test_feed_stored_as_folder_with_files_out_of_order(spark, sf01):
+    feed = read_table(spark, sf01, "profile_changes")
+    work = tempfile.mkdtemp(prefix="late-")
+    _split_into_files(spark, feed, F.col("loaded_at").desc(), f"{work}/staged")
+    for k in (1, 2, 3, 4):  # the newest arrivals land first
+        _deliver(spark, f"{work}/staged", f"{work}/profile_changes.parquet", k)
+        feeds.start_change_dedup(feeds.read_feed(spark, work, "profile_changes", 1), f"{work}/out", f"{work}/ck").awaitTermination()
+    got = feeds.read_batches(spark, f"{work}/out")
+    assert Counter(map(tuple, got.select(feed.columns).collect())) == Counter(map(tuple, feed.distinct().collect()))
