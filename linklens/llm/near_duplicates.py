@@ -3,12 +3,14 @@
 Two sets that similar share all but a few shingles, so they also share some of the first few in any order
 that all sets follow.  Shingles of rare words come first in that order, those that many documents hold last:
 
-* A rare shingle in a set's prefix is indexed by itself, together with the set's size level, as only sets of
-  about the same size can be similar.
+* A rare shingle in a set's prefix is indexed by itself.
 * Frequent shingles (of passages that many documents share) would put unlike documents together.  They are
   dealt into classes, the prefix is extended by as many shingles as there are classes, and pairs from one
   class are indexed: if only frequent shingles are shared, two of them are in one class.
 
+Prefixes are a little longer than this needs, so similar sets share several keys, and a set that shares fewer with
+all others together is left out.
+
 Documents that meet under some key are gathered into blocks around the smallest fingerprint under that key, and
 compared by exact set overlap.  A block reports each member's links as one edge to its part of the block,
 so the edges grow with the documents, not with the pairs.  Large blocks are compared in parts of bounded size.
@@ -122,9 +124,8 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tupl
         for members in np.split(part, np.cumsum(np.bincount(of.astype(np.int64), minlength=classes))[:-1]):
             i, j = np.triu_indices(len(members), 1)
             keys.append(fp.mixed(members[i] * np.uint64(3) + fp.mixed(members[j]) + np.uint64(level)))
-    singles = [fp.mixed(rare[:longest] + np.uint64(level)) for level in (own, own + 1)]
     # of the shingles shared in both prefixes, at most one of each class adds no key
-    return np.unique(np.concatenate([*singles, *keys])), max(1, min(EXTRA + 1, n - spare + 1 - classes))
+    return np.unique(np.concatenate([rare[:longest], *keys])), max(1, min(EXTRA + 1, n - spare + 1 - classes))
 
 
 def linked_parts(sets: list[np.ndarray], percent: int) -> np.ndarray:
