@@ -28,7 +28,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklens.llm import fingerprints as fp
@@ -180,8 +180,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     indexed = stored(rows.mapInArrow(index, f"doc_id {id_type}, n_shingles long, item long, least int, keys array<long>"), "shingle-index")
     entries = indexed.select("item", "least", F.explode("keys").alias("key"))
     met = entries.groupBy("key").agg(F.min("item").alias("block"), F.max("item").alias("last")).where("block < last").select("key", "block")
-    members = entries.join(met, "key").groupBy("item", "least").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks"))
-    members = stored(members.where("n >= least").select("item", F.explode("blocks").alias("block")), "blocks")
+    held = entries.join(met, "key").groupBy("item", "least", "block").agg(F.count(F.lit(1)).alias("n"))
+    # similar sets share at least ``least`` keys, so each can do without the weaker half of them and still meet the other
+    weakest_first = Window.partitionBy("item").orderBy("n", "block")
+    held = held.withColumn("sum", F.sum("n").over(weakest_first)).withColumn("total", F.sum("n").over(Window.partitionBy("item")))
+    members = stored(held.where("total >= least AND sum > floor((least - 1) / 2)").select("item", "block"), "blocks")
     links = stored(_links(rows, indexed, members, words, percent, common), "links")
     parts = connected_components(links.select(F.col("src").alias("v")), links)
     of = indexed.select("doc_id", "n_shingles", "item").join(parts.withColumnRenamed("v", "item"), "item", "left")
