@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from linklens.llm import chunked, near_duplicates
 from linklens.llm.near_duplicates import near_duplicate_classes
 from linklens.llm.passages import remove_repeated_passages
@@ -84,6 +86,7 @@ def test_bytes(spark):
 
 def test_near_duplicates_with_frequent_shingles_and_large_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 40)
+    monkeypatch.setattr(near_duplicates, "SKETCH_DOCS", 60)
     rng = random.Random(5)
 
     def near_copy():
@@ -97,6 +100,17 @@ def test_near_duplicates_with_frequent_shingles_and_large_blocks(spark, monkeypa
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_classes(rows, 3, 90)
 
 
+def test_sketches_rule_out_no_link():
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 63, 300, np.uint64)
+    sets = [np.unique(np.r_[base[: 300 - int(k)], rng.integers(0, 1 << 63, int(k) // 2, np.uint64)]) for k in rng.integers(0, 120, 80)]
+    sets += [np.unique(rng.integers(0, 1 << 63, int(n), np.uint64)) for n in rng.integers(1, 900, 80)]
+    possible = near_duplicates.possible_parts(np.array([len(s) for s in sets]), [near_duplicates.sketch(s) for s in sets], 80)
+    linked = near_duplicates.linked_parts(sets, 80)
+    assert (possible[linked] == possible).all()
+    assert len(np.unique(possible[80:])) == 80
+
+
 def test_odd_rows_and_empty_tables(spark, odd_rows):
     for operator in (remove_repeated_passages, remove_repeated_bytes, near_duplicate_classes):
         got = operator(odd_rows).collect()
