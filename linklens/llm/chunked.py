@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklens.llm.fingerprints import distinct
 from linklens.llm.tables import stored
 
 CHUNK_BYTES = 8 << 20
 
 ANSWER = "chunk int, keys binary"
+BITS = "chunk int, slot int, keys binary"
 
 
 def chunked(docs: DataFrame, doc_id: str, text: str, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
@@ -43,6 +45,13 @@ def unpacked(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _by_slot(keys: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the keys by slot, and where each slot's keys begin in it."""
+    slot = ((keys >> np.uint64(40)) % np.uint64(slots)).astype(np.uint16 if slots <= 1 << 16 else np.int32)
+    order = np.argsort(slot, kind="stable")
+    return order, np.r_[0, np.cumsum(np.bincount(slot, minlength=slots))]
+
+
 def dealt(chunk: int, keys: np.ndarray, marked: np.ndarray, slots: int, width: int) -> pa.RecordBatch:
     """Rows for the slots of a chunk's distinct keys; ``marked`` keys are listed a second time.
 
@@ -50,9 +59,8 @@ def dealt(chunk: int, keys: np.ndarray, marked: np.ndarray, slots: int, width: i
     """
     columns = []
     for part in (keys, marked):
-        slot = ((part >> np.uint64(40)) % np.uint64(slots)).astype(np.int32)
-        order = np.argsort(slot, kind="stable")
-        columns.append((packed(part[order], width), np.searchsorted(slot[order], np.arange(slots + 1)) * width))
+        order, begins = _by_slot(part, slots)
+        columns.append((packed(part[order], width), begins * width))
     (a, at), (b, bt) = columns
     used = np.flatnonzero(np.diff(at))
     return pa.record_batch(
@@ -92,8 +100,8 @@ def shared_keys(sent: DataFrame, width: int, first_stays: bool, marked_only: boo
         low, high = np.minimum.reduceat(chunk, begins), np.maximum.reduceat(chunk, begins)
         chosen = low != high
         if marked_only and not first_stays:
-            marked = np.unique(np.concatenate([unpacked(k.as_py(), width) for k in slot["marked"]]))
-            chosen &= np.isin(keys[begins], marked)
+            marked = distinct(np.concatenate([unpacked(k.as_py(), width) for k in slot["marked"]]))
+            chosen &= among(keys[begins], marked)
         keep = chosen[group] & (chunk != low[group] if first_stays else True)
         keys, chunk = keys[keep], chunk[keep]
         order = np.argsort(chunk, kind="stable")
@@ -105,9 +113,36 @@ def shared_keys(sent: DataFrame, width: int, first_stays: bool, marked_only: boo
     return sent.groupBy("slot").applyInArrow(match, ANSWER)
 
 
+def held_earlier(sent: DataFrame) -> DataFrame:
+    """Answer every chunk, with one bit per 8-byte key that it sent, whether an earlier chunk holds the key too."""
+
+    def match(slot: pa.Table) -> pa.Table:
+        slot = slot.sort_by("chunk")
+        rows = [unpacked(k.as_py(), 8) for k in slot["keys"]]
+        keys = np.concatenate(rows)
+        order = np.argsort(keys, kind="stable")
+        ranked = keys[order]
+        held = np.zeros(len(keys), bool)
+        held[order[1:]] = ranked[1:] == ranked[:-1]
+        bits = [np.packbits(part).tobytes() for part in np.split(held, np.cumsum([len(r) for r in rows])[:-1])]
+        return pa.table([slot["chunk"], slot["slot"], pa.array(bits, pa.binary())], ["chunk", "slot", "keys"])
+
+    return sent.groupBy("slot").applyInArrow(match, BITS)
+
+
+def held(keys: np.ndarray, answers: pa.Table, slots: int) -> np.ndarray:
+    """The answers of ``held_earlier`` to the distinct keys that a chunk sent."""
+    order, begins = _by_slot(keys, slots)
+    out = np.zeros(len(keys), bool)
+    for slot, bits in zip(answers["slot"].to_pylist(), answers["keys"]):
+        part = order[begins[slot] : begins[slot + 1]]
+        out[part] = np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=len(part))
+    return out
+
+
 def told(answers: pa.Table, width: int) -> np.ndarray:
     """All keys that the slots reported to a chunk, sorted."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(unpacked(k.as_py(), width) for k in answers["keys"])]))
+    return distinct(np.concatenate([np.zeros(0, np.uint64), *(unpacked(k.as_py(), width) for k in answers["keys"])]))
 
 
 def low_bytes(keys: np.ndarray, width: int) -> np.ndarray:

@@ -40,6 +40,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys; sorting is many times faster here than the hash table behind ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
+
+
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])

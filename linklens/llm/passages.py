@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 inside = fp.within_texts(first, block, len(keys))
                 probes.append(keys[inside])
                 anchors.append(keys[inside & _block_start(first, len(keys), block)])
-            yield dealt(chunk, np.unique(np.concatenate(probes)), np.unique(np.concatenate(anchors)), n, PROBE_BYTES)
+            yield dealt(chunk, fp.distinct(np.concatenate(probes)), fp.distinct(np.concatenate(anchors)), n, PROBE_BYTES)
 
     def full_windows(docs: pa.Table, answers: pa.Table) -> pa.Table:
         hits, found = told(answers, PROBE_BYTES), [np.zeros(0, np.uint64)]
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             hit = np.flatnonzero(among(low_bytes(fp.windows(codes, block), PROBE_BYTES), hits))
             near = fp.covered(np.maximum(hit - window + block, 0), window - block + 1, len(keys)) if len(keys) else np.zeros(0, bool)
             found.append(keys[near & fp.within_texts(first, window, len(keys))])
-        keys = np.unique(np.concatenate(found))
+        keys = fp.distinct(np.concatenate(found))
         return pa.Table.from_batches([dealt(docs["chunk"][0].as_py(), keys, keys[:0], n, 8)])
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:

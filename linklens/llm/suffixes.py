@@ -7,10 +7,12 @@ take many times the corpus in memory and disk, so the sort is done blockwise wit
    positions some shift below ``PERIOD`` brings both into the sample, so every repeat of ``length`` bytes holds two
    equal sample strings of ``length - PERIOD + 1`` bytes.  The sample is ranked first, in slots of
    fingerprint order.
-2. **Buckets.**  Only suffixes next to a sample string that occurs again can be repeats.  They are sorted
-   one bucket after another; a suffix stands as its rank, the fingerprint of its first ``length`` bytes, so long ties cost
-   no more than short ones and no task needs another document's text.
-3. The suffixes with an equal in a document with a smaller id mark the bytes to remove.
+2. **Long ties.**  Suffixes next to a sample string that occurs again can be repeats.  Where they tie for long, they are
+   settled by the sample alone: if the longer string at a sampled position starts in an earlier document too, so does every
+   suffix inside it.  Of a group of copies, only the first then has suffixes left to sort.
+3. **Buckets.**  The suffixes left are sorted one bucket after another.  A suffix stands as its rank, the fingerprint of
+   its first ``length`` bytes, so no task needs another document's text.
+4. The suffixes with an equal in a document with a smaller id mark the bytes to remove.
 
 Matches never cross documents.  NULL texts count as empty.  Rows with equal ids never match each other; every row gives one
 row.  A removed span can begin or end inside a character, so what is kept is bytes.
@@ -26,15 +28,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from linklens.llm import fingerprints as fp
-from linklens.llm.chunked import among, by_chunk, chunked, dealt, low_bytes, shared_keys, told, with_answers
+from linklens.llm.chunked import among, by_chunk, chunked, dealt, held, held_earlier, low_bytes, shared_keys, told, with_answers
 from linklens.llm.passages import PROBE_BYTES, SENT
 from linklens.llm.tables import stored
 
 LENGTH = 50
 # A difference cover: every remainder modulo PERIOD is a difference of two members.
 PERIOD, COVER = 21, [3, 6, 7, 12, 14]
-BUCKETS = 3
+BUCKETS = 2
 CHUNK_BYTES = 4 << 20
+NONE = np.zeros(0, np.uint64)
 
 
 def _sample(offsets: np.ndarray, size: int) -> np.ndarray:
@@ -55,61 +58,106 @@ def _samples(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.n
         yield row, sums, offsets, at, fp.between(sums, at, at + size)
 
 
-def _candidates(texts: pa.Array, hits: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes that may be repeats: fingerprint, place in the chunk's bytes, row."""
-    size = length - PERIOD + 1
-    runs = list(_samples(texts, size))
-    own = np.sort(np.concatenate([np.zeros(0, np.uint64), *(low_bytes(keys, PROBE_BYTES) for *_, keys in runs)]))
-    hits = np.union1d(hits, own[1:][own[1:] == own[:-1]])  # what repeats inside this chunk counts as well
-    keys, places, rows, base = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+def _near_shared(texts: pa.Array, hits: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per run of texts: first row, prefix sums, offsets, and which suffixes hold a sample string that occurs again."""
+    runs = list(_samples(texts, length - PERIOD + 1))
+    own = np.sort(np.concatenate([NONE, *(low_bytes(keys, PROBE_BYTES) for *_, keys in runs)]))
+    hits = fp.distinct(np.concatenate([hits, own[1:][own[1:] == own[:-1]]]))  # what repeats inside this chunk counts as well
     for row, sums, offsets, at, sample in runs:
-        hit = at[among(low_bytes(sample, PROBE_BYTES), hits)]
         n = max(len(sums) - length, 0)
-        if n and len(hit):
-            near = fp.covered(np.maximum(hit - PERIOD + 1, 0), PERIOD, n + PERIOD)[:n] & fp.within_texts(offsets, length, n)
-            start = np.flatnonzero(near)
-            keys.append(fp.between(sums, start, start + length))
-            places.append(start + base)
-            rows.append(np.searchsorted(offsets, start, "right") - 1 + row)
-        base += len(sums) - 1
-    return np.concatenate(keys), np.concatenate(places), np.concatenate(rows)
+        hit = at[among(low_bytes(sample, PROBE_BYTES), hits)]
+        near = fp.covered(np.maximum(hit - PERIOD + 1, 0), PERIOD, n + PERIOD)[:n]
+        yield row, sums, offsets, near & fp.within_texts(offsets, length, n)
+
+
+class _Chunk:
+    """The suffixes of a chunk's documents, as far as the answers of earlier steps settle them."""
+
+    def __init__(self, docs: pa.Table, answers: pa.Table, length: int, slots: int):
+        self.answers, self.length, self.slots = answers, length, slots
+        ids = docs["doc_id"].to_pylist()
+        # Rows with equal ids count as one document.
+        self.group = np.cumsum([0, *(a != b for a, b in zip(ids, ids[1:]))])[: len(ids)]
+        self.runs = list(_near_shared(docs["text"].combine_chunks(), told(self._answers("sample"), PROBE_BYTES), length)) if ids else []
+
+    def _answers(self, step: str) -> pa.Table:
+        return self.answers.filter(pc.equal(self.answers["step"], step))
+
+    def _strings(self, places: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fingerprints of the strings at some places of each run, and the documents that they are in."""
+        keys, owners = [NONE], [np.zeros(0, np.int64)]
+        for at, (row, sums, offsets, _) in zip(places, self.runs):
+            keys.append(fp.between(sums, at, at + size))
+            owners.append(self.group[np.searchsorted(offsets, at, "right") - 1 + row])
+        return np.concatenate(keys), np.concatenate(owners)
+
+    def _repeated(self, keys: np.ndarray, owners: np.ndarray, step: str) -> np.ndarray:
+        """Which strings start in an earlier document too, in this chunk or in one before."""
+        order = np.argsort(keys, kind="stable")
+        ranked = keys[order]
+        begins = np.r_[True, ranked[1:] != ranked[:-1]][: len(keys)]
+        same = np.cumsum(begins) - 1
+        out = np.zeros(len(keys), bool)
+        out[order] = held(ranked[begins], self._answers(step), self.slots)[same] | (owners[order[begins]][same] < owners[order])
+        return out
+
+    def long_strings(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        size = self.length + PERIOD - 1
+        places = []
+        for _, _, offsets, near in self.runs:
+            at = _sample(offsets, size)
+            places.append(at[near[at]])
+        return places, *self._strings(places, size)
+
+    def open_suffixes(self) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
+        """Per run, which suffixes long ties settle as repeats and where the others are; then the others' strings."""
+        places, keys, owners = self.long_strings()
+        repeated = np.split(self._repeated(keys, owners, "long"), np.cumsum([len(p) for p in places])[:-1])
+        settled = [fp.covered(at[old], PERIOD, len(near)) for at, old, (*_, near) in zip(places, repeated, self.runs)]
+        left = [np.flatnonzero(near & ~known) for known, (*_, near) in zip(settled, self.runs)]
+        return settled, left, *self._strings(left, self.length)
+
+    def removed(self) -> np.ndarray:
+        """For every byte of the chunk, whether it goes."""
+        settled, left, keys, owners = self.open_suffixes()
+        repeated = np.zeros(len(keys), bool)
+        for bucket in range(BUCKETS):
+            at = np.flatnonzero(keys % np.uint64(BUCKETS) == bucket)
+            repeated[at] = self._repeated(keys[at], owners[at], f"bucket {bucket}")
+        gone = [np.zeros(0, bool)]
+        for known, at, old, (_, sums, *_) in zip(settled, left, np.split(repeated, np.cumsum([len(p) for p in left])[:-1]), self.runs):
+            known[at[old]] = True
+            gone.append(fp.covered(np.flatnonzero(known), self.length, len(sums) - 1))
+        return np.concatenate(gone)
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)``; ``length`` must exceed ``PERIOD``."""
     chunks, n = chunked(docs, doc_id, text, chunk_bytes)
-    none = np.zeros(0, np.uint64)
 
     def rank_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in by_chunk(batches):
-            keys = np.unique(np.concatenate([none, *(keys for *_, keys in _samples(batch.column(2), length - PERIOD + 1))]))
-            yield dealt(chunk, keys, none, n, PROBE_BYTES)
+            keys = fp.distinct(np.concatenate([NONE, *(keys for *_, keys in _samples(batch.column(2), length - PERIOD + 1))]))
+            yield dealt(chunk, keys, NONE, n, PROBE_BYTES)
+
+    def sent(docs: pa.Table, keys: np.ndarray) -> pa.Table:
+        return pa.Table.from_batches([dealt(docs["chunk"][0].as_py() if docs.num_rows else 0, fp.distinct(keys), NONE, n, 8)])
+
+    def long_ties(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        return sent(docs, _Chunk(docs, answers, length, n).long_strings()[1])
 
     def suffixes(bucket: int):
         def send(docs: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = none
-            if docs.num_rows:
-                keys, _, _ = _candidates(docs["text"].combine_chunks(), told(answers, PROBE_BYTES), length)
-                keys = np.unique(keys[keys % np.uint64(BUCKETS) == bucket])
-            return pa.Table.from_batches([dealt(docs["chunk"][0].as_py() if docs.num_rows else 0, keys, none, n, 8)])
+            keys = _Chunk(docs, answers, length, n).open_suffixes()[2]
+            return sent(docs, keys[keys % np.uint64(BUCKETS) == bucket])
 
         return send
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        sample = answers.filter(pc.equal(answers["kind"], 0))
-        earlier = told(answers.filter(pc.equal(answers["kind"], 1)), 8)
-        texts = docs["text"].combine_chunks()
-        keys, places, rows = _candidates(texts, told(sample, PROBE_BYTES), length)
-        ids = docs["doc_id"].to_pylist()
-        group = np.cumsum([0, *(a != b for a, b in zip(ids, ids[1:]))])[: len(ids)]
-        _, first, same = np.unique(keys, return_index=True, return_inverse=True)
-        repeated = among(keys, earlier)
-        if len(keys):
-            repeated |= group[rows[first]][same] < group[rows]
-        values = [t.as_py().encode() for t in texts]
+        gone = _Chunk(docs, answers, length, n).removed()
+        values = [t.as_py().encode() for t in docs["text"]]
         sizes = np.array([len(v) for v in values], np.int64)
         ends = np.cumsum(sizes)
-        gone = fp.covered(places[repeated], length, int(ends[-1]) if len(ends) else 0)
         kept, removed, spans = [], [], []
         for value, a, b in zip(values, ends - sizes, ends):
             lost = gone[a:b]
@@ -124,8 +172,10 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     id_type = dict(chunks.dtypes)["doc_id"]
     sample = stored(shared_keys(chunks.mapInArrow(rank_sample, SENT), PROBE_BYTES, first_stays=False, marked_only=False), "cover-sample")
-    answers = sample.selectExpr("chunk", "keys", "0 AS kind")
+    answers = sample.selectExpr("chunk", "-1 AS slot", "keys", "'sample' AS step")
+    ties = stored(held_earlier(with_answers(chunks, answers, long_ties, SENT)), "long-ties")
+    answers = settled = answers.unionByName(ties.selectExpr("*", "'long' AS step"))
     for bucket in range(BUCKETS):
-        repeats = shared_keys(with_answers(chunks, sample, suffixes(bucket), SENT), 8, first_stays=True)
-        answers = answers.unionByName(stored(repeats, "suffix-bucket").selectExpr("chunk", "keys", "1 AS kind"))
+        repeats = stored(held_earlier(with_answers(chunks, settled, suffixes(bucket), SENT)), "suffix-bucket")
+        answers = answers.unionByName(repeats.selectExpr("*", f"'bucket {bucket}' AS step"))
     return with_answers(chunks, answers, cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
