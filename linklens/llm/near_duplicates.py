@@ -82,7 +82,7 @@ def shingle_sets(texts: pa.Array, words: int, common: np.ndarray) -> Iterator[np
         sums = np.r_[np.uint64(0), np.cumsum(common[codes >> np.uint64(64 - BIN_BITS)])]
         shingles = (np.minimum(sums[words:] - sums[:-words], 1023) << np.uint64(54) | shingles >> np.uint64(10)) if len(shingles) else shingles
         for a, b in zip(first, first[1:]):
-            yield np.unique(shingles[a : b - words + 1]) if b - a >= words else fp.spans(codes, np.array([a]), np.array([b]))[: b - a]
+            yield fp.distinct(shingles[a : b - words + 1]) if b - a >= words else fp.spans(codes, np.array([a]), np.array([b]))[: b - a]
 
 
 def _item(shingles: np.ndarray) -> int | None:
@@ -133,7 +133,7 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tupl
             i, j = np.triu_indices(len(members), 1)
             keys.append(fp.mixed(members[i] * np.uint64(3) + fp.mixed(members[j]) + np.uint64(level)))
     # of the shingles shared in both prefixes, at most one of each class adds no key
-    return np.unique(np.concatenate([rare[:longest], *keys])), max(1, min(EXTRA + 1, n - spare + 1 - classes))
+    return fp.distinct(np.concatenate([rare[:longest], *keys])), max(1, min(EXTRA + 1, n - spare + 1 - classes))
 
 
 def sketch(shingles: np.ndarray) -> bytes:
