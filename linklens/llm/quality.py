@@ -5,8 +5,8 @@ Every document gets a vector of four transformed statistics.  For each
 the minimum-covariance-determinant estimate of centre and spread is computed by
 concentration steps: take the three quarters of the documents nearest to the
 current centre, re-estimate from them, repeat.  Junk therefore cannot pull the
-estimate towards itself.  Documents far from their group's centre in Mahalanobis
-distance are rejected.
+estimate towards itself.  Documents further from their group's centre in
+Mahalanobis distance than all but one in 100,000 of a normal cloud are rejected.
 
 Everything is grouped aggregation over narrow rows, so a source that holds a large
 share of all documents is summed up where its rows lie and never gathered.
@@ -37,8 +37,8 @@ STEPS = 3
 MIN_GROUP = 100
 # A text this short measures its own statistics only half as exactly as a long one.
 SHORT_WORDS = 40
-# Squared distance beyond which a document is an outlier: about 7 standard deviations.
-CUTOFF = 48.0
+# Share of the documents of a normal cloud that are near enough to its centre to be kept.
+ORDINARY = 0.99999
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -92,13 +92,19 @@ def _features() -> list[Column]:
     ]
 
 
-def _core_spread() -> float:
-    """How much smaller the variance of the nearest ``CORE`` share of a normal cloud is than the whole's (4 dimensions)."""
+def distance_quantile(share: float) -> float:
+    """Squared distance within which a ``share`` of a normal cloud lies: the chi-square quantile for 4 degrees of freedom."""
     lo, hi = 0.0, 100.0
     for _ in range(80):
         mid = (lo + hi) / 2
-        lo, hi = (mid, hi) if 1 - math.exp(-mid / 2) * (1 + mid / 2) < CORE else (lo, mid)
-    return (1 - math.exp(-lo / 2) * (1 + lo / 2 + lo * lo / 8)) / CORE
+        lo, hi = (mid, hi) if 1 - math.exp(-mid / 2) * (1 + mid / 2) < share else (lo, mid)
+    return lo
+
+
+def _core_spread() -> float:
+    """How much smaller the variance of the nearest ``CORE`` share of a normal cloud is than the whole's (4 dimensions)."""
+    limit = distance_quantile(CORE)
+    return (1 - math.exp(-limit / 2) * (1 + limit / 2 + limit * limit / 8)) / CORE
 
 
 def _estimate(rows: DataFrame, scale: float) -> DataFrame:
@@ -181,5 +187,5 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     judged = joined.withColumn("e", F.coalesce("own", "broad")).select(*vectors.columns, "e.*")
     trust = F.col("n_words") / (F.col("n_words") + SHORT_WORDS)
     judged = judged.withColumn("distance", _distance() * trust)
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= distance_quantile(ORDINARY), F.lit(True))
     return judged.select("doc_id", *counts, "base_failed", kept.alias("kept"), "distance")

@@ -26,6 +26,17 @@ def test_quality_counts_and_verdicts(spark, odd, odd_documents):
         assert r.kept or r.base_failed or r.doc_id not in good
 
 
+def test_table_debris_is_an_outlier_among_prose(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 8)))
+    # made-up prose, and cells of tables whose borders were left in the text
+    prose = [(i, " ".join(word() for _ in range(rng.randint(60, 400))).capitalize() + ".", "en", "web") for i in range(400)]
+    debris = [(1000 + i, " ".join(word() + ("" if k % 3 else " |") for k in range(70 + 10 * i)), "en", "web") for i in range(20)]
+    rows = judge_quality(spark.createDataFrame(prose + debris, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(400))
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
