@@ -1,5 +1,6 @@
 """Rankings and candidate searches that must cover every row."""
 
+from linklens.operators import duplicates
 from linklens.operators.changes import profile_history
 from linklens.operators.duplicates import candidate_pairs
 from linklens.operators.reviews import unordered
@@ -24,6 +25,18 @@ def test_candidates_include_likely_matches_behind_a_stranger(spark):
     assert got == {("B-2", "C-3")}
 
 
+def test_no_likely_match_depends_on_the_smallest_id(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "PART_NAMES", 2)
+    columns = "source_system_id string, name string, email_id string, phone_number string, address string, p2pe string"
+    # made up: all share a token; A-1 is linked with both others of its name, and D-4 and E-5 have no equal word
+    names = {"A-1": "Ann Lee", "B-2": "Anna Lee", "C-3": "Ann Lees", "D-4": "brurmeakethtin", "E-5": "brurmea kethtin", "F-6": None}
+    profiles = spark.createDataFrame([(i, n, None, None, None, "t") for i, n in names.items()], columns)
+    edges = spark.createDataFrame([("A-1", "B-2"), ("C-3", "A-1")], "tid1 string, tid2 string")
+    membership = spark.createDataFrame([("A-1", 1)], "source_system_id string, cluster_id long")
+    found = duplicates.near_duplicates(profiles, edges, membership).collect()
+    assert sorted((r.tid_a, r.tid_b) for r in found) == [("B-2", "C-3"), ("D-4", "E-5")]
+
+
 def test_history_keeps_times_in_the_repeated_hour(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
