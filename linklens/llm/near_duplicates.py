@@ -200,6 +200,7 @@ def _first_linked(linked: np.ndarray) -> np.ndarray:
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, frequent: int = FREQUENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest id that links lead to, one row per document."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = rows.withColumn("unnamed", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))  # finds a text without an id again
     common = word_commonness(rows, "text")
     often = docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows, "text", words, common, frequent))
 
@@ -215,11 +216,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 sketches.append(sketch(s))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()), pa.array(least, pa.int32()), lists, pa.array(sketches, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "item", "least", "keys", "sketch"])
+            columns = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()), pa.array(least, pa.int32()), lists, pa.array(sketches, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "unnamed", "n_shingles", "item", "least", "keys", "sketch"])
 
     id_type = dict(rows.dtypes)["doc_id"]
-    indexed = stored(rows.mapInArrow(index, f"doc_id {id_type}, n_shingles long, item long, least int, keys array<long>, sketch binary"), "shingle-index")
+    indexed = stored(rows.mapInArrow(index, f"doc_id {id_type}, unnamed long, n_shingles long, item long, least int, keys array<long>, sketch binary"), "shingle-index")
     entries = indexed.select("item", "least", F.explode("keys").alias("key"))
     met = entries.groupBy("key").agg(F.min("item").alias("block"), F.max("item").alias("last")).where("block < last").select("key", "block")
     held = entries.join(met, "key").groupBy("item", "least", "block").agg(F.count(F.lit(1)).alias("n"))
@@ -281,8 +282,9 @@ def _possible_links(indexed: DataFrame, members: DataFrame, percent: int) -> Dat
 
 def _links(rows: DataFrame, indexed: DataFrame, members: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Edges ``(src, dst)`` between items; those of a block join exactly its linked members."""
-    one = indexed.where(F.col("item").isNotNull()).groupBy("item").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d")).select("item", "d.*")
-    placed = stored(_meetings(members.join(one, "item"), BLOCK_DOCS, BLOCK_SHINGLES).select("doc_id", "item", "meets"), "meetings")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "unnamed", "n_shingles"))  # a copy with an id if there is one
+    one = indexed.where(F.col("item").isNotNull()).groupBy("item").agg(first.alias("d")).select("item", "d.*")
+    placed = stored(_meetings(members.join(one, "item"), BLOCK_DOCS, BLOCK_SHINGLES).select(F.col("doc_id").alias("id"), F.col("unnamed").alias("mark"), "item", "meets"), "meetings")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,6 +298,6 @@ def _links(rows: DataFrame, indexed: DataFrame, members: DataFrame, words: int,
         return _edges((list(of), linked_parts(list(of.values()), percent)) for of in found)
 
     type_of = "array<struct<block:long,part:string>>"
-    texts = rows.join(placed, "doc_id").select("item", "text", "meets").mapInArrow(sets, f"item long, shingles binary, meets {type_of}")
+    texts = rows.join(placed, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("unnamed").eqNullSafe(F.col("mark"))).select("item", "text", "meets").mapInArrow(sets, f"item long, shingles binary, meets {type_of}")
     spread = texts.select(F.inline("meets"), "item", "shingles").repartition("block", "part").sortWithinPartitions("block", "part")
     return spread.mapInArrow(compare, "src long, dst long")

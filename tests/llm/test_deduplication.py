@@ -84,6 +84,14 @@ def test_bytes(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == brute_bytes(rows, 30)
 
 
+def test_texts_without_an_id_still_link_their_near_copies(spark):
+    text = lambda start, name: " ".join(f"{name}{i}" for i in range(start, start + 100))
+    # made up: one text has copies with and without an id, the other links two documents and has no id at all
+    rows = [(None, text(0, "a")), (1, text(0, "a")), (2, text(4, "a")), (3, text(0, "b")), (None, text(8, "b")), (4, text(16, "b"))]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got if r.doc_id} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_near_duplicates_with_frequent_shingles_and_large_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 40)
     monkeypatch.setattr(near_duplicates, "SKETCH_DOCS", 60)
