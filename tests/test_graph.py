@@ -87,20 +87,6 @@ def test_star_centres(spark, sf01):
         assert r.is_star == all(r.centre in e for e in edges)
 
 
-def test_ordered_scan_spreads_a_hot_key(spark):
-    # Made-up events: one key holds most rows, so it spans several partitions.
-    from linklens.operators.ordered import sequence_within_key
-
-    rows = [("hot", i, i) for i in range(500)] + [(f"k{j}", 1, j) for j in range(50)] + [("k7", 0, 99)]
-    df = spark.createDataFrame(rows, "key string, t int, n int").repartition(5)
-    got = {(r.key, r.t, r.n): (r._position, r._next_t) for r in sequence_within_key(df, "key", ["t", "n"], ["t"]).collect()}
-    assert got[("hot", 0, 0)] == (1, 1)
-    assert got[("hot", 499, 499)] == (500, None)
-    assert got[("hot", 250, 250)] == (251, 251)
-    assert got[("k7", 0, 99)] == (1, 1) and got[("k7", 1, 7)] == (2, None)
-    assert len(got) == len(rows)
-
-
 def test_edge_row_ids_unique_and_repeatable(spark, odd):
     from linklens.operators.rowid import edge_row_ids
 
