@@ -12,12 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklens.llm import decontaminate, identifiers, language, near_duplicates, passages, pieces, quality, suffixes, token_counts
+from linklens.llm import (
+    decontaminate, filter_audit, identifiers, language, lexical_search, near_duplicates, passages, pieces, quality, quality_votes, suffixes, token_counts,
+)
 from linklens.llm.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
+GOOD_SCORE = 0.7
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -79,3 +82,24 @@ def document_pieces(spark: SparkSession, folder: str, vocabularies: str | None =
     out = pieces.encode(read_table(spark, folder, "documents"), model)
     same = F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.SPACE_MARK), F.lit(" ")) == pieces.decode(F.col("ids"), model)
     return out.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), same.alias("restored"), "ids")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labelled ones; ``held_out`` marks the last quarter."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_votes.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", quality_votes.quality_score(F.col("text"), model).alias("score"))
+    return scored.select("*", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order of applying them."""
+    masks = filter_audit.filter_masks(read_table(spark, folder, "documents"))
+    return filter_audit.audit_filters(masks, read_table(spark, folder, "labels"))
