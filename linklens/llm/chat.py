@@ -30,6 +30,7 @@ CONTROL = [
     TURN, BODY, END, "<|image", "<|audio", "<|document", "<|im_start|>", "<|im_end|>", "<|endoftext|>",
     "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
 ]
+ATTACHMENTS = ("image", "audio", "document")
 PARTS = "array<struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>>"
 PATCH, AUDIO_TOKENS_A_SECOND, TOKENS_A_PAGE = 14, 25, 800
 
@@ -46,13 +47,23 @@ def unescape(text: Column) -> Column:
 
 
 def _visit(part: Column, place: Column) -> Column:
-    """Text of one part; ``place`` numbers the parts of a turn."""
-    marker = lambda kind: F.concat(F.lit(f"<|{kind}:"), place.cast("string"), F.lit("|>"))
-    kind = part["type"]
-    return (
-        F.when(kind == "image", marker("image")).when(kind == "audio", marker("audio")).when(kind == "document", marker("document"))
-        .otherwise(escape(part["text"]))
-    )
+    """One part as ``(marker, text)``: attachments become placeholders; ``place`` numbers the parts of a turn."""
+    placeholder = F.concat(F.lit("<|"), part["type"], F.lit(":"), place.cast("string"), F.lit("|>"))
+    marker = F.coalesce(part["type"].isin(*ATTACHMENTS), F.lit(False))
+    return F.struct(marker.alias("marker"), F.when(marker, placeholder).otherwise(F.coalesce(part["text"], F.lit(""))).alias("text"))
+
+
+def _body(parts: Column) -> Column:
+    """The text of a turn.  Neighbouring texts are joined before they are escaped, as a control string can lie across them."""
+
+    def join(done: Column, part: Column) -> Column:
+        last = F.element_at(done, -1)
+        both = F.struct(F.lit(False).alias("marker"), F.concat(last["text"], part["text"]).alias("text"))
+        joins = F.when(F.size(done) > 0, ~last["marker"] & ~part["marker"]).otherwise(False)
+        return F.when(joins, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(F.concat(done, F.array(part)))
+
+    runs = F.aggregate(F.transform(parts, _visit), F.array().cast("array<struct<marker:boolean,text:string>>"), join)
+    return F.array_join(F.transform(runs, lambda r: F.when(r["marker"], r["text"]).otherwise(escape(r["text"]))), "")
 
 
 def _tokens(part: Column) -> Column:
@@ -77,9 +88,9 @@ def format_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
             F.lit(None).cast(t).alias(n) for n, t in (("ref", "string"), ("width", "int"), ("height", "int"), ("seconds", "double"), ("pages", "int"))
         ]))).alias("parts"),
     )
-    attached = F.filter("parts", lambda p: p["type"].isin("image", "audio", "document"))
+    attached = F.filter("parts", lambda p: p["type"].isin(*ATTACHMENTS))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(BODY))
-    body = F.array_join(F.transform("parts", _visit), "")
+    body = _body(F.col("parts")) if parts else escape(F.col("parts")[0]["text"])
     start = F.length("head")
     return rows.select("conv_id", "turn", "role", head.alias("head"), body.alias("body"), F.transform(
         attached, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _tokens(p).alias("tokens"))

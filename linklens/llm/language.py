@@ -99,10 +99,16 @@ def _attach(rows: DataFrame, sums: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def identify_pages(pages: DataFrame, model: tuple[list[str], np.ndarray], page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """``(page_id, host, declared, text_lang, lang, probability)``, one row per page."""
+    """``(page_id, host, declared, text_lang, lang, probability)``, one row per page.
+
+    Without any labelled text there is no language to choose from: the last three are NULL.
+    """
     names, n = model[0], len(model[0])
     address = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     declared = F.lower(F.regexp_extract(F.coalesce(F.col(html), F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([A-Za-z]{2,3})""", 1))
+    if not names:
+        unknown = [F.lit(None).cast(t).alias(c) for c, t in (("text_lang", "string"), ("lang", "string"), ("probability", "double"))]
+        return pages.select(F.col(page_id).alias("page_id"), address.alias("host"), declared.alias("declared"), *unknown)
     rows = pages.select(
         F.col(page_id).alias("page_id"), address.alias("host"), declared.alias("declared"),
         text_probabilities(visible_text(F.col(html)), model).alias("p"),

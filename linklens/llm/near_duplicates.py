@@ -174,14 +174,14 @@ def linked_parts(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, column = owner[several], (np.cumsum(counts > 1) - 1)[column[several]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    shared = np.zeros((m, m), np.float32)
+    shared = np.zeros((m, m), np.int64)
     width = max(1, (1 << 21) // m)
     total = int(column[-1]) + 1 if len(column) else 0
     for start in range(0, total, width):
         a, b = np.searchsorted(column, [start, start + width])
         held = np.zeros((m, min(width, total - start)), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
-        shared += held @ held.T
+        shared += (held @ held.T).astype(np.int64)  # exact: a slice has at most 2**21 columns
     return _first_linked(100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
 
 
