@@ -69,17 +69,24 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return _unit((np.log1p(counts) * weights).astype(np.float32))
 
 
-def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "label", sample: int = SAMPLE) -> Model:
-    """Learn from rows with a text and a label of 0 or 1; others are left out."""
-    rows = labelled.select(F.xxhash64(doc_id).alias("at"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text IS NOT NULL")
-    chosen = [rows.where(F.col("label") == value).orderBy("at", "text").limit(sample) for value in (0, 1)]
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "label", sample: int = SAMPLE) -> Model:
+    """Learn from the documents that ``labels`` gives a label of 0 or 1.
+
+    The sample is drawn from the labels, so only its texts are looked at.  Labelled ids without a text are left out; of
+    repeated ids one row counts.
+    """
+    known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL")
+    chosen = [known.where(F.col("label") == value).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for value in (0, 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [row.astype(np.float32).tobytes() for block in triple_counts(batch.column(0)) for row in block]
-            yield pa.record_batch([pa.array(found, pa.binary()), batch.column(1)], ["counts", "label"])
+            found = [row.astype(np.float32).tobytes() for block in triple_counts(batch.column(1)) for row in block]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary()), batch.column(2)], ["doc_id", "counts", "label"])
 
-    found = chosen[0].unionByName(chosen[1]).select("text", "label").mapInArrow(count, "counts binary, label int").toArrow()
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text IS NOT NULL")
+    texts = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")  # 2 * sample rows at most
+    counted = texts.mapInArrow(count, f"doc_id {dict(texts.dtypes)['doc_id']}, counts binary, label int")
+    found = counted.dropDuplicates(["doc_id", "label"]).select("counts", "label").toArrow()
     counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.float32).reshape(-1, BINS)
     labels = found["label"].to_numpy()
     weights = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)) + 0.1

@@ -87,9 +87,10 @@ def document_pieces(spark: SparkSession, folder: str, vocabularies: str | None =
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from three quarters of the labelled ones; ``held_out`` marks the last quarter."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality_votes.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality_votes.fit(docs, labels)
+    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     scored = docs.select("doc_id", "held_out", quality_votes.quality_score(F.col("text"), model).alias("score"))
     return scored.select("*", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

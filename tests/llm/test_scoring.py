@@ -24,9 +24,9 @@ def test_quality_scores_on_held_out_documents(spark, sf01):
 
 
 def test_quality_scores_of_odd_texts(spark, odd_rows):
-    labelled = odd_rows.select("doc_id", "text", (F.col("doc_id") % 2).alias("label"), "keys")
-    for rows in (labelled, labelled.limit(0)):
-        model = quality_votes.fit(rows)
+    labels = odd_rows.select("doc_id", (F.col("doc_id") % 2).alias("label"), "keys")
+    for known in (labels, labels.unionByName(labels), labels.limit(0)):
+        model = quality_votes.fit(odd_rows, known)
         scores = {r.doc_id: r.s for r in odd_rows.select("doc_id", quality_votes.quality_score(F.col("text"), model).alias("s")).collect()}
         assert len(scores) == odd_rows.count() and scores[0] == scores[1] == 0.5
         assert all(0 <= s <= 1 for s in scores.values())
