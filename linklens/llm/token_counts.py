@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklens.llm.tables import stored
+from linklens.llm.tables import stored, text_slices
 
 # The pre-token pattern of byte-level BPE vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,7 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 FREQUENT = 200_000
 FREQUENT_CHARS = 32
 # Distinct pre-tokens a task holds before it passes their counts on.
-HELD = 400_000
+HELD = 100_000
 
 
 def special_strings(tokenizer_json: str) -> list[str]:
@@ -68,15 +68,18 @@ def pre_token_pieces(docs: DataFrame, tokenizer_json: str, text: str = "text") -
     specials = special_strings(tokenizer_json)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # one vocabulary file
 
+    def counted_words(seen: Counter) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["pre_token", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, seen = _splitter(specials), Counter()
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
+        for part in text_slices(batches, 0):
+            for value in part.column(0).to_pylist():
                 seen.update(split(value))
                 if len(seen) > HELD:
-                    yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["pre_token", "n"])
-                    seen = Counter()
-        yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["pre_token", "n"])
+                    yield counted_words(seen)
+                    seen.clear()
+        yield counted_words(seen)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
@@ -103,24 +106,25 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", t
     )
     shared = docs.sparkSession.sparkContext.broadcast(dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist())))
     schema = "row long, doc_id long, n_bytes long, known long, rest array<struct<pre_token:string,n:long>>"
-    rest_type = pa.list_(pa.struct([("pre_token", pa.string()), ("n", pa.int64())]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, frequent = _splitter(specials), shared.value.get
-        for batch in batches:
-            known, rest = [], []
-            for value in batch.column(3).to_pylist():
-                total, others = 0, []
+        for part in text_slices(batches, 3):
+            known, ends, words, times = [], [0], [], []
+            for value in part.column(3).to_pylist():
+                total = 0
                 for word, n in Counter(split(value)).items():
                     size = frequent(word)
                     if size is None:
-                        others.append((word, n))
+                        words.append(word)
+                        times.append(n)
                     else:
                         total += size * n
                 known.append(total)
-                rest.append([{"pre_token": w, "n": n} for w, n in others])
+                ends.append(len(words))
+            rest = pa.StructArray.from_arrays([pa.array(words, pa.string()), pa.array(times, pa.int64())], ["pre_token", "n"])
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), batch.column(2), pa.array(known, pa.int64()), pa.array(rest, rest_type)],
+                [*part.columns[:3], pa.array(known, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)],
                 ["row", "doc_id", "n_bytes", "known", "rest"],
             )
 
