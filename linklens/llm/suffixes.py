@@ -10,6 +10,7 @@ take many times the corpus in memory and disk, so the sort is done blockwise wit
 2. **Long ties.**  Suffixes next to a sample string that occurs again can be repeats.  Where they tie for long, they are
    settled by the sample alone: if the longer string at a sampled position starts in an earlier document too, so does every
    suffix inside it.  Of a group of copies, only the first then has suffixes left to sort.
+   What is settled and what is left is stored, one bit for every byte of text.
 3. **Buckets.**  The suffixes left are sorted one bucket after another.  A suffix stands as its rank, the fingerprint of
    its first ``length`` bytes, so no task needs another document's text.
 4. The suffixes with an equal in a document with a smaller id mark the bytes to remove.
@@ -28,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from linklens.llm import fingerprints as fp
-from linklens.llm.chunked import among, by_chunk, chunked, dealt, held, held_earlier, low_bytes, shared_keys, told, with_answers
+from linklens.llm.chunked import BITS, among, by_chunk, chunked, dealt, held, held_earlier, low_bytes, shared_keys, told, with_answers
 from linklens.llm.passages import PROBE_BYTES, SENT
 from linklens.llm.tables import stored
 
@@ -71,26 +72,20 @@ def _near_shared(texts: pa.Array, hits: np.ndarray, length: int) -> Iterator[tup
 
 
 class _Chunk:
-    """The suffixes of a chunk's documents, as far as the answers of earlier steps settle them."""
+    """A chunk's documents by id, with the answers of earlier steps."""
 
     def __init__(self, docs: pa.Table, answers: pa.Table, length: int, slots: int):
+        self.docs = docs.take(pc.sort_indices(docs, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start"))
         self.answers, self.length, self.slots = answers, length, slots
-        ids = docs["doc_id"].to_pylist()
+        self.chunk = docs["chunk"][0].as_py() if docs.num_rows else 0
+        ids = self.docs["doc_id"].to_pylist()
         # Rows with equal ids count as one document.
         self.group = np.cumsum([0, *(a != b for a, b in zip(ids, ids[1:]))])[: len(ids)]
-        self.runs = list(_near_shared(docs["text"].combine_chunks(), told(self._answers("sample"), PROBE_BYTES), length)) if ids else []
+        self.texts = self.docs["text"].combine_chunks() if ids else pa.array([], pa.string())
 
     def _answers(self, step: str) -> pa.Table:
         return self.answers.filter(pc.equal(self.answers["step"], step))
 
-    def _strings(self, places: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Fingerprints of the strings at some places of each run, and the documents that they are in."""
-        keys, owners = [NONE], [np.zeros(0, np.int64)]
-        for at, (row, sums, offsets, _) in zip(places, self.runs):
-            keys.append(fp.between(sums, at, at + size))
-            owners.append(self.group[np.searchsorted(offsets, at, "right") - 1 + row])
-        return np.concatenate(keys), np.concatenate(owners)
-
     def _repeated(self, keys: np.ndarray, owners: np.ndarray, step: str) -> np.ndarray:
         """Which strings start in an earlier document too, in this chunk or in one before."""
         order = np.argsort(keys, kind="stable")
@@ -101,34 +96,54 @@ class _Chunk:
         out[order] = held(ranked[begins], self._answers(step), self.slots)[same] | (owners[order[begins]][same] < owners[order])
         return out
 
-    def long_strings(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        size = self.length + PERIOD - 1
-        places = []
-        for _, _, offsets, near in self.runs:
-            at = _sample(offsets, size)
-            places.append(at[near[at]])
-        return places, *self._strings(places, size)
+    def _owners(self, row: int, offsets: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return self.group[np.searchsorted(offsets, at, "right") - 1 + row]
 
-    def open_suffixes(self) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
-        """Per run, which suffixes long ties settle as repeats and where the others are; then the others' strings."""
-        places, keys, owners = self.long_strings()
-        repeated = np.split(self._repeated(keys, owners, "long"), np.cumsum([len(p) for p in places])[:-1])
-        settled = [fp.covered(at[old], PERIOD, len(near)) for at, old, (*_, near) in zip(places, repeated, self.runs)]
-        left = [np.flatnonzero(near & ~known) for known, (*_, near) in zip(settled, self.runs)]
-        return settled, left, *self._strings(left, self.length)
+    def long_strings(self) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+        """Per run, offsets, possible repeats and sampled places among them; then the long strings there and their documents."""
+        size, runs, keys, owners = self.length + PERIOD - 1, [], [NONE], [np.zeros(0, np.int64)]
+        for row, sums, offsets, near in _near_shared(self.texts, told(self._answers("sample"), PROBE_BYTES), self.length) if len(self.texts) else ():
+            at = _sample(offsets, size)
+            at = at[near[at]]
+            runs.append((offsets, near, at))
+            keys.append(fp.between(sums, at, at + size))
+            owners.append(self._owners(row, offsets, at))
+        return runs, np.concatenate(keys), np.concatenate(owners)
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every byte, whether long ties settle its suffix as a repeat, and whether its suffix is still open."""
+        runs, keys, owners = self.long_strings()
+        repeated = np.split(self._repeated(keys, owners, "long"), np.cumsum([len(at) for *_, at in runs])[:-1])
+        settled, left = [np.zeros(0, bool)], [np.zeros(0, bool)]
+        for (offsets, near, at), old in zip(runs, repeated):
+            known = fp.covered(at[old], PERIOD, len(near))
+            rest = np.zeros(offsets[-1] - len(near), bool)  # too close to the end for a whole string
+            settled += [known, rest]
+            left += [near & ~known, rest]
+        return np.concatenate(settled), np.concatenate(left)
+
+    def open_suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The settled repeats, the places of open suffixes, their strings and their documents."""
+        settled, left = (np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool) for bits in self._answers("state").sort_by("slot")["keys"].to_pylist())
+        places, keys, owners, base = [np.zeros(0, np.int64)], [NONE], [np.zeros(0, np.int64)], 0
+        for row, data, offsets in fp.slices(self.texts):
+            at = np.flatnonzero(left[base : base + len(data)])
+            if len(at):
+                keys.append(fp.between(fp.prefix_sums(fp.BYTE_CODES[data]), at, at + self.length))
+                owners.append(self._owners(row, offsets, at))
+                places.append(at + base)
+            base += len(data)
+        return settled[:base], np.concatenate(places), np.concatenate(keys), np.concatenate(owners)
 
     def removed(self) -> np.ndarray:
         """For every byte of the chunk, whether it goes."""
-        settled, left, keys, owners = self.open_suffixes()
-        repeated = np.zeros(len(keys), bool)
+        if not len(self.texts):
+            return np.zeros(0, bool)
+        known, places, keys, owners = self.open_suffixes()
         for bucket in range(BUCKETS):
             at = np.flatnonzero(keys % np.uint64(BUCKETS) == bucket)
-            repeated[at] = self._repeated(keys[at], owners[at], f"bucket {bucket}")
-        gone = [np.zeros(0, bool)]
-        for known, at, old, (_, sums, *_) in zip(settled, left, np.split(repeated, np.cumsum([len(p) for p in left])[:-1]), self.runs):
-            known[at[old]] = True
-            gone.append(fp.covered(np.flatnonzero(known), self.length, len(sums) - 1))
-        return np.concatenate(gone)
+            known[places[at[self._repeated(keys[at], owners[at], f"bucket {bucket}")]]] = True
+        return fp.covered(np.flatnonzero(known), self.length, len(known))
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -140,21 +155,29 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             keys = fp.distinct(np.concatenate([NONE, *(keys for *_, keys in _samples(batch.column(2), length - PERIOD + 1))]))
             yield dealt(chunk, keys, NONE, n, PROBE_BYTES)
 
-    def sent(docs: pa.Table, keys: np.ndarray) -> pa.Table:
-        return pa.Table.from_batches([dealt(docs["chunk"][0].as_py() if docs.num_rows else 0, fp.distinct(keys), NONE, n, 8)])
+    def sent(chunk: _Chunk, keys: np.ndarray) -> pa.Table:
+        return pa.Table.from_batches([dealt(chunk.chunk, fp.distinct(keys), NONE, n, 8)])
 
     def long_ties(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return sent(docs, _Chunk(docs, answers, length, n).long_strings()[1])
+        chunk = _Chunk(docs, answers, length, n)
+        return sent(chunk, chunk.long_strings()[1])
+
+    def settle(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = _Chunk(docs, answers, length, n)
+        bits = [np.packbits(b).tobytes() for b in chunk.settle()]
+        return pa.table([pa.array([chunk.chunk] * 2, pa.int32()), pa.array([0, 1], pa.int32()), pa.array(bits, pa.binary())], ["chunk", "slot", "keys"])
 
     def suffixes(bucket: int):
         def send(docs: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = _Chunk(docs, answers, length, n).open_suffixes()[2]
-            return sent(docs, keys[keys % np.uint64(BUCKETS) == bucket])
+            chunk = _Chunk(docs, answers, length, n)
+            keys = chunk.open_suffixes()[2]
+            return sent(chunk, keys[keys % np.uint64(BUCKETS) == bucket])
 
         return send
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        gone = _Chunk(docs, answers, length, n).removed()
+        chunk = _Chunk(docs, answers, length, n)
+        gone, docs = chunk.removed(), chunk.docs
         values = [t.as_py().encode() for t in docs["text"]]
         sizes = np.array([len(v) for v in values], np.int64)
         ends = np.cumsum(sizes)
@@ -174,8 +197,9 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sample = stored(shared_keys(chunks.mapInArrow(rank_sample, SENT), PROBE_BYTES, first_stays=False, marked_only=False), "cover-sample")
     answers = sample.selectExpr("chunk", "-1 AS slot", "keys", "'sample' AS step")
     ties = stored(held_earlier(with_answers(chunks, answers, long_ties, SENT)), "long-ties")
-    answers = settled = answers.unionByName(ties.selectExpr("*", "'long' AS step"))
+    state = with_answers(chunks, answers.unionByName(ties.selectExpr("*", "'long' AS step")), settle, BITS)
+    answers = state = stored(state.selectExpr("*", "'state' AS step"), "open-suffixes")
     for bucket in range(BUCKETS):
-        repeats = stored(held_earlier(with_answers(chunks, settled, suffixes(bucket), SENT)), "suffix-bucket")
+        repeats = stored(held_earlier(with_answers(chunks, state, suffixes(bucket), SENT)), "suffix-bucket")
         answers = answers.unionByName(repeats.selectExpr("*", f"'bucket {bucket}' AS step"))
     return with_answers(chunks, answers, cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
