@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Telephone keypad: letters A-Z and the digit each maps to.
@@ -42,3 +42,17 @@ def is_present(value: Column) -> Column:
 
 def both_present(a: Column, b: Column) -> Column:
     return is_present(a) & is_present(b)
+
+
+def as_text(df: DataFrame, column: str) -> Column:
+    """A column as text; numbers in plain digits, without exponent or trailing zeros after the point."""
+    kind, value = dict(df.dtypes)[column], F.col(column)
+    if kind in ("float", "double") or kind.startswith("decimal"):
+        exact = value.cast("decimal(38,9)" if kind in ("float", "double") else kind).cast("string")
+        value = F.coalesce(F.regexp_replace(F.regexp_replace(exact, r"(\.\d*?)0+$", "$1"), r"\.$", ""), value.cast("string"))
+    return value if kind == "string" else value.cast("string")
+
+
+def conform(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Exactly the declared columns, in their order and types."""
+    return df.select(*[(as_text(df, c) if t == "string" else F.col(c).cast(t)).alias(c) for c, t in types.items()])

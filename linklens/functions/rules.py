@@ -8,6 +8,7 @@ compares name, email, payment token, phone and address, in explanation order.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from typing import Callable
 
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from linklens.functions.normalize import both_present, email_local_part, normalize_phone
 from linklens.functions.similarity import (
+    EDIT_WEIGHT,
+    PARTIAL_WEIGHT,
+    TOKEN_SET_WEIGHT,
     confidence,
     edit_distance,
     edit_similarity,
@@ -154,3 +158,15 @@ def add_verdicts(df: DataFrame, rules=DEFAULT_RULES, explanation: bool = True) -
     if explanation:
         df = df.withColumn("explanation", F.concat_ws("\n", *[F.col(f"{r.field}_verdict") for r in rules]))
     return df
+
+
+def rules_version(rules=DEFAULT_RULES) -> str:
+    """Identifies what the rules decide: it changes with their fields, labels, thresholds and weights."""
+    parts = [[getattr(v, "__name__", v) for v in vars(r).values()] for r in rules]
+    return hashlib.sha256(repr([parts, TOKEN_SET_WEIGHT, PARTIAL_WEIGHT, EDIT_WEIGHT]).encode()).hexdigest()[:12]
+
+
+def agreeing_fields(explanation: Column, fields: tuple = ("name", "email", "p2pe", "phone"), rules=DEFAULT_RULES) -> Column:
+    """On how many of the given fields an explanation says that the two records match."""
+    matching = F.array(*[F.lit(r.matching) for r in rules if r.field in fields])
+    return F.size(F.array_intersect(F.split(explanation, "\n"), matching))

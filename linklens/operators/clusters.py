@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linklens.operators.explain import cluster_rows
+from linklens.operators.explain import PUBLISHED_COLUMNS, cluster_rows
 
 NODE_ATTRIBUTES = ["name", "address", "phone", "p2pe", "email"]
 COUNTED_FIELDS = ["name", "phone", "email"]
@@ -136,6 +136,37 @@ def undirected_edges(explanations: DataFrame) -> DataFrame:
     )
 
 
+TOP_SECTIONS = {"name": "top_3_names", "phone": "top_3_phone", "email": "top_3_email"}
+REPORT_TYPES = {"cluster_id": "bigint", "section": "string", "rank": "int", "item": "array<string>"}
+
+
+def report_items(explanations: DataFrame) -> DataFrame:
+    """Every cluster's whole display report as one long table, so that no row grows with its cluster.
+
+    ``section`` names the part of the report and ``item`` holds one entry of it: the links' full rows (``data``), record ids
+    (``nodes``), links with their explanation (``edges``), profiles (``node_Details``) and the most frequent names, phones and
+    emails with their counts, which alone have a ``rank``.
+    """
+
+    def entry(section: str | Column, *values: str | Column) -> Column:
+        section = F.lit(section) if isinstance(section, str) else section
+        return F.struct(section.alias("section"), F.array(*values).alias("item"))
+
+    no_rank = F.lit(None).cast("int").alias("rank")
+    links = cluster_rows(explanations).select(
+        "cluster_id", no_rank, F.inline(F.array(entry("data", *PUBLISHED_COLUMNS[1:]), entry("edges", "tid1", "tid2", "explanation")))
+    )
+    node_rows = nodes(endpoints(explanations))
+    records = node_rows.select(
+        "cluster_id", no_rank, F.inline(F.array(entry("nodes", "tid"), entry("node_Details", "tid", *NODE_ATTRIBUTES)))
+    )
+    section = F.create_map(*[F.lit(x) for pair in TOP_SECTIONS.items() for x in pair])[F.col("field")]
+    top = top_values(value_counts(node_rows)).select(
+        "cluster_id", "rank", section.alias("section"), F.array("value", F.col("count").cast("string")).alias("item")
+    )
+    return links.unionByName(records).unionByName(top).select(*REPORT_TYPES)
+
+
 def node_summary(name: Column, address: Column, phone: Column, email: Column, p2pe: Column) -> Column:
     def shown(c: Column) -> Column:
         return F.when(F.coalesce(c != F.lit(""), F.lit(False)), c).otherwise(F.lit("N/A"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from linklens.functions.normalize import conform
 from linklens.functions.rules import DEFAULT_RULES, FUZZY_RULES, add_scores, add_verdicts
 from linklens.operators.pairs import PAIR_COLUMNS, profile_side, source_hot_keys, spread_links
 from linklens.operators.skew import salted_left_join
@@ -23,6 +25,10 @@ PUBLISHED_COLUMNS = [
     "tid2", "name2", "email2", "phone2", "address2", "p2pe2", "explanation",
 ]
 
+# Every column but the cluster is text, whatever types the source systems deliver.
+EXPLANATION_TYPES = {c: "bigint" if c == "cluster_id" else "string" for c in EXPLANATION_COLUMNS}
+PUBLISHED_SCHEMA = StructType([StructField(c, LongType() if c == "cluster_id" else StringType()) for c in PUBLISHED_COLUMNS])
+
 
 def score_pairs(pairs: DataFrame, gate: str = "presence") -> DataFrame:
     """Pairs plus ``name_score``, ``email_score``, ``phone_score``, ``address_score``."""
@@ -42,7 +48,7 @@ def explain_pairs(pairs: DataFrame) -> DataFrame:
 def attach_cluster(explained: DataFrame, membership: DataFrame) -> DataFrame:
     """Attach the cluster(s) of ``tid1``: none gives NULL, ``k`` rows give ``k`` copies."""
     clusters = membership.select(F.col("source_system_id").alias("tid1"), "cluster_id")
-    return explained.join(clusters, "tid1", "left").select(*EXPLANATION_COLUMNS)
+    return conform(explained.join(clusters, "tid1", "left"), EXPLANATION_TYPES)
 
 
 def cluster_rows(explanations: DataFrame) -> DataFrame:
@@ -68,4 +74,4 @@ def explain_links_with_clusters(profiles: DataFrame, edges: DataFrame, membershi
     salts = source_hot_keys(links)
     links = salted_left_join(spread_links(links), source, "tid1", salts)
     links = links.join(profile_side(profiles, 2), "tid2", "left")
-    return judge_pairs(links).select(*EXPLANATION_COLUMNS)
+    return conform(judge_pairs(links), EXPLANATION_TYPES)

@@ -93,10 +93,29 @@ def record_components(profiles: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(F.explode(F.array("tid1", "tid2")).alias("v"))
     ).where(F.col("v").isNotNull())
     comps = connected_components(verts, edges.select(F.col("tid1").alias("src"), F.col("tid2").alias("dst")))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, "component").select(
-        F.col("v").alias("source_system_id"), "component", F.col("size").cast("bigint").alias("size")
-    )
+    return with_sizes(comps)
+
+
+def with_sizes(components: DataFrame) -> DataFrame:
+    """``(source_system_id, component, size)`` from ``(v, component)``."""
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return components.join(sizes, "component").select(F.col("v").alias("source_system_id"), "component", "size")
+
+
+def repaired_clusters(ids: DataFrame, supported: DataFrame, membership: DataFrame) -> DataFrame:
+    """Components of the supported links, each with the existing cluster id that it keeps.
+
+    A component and a cluster keep each other when each is the one that the other shares most records with; equal
+    shares go to the smallest id.  So no cluster id is kept twice, and a component without such a partner gets NULL.
+    ``ids`` holds all records (``source_system_id``), ``supported`` the links (``tid1, tid2``).
+    """
+    parts = with_sizes(connected_components(ids.select(F.col("source_system_id").alias("v")), supported.toDF("src", "dst")))
+    members = membership.where(F.col("cluster_id").isNotNull()).select("source_system_id", "cluster_id").distinct()
+    shared = parts.join(members, "source_system_id").groupBy("component", "cluster_id").agg((-F.count(F.lit(1))).alias("less"))
+    of_component = shared.groupBy("component").agg(F.min(F.struct("less", "cluster_id"))["cluster_id"].alias("cluster_id"))
+    of_cluster = shared.groupBy("cluster_id").agg(F.min(F.struct("less", "component"))["component"].alias("component"))
+    kept = of_component.join(of_cluster, ["component", "cluster_id"])
+    return parts.join(kept, "component", "left").select("source_system_id", "component", "size", "cluster_id")
 
 
 def component_consistency(membership: DataFrame, components: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklens.functions.normalize import as_text
 from linklens.operators.skew import hot_keys, salted_left_join
 
 # Pair columns: profile attribute -> pair column stem.
@@ -37,7 +38,7 @@ def profile_side(profiles: DataFrame, side: int) -> DataFrame:
     """Profiles renamed for one end of a link: ``tid{side}``, ``name{side}`` ..."""
     return profiles.select(
         F.col("source_system_id").alias(f"tid{side}"),
-        *[F.col(src).alias(f"{stem}{side}") for src, stem in SIDE_COLUMNS],
+        *[as_text(profiles, src).alias(f"{stem}{side}") for src, stem in SIDE_COLUMNS],
     )
 
 

@@ -20,15 +20,18 @@ from linklens.functions.rules import (
     P2PE_RULE,
     PHONE_RULE,
     add_similarity_components,
+    agreeing_fields,
     prepared_inputs,
     token_verdict,
 )
 from linklens.functions.similarity import confidence, edit_similarity
 from linklens.operators import approx, changes, clusters, graph, linklog, quality, reviews
 from linklens.operators.duplicates import near_duplicates
+from linklens.operators.evidence import link_evidence
 from linklens.operators.explain import EXPLAINED_COLUMNS, PUBLISHED_COLUMNS, judge_pairs, score_pairs
 from linklens.operators.pairs import PAIR_COLUMNS, enrich_pairs
 from linklens.operators.rowid import edge_row_ids
+from linklens.operators.unsupervised import match_probabilities
 from linklens.plans import jobs
 from linklens.plans.versioned import VersionedTable
 from linklens.session import new_run_dir
@@ -87,19 +90,16 @@ def edge_row_id(spark: SparkSession, base: str) -> DataFrame:
 DERBY_URL = "jdbc:derby:memory:linklens;create=true"
 
 
-def explanation_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Publish explanations (SQL table plus cluster-ordered copy); return what the SQL store holds."""
-    explanations = _explanations(spark, base)
-    run = new_run_dir(spark, "publish")
+def _sql_table(spark: SparkSession, base: str) -> str:
+    """A new SQL table that holds the published explanations."""
     table = f"EXPLANATIONS_{uuid.uuid4().hex[:10].upper()}"
-    jobs.publish_explanations(explanations, f"{run}/by_cluster", DERBY_URL, table)
-    return store.read_jdbc(spark, DERBY_URL, table).select(*PUBLISHED_COLUMNS)
+    jobs.publish_explanations(_explanations(spark, base), f"{new_run_dir(spark, 'publish')}/by_cluster", DERBY_URL, table)
+    return table
 
 
-def _published(spark: SparkSession, base: str) -> str:
-    run = new_run_dir(spark, "publish")
-    jobs.publish_explanations(_explanations(spark, base), f"{run}/by_cluster")
-    return f"{run}/by_cluster"
+def explanation_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish explanations (SQL table plus the copy in cluster ranges); return what the SQL store holds."""
+    return store.read_jdbc(spark, DERBY_URL, _sql_table(spark, base), split_by="cluster_id").select(*PUBLISHED_COLUMNS)
 
 
 def _busiest_clusters(spark: SparkSession, base: str, n: int) -> list[int]:
@@ -116,16 +116,27 @@ def _busiest_clusters(spark: SparkSession, base: str, n: int) -> list[int]:
 
 
 def cluster_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """All published rows of the busiest cluster, read with the filter at the source."""
-    path = _published(spark, base)
-    return jobs.lookup_cluster(spark, path, _busiest_clusters(spark, base, 1)[0])
+    """All published rows of the busiest cluster, from the files that hold it."""
+    return jobs.lookup_clusters(spark, jobs.published_explanations(spark, base), _busiest_clusters(spark, base, 1))
 
 
 def cluster_batch_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Published rows of the five busiest clusters, asked with repeats and an unknown id."""
-    path = _published(spark, base)
     ids = _busiest_clusters(spark, base, 5)
-    return jobs.lookup_clusters(spark, path, ids + ids[:2] + [1])
+    return jobs.lookup_clusters(spark, jobs.published_explanations(spark, base), ids + ids[:2] + [1])
+
+
+def cluster_report_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every cluster's display report, written as JSON Lines and read back."""
+    target = f"{new_run_dir(spark, 'reports')}/reports"
+    jobs.export_cluster_reports(_explanations(spark, base), target)
+    return jobs.read_cluster_reports(spark, target)
+
+
+def cluster_report_from_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The display report of the busiest cluster, its rows picked out by the SQL store."""
+    busiest = _busiest_clusters(spark, base, 1)
+    return jobs.cluster_report_from_sql(spark, busiest[0] if busiest else 0, DERBY_URL, _sql_table(spark, base))
 
 
 # ---------------------------------------------------------------- field functions
@@ -432,9 +443,31 @@ def cluster_star_centres(spark: SparkSession, base: str) -> DataFrame:
     return graph.star_centres(clusters.undirected_edges(ex), clusters.vertices(ex))
 
 
+def cluster_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters rebuilt from links on which two identifying fields agree, keeping existing ids where possible."""
+    profiles, edges, membership = read_inputs(spark, base, "profiles", "edges", "membership")
+    ids = profiles.select("source_system_id").unionByName(membership.select("source_system_id")).unionByName(
+        edges.select(F.explode(F.array("tid1", "tid2")).alias("source_system_id"))
+    )
+    supported = _explanations(spark, base).where(agreeing_fields(F.col("explanation")) >= 2).select("tid1", "tid2")
+    return graph.repaired_clusters(ids, supported, membership)
+
+
+def unsupervised_link_probability(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each explained link is a true match, estimated without reviews."""
+    target = f"{new_run_dir(spark, 'explained')}/explained"
+    store.write_table(judge_pairs(_pairs(spark, base)).select("tid1", "tid2", "explanation"), target)
+    return match_probabilities(store.read_stored(spark, target))
+
+
 # ---------------------------------------------------------------- change feed and link log
 
 
+def link_evidence_at_decision(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged decision explained with the profile values that held when it was made."""
+    return link_evidence(*read_inputs(spark, base, "link_log", "profiles", "profile_changes"))
+
+
 def profile_change_merge(spark: SparkSession, base: str) -> DataFrame:
     """Profiles after merging the change feed into a stored, versioned table."""
     profiles, feed = read_inputs(spark, base, "profiles", "profile_changes")

@@ -9,9 +9,10 @@ report ever rescores a pair.
 * :func:`explain_links` is the one-job form; its commit is atomic, so a rerun
   after a stop never duplicates or loses rows and readers never see a partial
   table.
-* :func:`publish_explanations` appends to the SQL store and writes a copy
-  ordered by cluster, which :func:`lookup_cluster` reads with the filter
-  pushed into the scan.
+* :func:`publish_explanations` appends to the SQL store and writes a copy in ranges of
+  clusters, of which :func:`lookup_clusters` opens only the files it needs.
+* :func:`export_cluster_reports` writes every cluster's display report as JSON Lines;
+  :func:`cluster_report_from_sql` makes one cluster's report from the SQL store.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklens.functions.rules import rules_version
+from linklens.operators import clusters
 from linklens.operators.explain import (
     EXPLAINED_COLUMNS,
     EXPLANATION_COLUMNS,
     PUBLISHED_COLUMNS,
+    PUBLISHED_SCHEMA,
     attach_cluster,
     explain_links_with_clusters,
     explain_pairs,
@@ -71,15 +75,21 @@ def _input_fingerprint(spark: SparkSession, base: str, names: Iterable[str]) ->
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
+LINK_INPUTS = ("profiles", "edges", "membership")
+
+
+def _shared_table(spark: SparkSession, base: str, name: str) -> str:
+    return f"{work_root(spark)}/linklens/{name}-{_input_fingerprint(spark, base, LINK_INPUTS)}-{rules_version()}"
+
+
 def stored_explanations(spark: SparkSession, base: str) -> DataFrame:
     """The explanations of the inputs under ``base``, computed once and reused.
 
-    The table is keyed by a fingerprint of the input files, so reports over
-    the same inputs share one scoring run and changed inputs get a new one.
+    The table is keyed by the input files and the match rules, so reports over
+    the same inputs share one scoring run; changed inputs or rules get a new one.
     """
-    names = ("profiles", "edges", "membership")
-    profiles, edges, membership = read_inputs(spark, base, *names)
-    target = f"{work_root(spark)}/linklens/explanations-{_input_fingerprint(spark, base, names)}"
+    profiles, edges, membership = read_inputs(spark, base, *LINK_INPUTS)
+    target = _shared_table(spark, base, "explanations")
     if not store.path_exists(spark, target):
         explain_links(profiles, edges, membership, target)
     return store.read_stored(spark, target).select(*EXPLANATION_COLUMNS)
@@ -92,61 +102,43 @@ def publish_explanations(
     jdbc_table: str | None = None,
     jdbc_properties: dict | None = None,
     mode: str = "append",
+    load: str | None = None,
 ) -> None:
-    """Publish in SQL column order: a cluster-ordered copy and, optionally, a SQL table."""
+    """Publish in SQL column order: a copy in ranges of clusters and, optionally, a SQL table.
+
+    A cluster's rows are split further by target record, so the largest cluster fills several files.
+    """
     rows = explanations.select(*PUBLISHED_COLUMNS)
-    store.write_cluster_ordered(rows, ordered_path, key="cluster_id", mode=mode)
+    store.write_key_ranges(rows, ordered_path, "cluster_id", "tid2", mode=mode, load=load)
     if jdbc_url and jdbc_table:
         store.append_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties, mode=mode)
 
 
-def lookup_cluster(
-    spark: SparkSession, ordered_path: str, cluster_id: int, buckets: int = store.CLUSTER_BUCKETS
-) -> DataFrame:
-    """Every published row of one cluster.
+def published_explanations(spark: SparkSession, base: str) -> str:
+    """Where the explanations of the inputs under ``base`` are published; done once per inputs and rules."""
+    target = _shared_table(spark, base, "published")
+    publish_explanations(stored_explanations(spark, base), target, load="first")
+    return target
 
-    The bucket filter prunes to one folder; the id filter is pushed into the
-    ORC reader, which skips stripes by statistics and bloom filter.
-    """
-    cid = int(cluster_id)
-    return (
-        spark.read.orc(ordered_path)
-        .where((F.col("_bucket") == cid % buckets) & (F.col("cluster_id") == F.lit(cid).cast("bigint")))
-        .select(*PUBLISHED_COLUMNS)
-    )
 
-
-def lookup_clusters(
-    spark: SparkSession, ordered_path: str, cluster_ids: list[int], buckets: int = store.CLUSTER_BUCKETS
-) -> DataFrame:
-    """Published rows of many clusters; repeated or unknown ids are ignored."""
-    wanted = sorted({int(c) for c in cluster_ids})
-    rows = spark.read.orc(ordered_path)
-    if not wanted:
-        return rows.where(F.lit(False)).select(*PUBLISHED_COLUMNS)
-    # The id list is a caller-supplied parameter, so the IN filters (pushed down) are bounded.
-    folders = sorted({c % buckets for c in wanted})
-    return rows.where(F.col("_bucket").isin(folders) & F.col("cluster_id").isin(wanted)).select(*PUBLISHED_COLUMNS)
+def lookup_clusters(spark: SparkSession, ordered_path: str, cluster_ids: list[int]) -> DataFrame:
+    """Published rows of some clusters; repeated or unknown ids are ignored, and so are NULLs."""
+    wanted = sorted({int(c) for c in cluster_ids if c is not None})
+    return store.read_key_ranges(spark, ordered_path, PUBLISHED_SCHEMA, "cluster_id", wanted)
 
 
 def export_cluster_reports(explanations: DataFrame, target: str, mode: str = "errorifexists") -> None:
-    """Write the per-cluster display data as JSON Lines, NULL fields kept.
+    """Write the display report of every cluster as JSON Lines, one report item per line, NULLs kept."""
+    store.write_json_lines(clusters.report_items(explanations), target, mode)
 
-    Three flat tables under ``target``: ``edges`` (links with their
-    explanation), ``nodes`` (one profile per reached record, with its display
-    summary and label) and ``top_values`` (three display rows per cluster).
-    Rows stay flat, so a cluster of any size is spread over many files.
-    """
-    from linklens.operators import clusters
-
-    endpoints = clusters.endpoints(explanations)
-    node_rows = clusters.nodes(endpoints)
-    vertex_rows = clusters.vertices(explanations)
-    nodes = (
-        node_rows.join(clusters.node_summaries(vertex_rows, node_rows), ["cluster_id", "tid"])
-        .join(clusters.node_labels(vertex_rows), ["cluster_id", "tid"])
-    )
-    top = clusters.top_values_table(explanations, clusters.value_counts(node_rows))
-    store.write_json_lines(clusters.edge_list(explanations), f"{target}/edges", mode)
-    store.write_json_lines(nodes, f"{target}/nodes", mode)
-    store.write_json_lines(top, f"{target}/top_values", mode)
+
+def read_cluster_reports(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(", ".join(f"{c} {t}" for c, t in clusters.REPORT_TYPES.items())).json(path)
+
+
+def cluster_report_from_sql(
+    spark: SparkSession, cluster_id: int, jdbc_url: str, jdbc_table: str, jdbc_properties: dict | None = None
+) -> DataFrame:
+    """The display report of one cluster, whose rows the database picks out."""
+    rows = store.read_jdbc(spark, jdbc_url, jdbc_table, jdbc_properties).where(F.col("cluster_id") == F.lit(cluster_id).cast("bigint"))
+    return clusters.report_items(rows)

@@ -6,10 +6,9 @@
   staging folder and becomes visible only through one directory rename, so a
   reader sees either nothing or the whole result, and a rerun after a stop
   never doubles rows.
-* :func:`write_cluster_ordered` writes ORC in a fixed number of key-bucket
-  folders, range-sorted by ``cluster_id`` with a bloom filter on it, so a
-  lookup of one cluster opens one folder and reads only stripes that can
-  hold it.
+* :func:`write_key_ranges` writes ORC folders of ascending key ranges and a small
+  table of their bounds, so that :func:`read_key_ranges` opens only the files that
+  can hold a key.  A key with very many rows spans several folders.
 * :func:`append_jdbc` / :func:`read_jdbc` are the SQL serving store.
 """
 
@@ -19,6 +18,8 @@ import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_FORMAT = "orc"
 
@@ -79,46 +80,50 @@ def write_committed(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, **optio
     return True
 
 
-CLUSTER_BUCKETS = 64
+def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, root = _fs_path(spark, path)
+    names = [x.getPath().getName() for x in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(n for n in names if n.startswith(prefix))
 
 
-def cluster_bucket(key_col, buckets: int = CLUSTER_BUCKETS):
-    """The folder a key lands in: ``pmod(key, buckets)``; NULL keys get their own folder."""
-    from pyspark.sql import functions as F
-
-    return F.pmod(key_col, F.lit(buckets))
-
-
-def write_cluster_ordered(
-    df: DataFrame,
-    path: str,
-    key: str = "cluster_id",
-    mode: str = "append",
-    buckets: int = CLUSTER_BUCKETS,
-    partitions: int | None = None,
+def write_key_ranges(
+    df: DataFrame, path: str, key: str, then_by: str, mode: str = "append", ranges: int | None = None, load: str | None = None
 ) -> None:
-    """Write ORC arranged for lookups by ``key``.
+    """Publish rows for lookups by ``key``.
 
-    Rows go to one folder per key bucket (``pmod(key, buckets)``), so a lookup
-    lists and opens only one folder's files; inside, rows are range-partitioned
-    and sorted by key so each file holds a narrow key range, and a bloom filter
-    on ``key`` lets the reader skip stripes that cannot hold it.  The number of
-    folders is fixed, never one per key.
+    Rows are cut into ``ranges`` folders by ``key`` and ``then_by``; the second column lets one key fill
+    several of them.  The load becomes visible when its bounds are committed.  ``load`` names it: a load that was
+    committed under this name is not repeated.  Modes are ``append``, ``errorifexists`` and ``overwrite``, which starts a
+    new edition and leaves the files of the old one.
     """
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = df.withColumn("_bucket", cluster_bucket(F.col(key), buckets))
-    ordered = bucketed.repartitionByRange(n, "_bucket", key).sortWithinPartitions("_bucket", key)
-    (
-        ordered.write.format("orc")
-        .mode(mode)
-        .partitionBy("_bucket")
-        .option("orc.bloom.filter.columns", key)
-        .option("orc.bloom.filter.fpp", "0.01")
-        .save(path)
-    )
+    editions = _subfolders(spark, f"{path}/bounds", "edition=")
+    if mode not in ("append", "errorifexists", "overwrite") or (mode == "errorifexists" and editions):
+        raise ValueError(f"cannot write to {path} in mode {mode!r}" + (": it exists" if editions else ""))
+    edition = editions[-1] if editions and mode == "append" else f"edition={len(editions):05d}"
+    load = load or uuid.uuid4().hex[:12]
+    if path_exists(spark, f"{path}/bounds/{edition}/load={load}"):
+        return
+    folder = f"{load}-{uuid.uuid4().hex[:12]}"
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartitionByRange(n, key, then_by).withColumn("range", F.spark_partition_id()).sortWithinPartitions("range", key, then_by)
+    rows.write.partitionBy("range").option("orc.bloom.filter.columns", key).orc(f"{path}/rows/{folder}")
+    written = spark.read.schema(rows.schema).orc(f"{path}/rows/{folder}")
+    bounds = written.groupBy("range").agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("rows"))
+    bounds = bounds.select(F.concat(F.lit(f"{folder}/range="), F.col("range")).alias("folder"), "low", "high", "rows")
+    write_committed(bounds.coalesce(1), f"{path}/bounds/{edition}/load={load}", fmt="parquet")
+
+
+def read_key_ranges(spark: SparkSession, path: str, schema: StructType, key: str, values: list | None = None) -> DataFrame:
+    """Published rows, of the given key values only if there are any; ``values`` is a caller's list and goes into the plan."""
+    edition = _subfolders(spark, f"{path}/bounds", "edition=")[-1]
+    bounds = spark.read.parquet(f"{path}/bounds/{edition}")
+    if values is not None:
+        wanted = F.array(*[F.lit(v).cast(schema[key].dataType) for v in values])
+        bounds = bounds.where(F.exists(wanted, lambda v: v.between(F.col("low"), F.col("high"))))
+    folders = [f"{path}/rows/{r.folder}" for r in bounds.select("folder").collect()]  # one per file at most
+    rows = spark.read.schema(schema).orc(folders) if folders else spark.createDataFrame([], schema)
+    return rows if values is None else rows.where(F.col(key).isin(values))
 
 
 def append_jdbc(
@@ -137,8 +142,23 @@ def append_jdbc(
     df.write.jdbc(url=url, table=table, mode=mode, properties=props)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url=url, table=table, properties=dict(properties or {}))
+def read_jdbc(
+    spark: SparkSession, url: str, table: str, properties: dict | None = None, split_by: str | None = None, connections: int = 8
+) -> DataFrame:
+    """A SQL table; filters on the result run in the database.
+
+    With ``split_by``, a numeric column, its range is read over several connections; NULLs come with the first.
+    """
+    props = dict(properties or {})
+    if split_by is None:
+        return spark.read.jdbc(url=url, table=table, properties=props)
+    column = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(split_by)
+    ends = spark.read.jdbc(url=url, table=f"(SELECT MIN({column}) AS A, MAX({column}) AS B FROM {table}) ENDS", properties=props).first()
+    if ends[0] is None:
+        return spark.read.jdbc(url=url, table=table, properties=props)
+    return spark.read.jdbc(
+        url=url, table=table, column=split_by, lowerBound=ends[0], upperBound=ends[1] + 1, numPartitions=connections, properties=props
+    )
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
