@@ -33,11 +33,12 @@ from linklens.operators.pairs import PAIR_COLUMNS, enrich_pairs
 from linklens.operators.rowid import edge_row_ids
 from linklens.operators.unsupervised import match_probabilities
 from linklens.plans import jobs
-from linklens.plans.versioned import VersionedTable
 from linklens.session import new_run_dir
 from linklens.sources import store
+from linklens.sources.buckets import BucketTable
 from linklens.sources.tables import read_inputs, read_table
 from linklens.streaming import feeds
+from linklens.streaming.assignment import ClusterAssignment, start_cluster_assignment
 
 
 def _pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -469,12 +470,11 @@ def link_evidence_at_decision(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_change_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Profiles after merging the change feed into a stored, versioned table."""
+    """Profiles after merging the change feed into the stored table."""
     profiles, feed = read_inputs(spark, base, "profiles", "profile_changes")
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'profiles')}/profiles")
-    table.commit(profiles)
-    table.commit(changes.merge_changes(table.read(), feed))
-    return table.read()
+    table = feeds.profile_table(profiles, feed, f"{new_run_dir(spark, 'profiles')}/profiles")
+    feeds.upsert_profiles(table, feed)
+    return changes.present_profiles(table.read())
 
 
 def profile_history(spark: SparkSession, base: str) -> DataFrame:
@@ -485,9 +485,12 @@ def profile_history(spark: SparkSession, base: str) -> DataFrame:
 def incremental_explanation_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Stored explanations brought up to date, rescoring only touched links."""
     profiles, edges, membership, feed = read_inputs(spark, base, "profiles", "edges", "membership", "profile_changes")
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'refresh')}/explanations")
-    table.commit(_explanations(spark, base))
-    table.commit(changes.refresh_explanations(table.read(), edges, profiles, membership, feed))
+    stored = _explanations(spark, base)
+    table = BucketTable(spark, f"{new_run_dir(spark, 'refresh')}/explanations", stored.schema, "tid1")
+    table.replace(stored)
+    ends = changes.flag_changed_ends(edges.select("tid1", "tid2"), feed).where("_touched")
+    touched = table.buckets_of(ends)
+    table.replace(changes.refresh_explanations(table.read(touched), edges, profiles, membership, feed), touched)
     return table.read()
 
 
@@ -582,11 +585,18 @@ def stream_change_dedup(spark: SparkSession, base: str) -> DataFrame:
 def stream_profile_upserts(spark: SparkSession, base: str) -> DataFrame:
     """Profiles kept current by upserting the streamed change feed."""
     run = new_run_dir(spark, "upserts")
-    profiles = read_table(spark, base, "profiles")
-    feeds.start_profile_upserts(
-        feeds.read_feed(spark, base, "profile_changes"), f"{run}/log", f"{run}/checkpoint"
-    ).awaitTermination()
-    return feeds.current_profiles(spark, profiles, f"{run}/log")
+    table = feeds.profile_table(*read_inputs(spark, base, "profiles", "profile_changes"), f"{run}/profiles")
+    feeds.start_profile_upserts(feeds.read_feed(spark, base, "profile_changes"), table, f"{run}/checkpoint").awaitTermination()
+    return changes.present_profiles(table.read())
+
+
+def stream_cluster_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters of the links in force, kept current while the decision log arrives."""
+    run = new_run_dir(spark, "assignment")
+    decisions = feeds.read_feed(spark, base, "link_log")
+    state = ClusterAssignment(spark, f"{run}/state", decisions.schema)
+    start_cluster_assignment(decisions, state, f"{run}/checkpoint").awaitTermination()
+    return state.current()
 
 
 def stream_link_explanations(spark: SparkSession, base: str) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklens.operators.changes import merge_changes
+from linklens.operators.changes import merge_stored, with_last_change
 from linklens.operators.explain import judge_pairs
 from linklens.operators.pairs import profile_side
 from linklens.sources import store
+from linklens.sources.buckets import BucketTable
 from linklens.sources.tables import REQUIRED_COLUMNS, require_columns, table_path
 
 # Events that reach the log more than this after the decision count as late.
@@ -102,32 +103,29 @@ def start_link_explanations(
     return _start(decisions, write, checkpoint)
 
 
-def start_profile_upserts(changes_stream: DataFrame, log_root: str, checkpoint: str) -> StreamingQuery:
-    """Append every micro-batch's distinct events to the change log of the table.
+def profile_table(profiles: DataFrame, changes: DataFrame, root: str) -> BucketTable:
+    """The profiles as a stored table that changes can be merged into; an existing table under ``root`` is kept."""
+    rows = with_last_change(profiles, changes)
+    table = BucketTable(profiles.sparkSession, root, rows.schema, "source_system_id")
+    if not store.path_exists(table.spark, f"{table.root}/commits"):
+        table.replace(rows)
+    return table
 
-    The current table is ``merge_changes(base, all logged events)``: latest
-    commit wins whatever the arrival order, so a late event never overwrites a
-    later commit and a redelivered one changes nothing.  Each batch is
-    committed once under its batch id.
-    """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.write_committed(batch.dropDuplicates(["change_id"]), f"{log_root}/batch={batch_id:012d}", fmt="parquet")
+def upsert_profiles(table: BucketTable, changes: DataFrame) -> None:
+    """Merge changes into the stored table, rewriting only the buckets of changed records."""
+    touched = table.buckets_of(changes)
+    if touched:
+        table.replace(merge_stored(table.read(touched), changes), touched)
 
-    return (
-        changes_stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
 
+def start_profile_upserts(changes_stream: DataFrame, table: BucketTable, checkpoint: str) -> StreamingQuery:
+    """Merge every micro-batch into the stored table.
 
-def current_profiles(spark: SparkSession, base_profiles: DataFrame, log_root: str) -> DataFrame:
-    """The upserted table: the base profiles merged with every logged event."""
-    if not store.path_exists(spark, log_root):
-        return base_profiles
-    logged = spark.read.option("basePath", log_root).parquet(f"{log_root}/batch=*").drop("batch")
-    return merge_changes(base_profiles, logged)
+    The latest commit of a record wins whatever the arrival order, so a late event never overwrites a
+    later commit, and a redelivered event or a repeated batch changes nothing.
+    """
+    return _start(changes_stream, lambda batch, _: upsert_profiles(table, batch), checkpoint)
 
 
 def start_rate_windows(decisions: DataFrame, partials_root: str, late_root: str, checkpoint: str) -> StreamingQuery:

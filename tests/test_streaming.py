@@ -10,6 +10,7 @@ from linklens.operators import changes
 from linklens.plans import catalog
 from linklens.sources.tables import read_table
 from linklens.streaming import feeds
+from linklens.streaming.assignment import ClusterAssignment, start_cluster_assignment
 
 
 def _split_into_files(spark, df, order_col, folder, parts=4):
@@ -50,15 +51,27 @@ def test_profile_upserts_in_any_arrival_order_equal_merge(spark, sf01):
     _split_into_files(spark, feed, F.col("changed_at").desc(), f"{work}/staged")
     for k in (1, 2, 3, 4):
         _deliver(spark, f"{work}/staged", f"{work}/src", k)
-    q = feeds.start_profile_upserts(feeds.read_feed_folder(spark, f"{work}/src", feed.schema, 1), f"{work}/log", f"{work}/ck")
-    q.awaitTermination()
-    got = Counter(map(tuple, feeds.current_profiles(spark, profiles, f"{work}/log").collect()))
+    table = feeds.profile_table(profiles, feed, f"{work}/table")
+    feeds.start_profile_upserts(feeds.read_feed_folder(spark, f"{work}/src", feed.schema, 1), table, f"{work}/ck").awaitTermination()
+    got = Counter(map(tuple, changes.present_profiles(table.read()).collect()))
     want = Counter(map(tuple, changes.merge_changes(profiles, feed).collect()))
     assert got == want
     # replaying the whole feed again changes nothing
-    q = feeds.start_profile_upserts(feeds.read_feed_folder(spark, f"{work}/src", feed.schema), f"{work}/log", f"{work}/ck2")
-    q.awaitTermination()
-    assert Counter(map(tuple, feeds.current_profiles(spark, profiles, f"{work}/log").collect())) == want
+    table = feeds.profile_table(profiles, feed, f"{work}/table")
+    feeds.start_profile_upserts(feeds.read_feed_folder(spark, f"{work}/src", feed.schema), table, f"{work}/ck2").awaitTermination()
+    assert Counter(map(tuple, changes.present_profiles(table.read()).collect())) == want
+
+
+def test_upserts_rewrite_only_touched_buckets(spark, odd, tmp_path):
+    profiles, feed = read_table(spark, odd, "profiles"), read_table(spark, odd, "profile_changes")
+    table = feeds.profile_table(profiles, feed, str(tmp_path))
+    before = set(table.read().inputFiles())
+    one = feed.where("op = 'U'").limit(1)
+    one = spark.createDataFrame(one.collect(), one.schema)
+    feeds.upsert_profiles(table, one)
+    after = set(table.read().inputFiles())
+    assert len(after - before) == 1 and len(before - after) == 1 and len(before & after) > 10
+    assert Counter(map(tuple, changes.present_profiles(table.read()).collect())) == Counter(map(tuple, changes.merge_changes(profiles, one).collect()))
 
 
 def test_stream_link_explanations_match_batch_rules(spark, sf001):
@@ -125,3 +138,43 @@ def test_feed_stored_as_folder_with_files_out_of_order(spark, sf01):
         feeds.start_change_dedup(feeds.read_feed(spark, work, "profile_changes", 1), f"{work}/out", f"{work}/ck").awaitTermination()
     got = feeds.read_batches(spark, f"{work}/out")
     assert Counter(map(tuple, got.select(feed.columns).collect())) == Counter(map(tuple, feed.distinct().collect()))
+
+
+def check_assignment(rows, log):
+    """Components by union-find over the pairs whose last decision is 'link'."""
+    last = {}
+    for e in sorted(log, key=lambda e: (e.logged_at, e.log_id)):
+        last[e.tid1, e.tid2] = e.action
+    part = {x: x for pair in last for x in pair}
+
+    def find(x):
+        while part[x] != x:
+            x = part[x]
+        return x
+
+    for pair, action in last.items():
+        if action == "link":
+            a, b = sorted(map(find, pair))
+            part[b] = a
+    sizes = Counter(map(find, part))
+    assert sorted(map(tuple, rows)) == sorted((x, find(x), sizes[find(x)]) for x in part)
+
+
+def test_clusters_follow_the_log_in_any_order_and_cut(spark, odd, tmp_path):
+    log = read_table(spark, odd, "link_log")
+    # made up: few records, so that links are often withdrawn and restored and components split and join
+    some = log.select(*[F.concat(F.lit("r"), F.pmod(F.xxhash64(c), F.lit(40))).alias(c) if c in ("tid1", "tid2") else c for c in log.columns])
+    events = some.limit(150).collect()
+    for name, order, parts in (("late", F.col("logged_at").desc(), 3), ("mixed", F.xxhash64("log_id"), 2)):
+        feed = spark.createDataFrame(events + events[:20], log.schema)
+        _split_into_files(spark, feed, order, f"{tmp_path}/{name}/staged", parts)
+        state = ClusterAssignment(spark, f"{tmp_path}/{name}/state", log.schema)
+        for k in range(1, parts + 1):  # a restart per delivery
+            _deliver(spark, f"{tmp_path}/{name}/staged", f"{tmp_path}/{name}/src", k)
+            source = feeds.read_feed_folder(spark, f"{tmp_path}/{name}/src", log.schema, 1)
+            start_cluster_assignment(source, state, f"{tmp_path}/{name}/ck").awaitTermination()
+        check_assignment(state.current().collect(), events)
+
+
+def test_clusters_of_the_whole_log(spark, odd):
+    check_assignment(catalog.stream_cluster_assignment(spark, odd).collect(), read_table(spark, odd, "link_log").collect())
