@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from linklens.llm.decontaminate import find_leaks, remove_leaks
+from linklens.llm.decontaminate import find_items, find_leaks, index_items, remove_leaks
 from linklens.llm.identifiers import _luhn, identifiers, mask_identifiers, plain_identifiers
 from linklens.llm.language import identify_pages, train_text_model
 from linklens.llm.quality import judge_quality
@@ -55,6 +56,33 @@ def test_edited_benchmark_items_are_found(spark):
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [50, 200, 400])
+def test_recall_does_not_fall_with_length(size):
+    rng = random.Random(size)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    # made-up items, and documents that hold them with every allowed edit
+    items, docs = [], []
+    for _ in range(60):
+        words = [word() for _ in range(size)]
+        items.append(" ".join(words))
+        for at in rng.sample(range(size), size // 5):
+            words[at] = word()
+        docs.append(" ".join([word(), *words, word()]))
+    found = find_items(pa.array(docs), index_items(list(range(60)), items))
+    assert {k for k in found if k[0] != k[1]} == set() and len(found) >= 57
+
+
+def test_short_items_match_exactly_in_blocks(spark, odd_rows):
+    # made up: items of one to four words, one repeated, searched a few at a time
+    items = [(1, "Copy of"), (2, "copy on"), (3, "eleven one"), (4, "a"), (5, "a"), (6, None), (7, ""), (8, "seven eight nine ten")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    want = {(3, 4), (3, 5), (4, 1), (5, 1), (4, 4), (4, 5), (5, 4), (5, 5), (6, 3), (7, 3), (6, 8), (7, 8)}
+    for block in (3, 100):
+        assert {(r.doc_id, r.item_id) for r in find_leaks(odd_rows, items, block=block).collect()} == want
+        assert remove_leaks(odd_rows, items, min_words=2, block=block).count() == odd_rows.count() - 4
+        assert remove_leaks(odd_rows, items, block=block).count() == odd_rows.count()
+
+
 def base_rules(text):
     digits = lambda v: re.sub(r"\D", "", v)
     rules = [
@@ -99,3 +127,16 @@ def test_page_languages_on_held_out_texts(spark, sf01, odd):
     odd_pages = spark.read.parquet(f"{odd}/pages.parquet")
     assert identify_pages(odd_pages, model).count() == odd_pages.count()
     assert identify_pages(odd_pages.where("url IS NULL"), model).count() == odd_pages.where("url IS NULL").count()
+
+
+def test_markup_and_host_decide_where_the_text_does_not(spark, sf01, odd_rows):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    model = train_text_model(docs)
+    # made-up hosts: each holds pages in one language, with a declaration, and one page without readable text
+    pages = docs.where("lang IS NOT NULL").selectExpr("doc_id page_id", "concat('http://www.', lang, '-site.test/', doc_id) url", "concat('<html lang=\"', lang, '\">', text) html", "lang want")
+    for extra in (["concat('http://www.', lang, '-site.test/x') url", "'<p>1 2 3</p>' html"], ["'' url", "concat('<html lang=\"', lang, '\">1 2 3') html"]):
+        silent = docs.where("lang IS NOT NULL").select("lang").distinct().selectExpr("-1 - length(lang) page_id", *extra, "lang want")
+        got = identify_pages(pages.unionByName(silent), model).where("page_id < 0").select("lang").collect()
+        assert sorted(r.lang for r in got) == sorted(r.want for r in silent.collect())
+    nothing = identify_pages(pages.drop("want"), train_text_model(docs.limit(0)))
+    assert nothing.count() == pages.count() and nothing.where("lang IS NOT NULL").count() == 0
