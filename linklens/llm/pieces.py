@@ -1,7 +1,7 @@
 """Encode texts with a SentencePiece BPE model and decode them, whatever their length.
 
 No piece holds a space after another character, so a text falls into units (spaces and what
-follows them) that are encoded once each and looked up afterwards.  Texts longer than
+follows them) that are encoded independently.  Texts longer than
 a chunk are spread over many tasks, although a cut may fall inside a piece:
 
 * A sequence of pieces is the model's own encoding exactly when every two neighbours, joined and
@@ -9,18 +9,20 @@ a chunk are spread over many tasks, although a cut may fall inside a piece:
   an allowed pair weighs 0 and any other minus infinity.
 * The state at a cut is the piece that reaches across or up to it.  Each chunk yields its transfer
   matrix: which state at its end follows from which state at its start.
-* The matrices of a text are combined from left to right (max-plus products), then from right to left
-  only the state that leads to the end is kept at every cut.
+* The products of these matrices (max-plus) are associative: runs of chunks are combined in tasks of their own, then
+  the products of the runs.  Backwards, the state that leads to the end is fixed at the cuts between
+  runs, then at the cuts inside every run.
 * With its first state known, each chunk is traced by itself.
 
-Only the unit that a cut falls into needs the search; whole units inside a chunk are looked up.
+Only the unit that a cut falls into needs the search; the library encodes the whole units inside a chunk, and shorter texts.
 NULL and empty texts have no pieces.  Models must not normalise texts and must fall back to bytes.
 """
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,14 @@ from linklens.llm.tables import stored
 SPACE_MARK = "▁"
 CHUNK_CHARS = 32_768
 LONGEST_PIECE = 16
-UNITS_HELD = 400_000
-_UNIT = re.compile(r" +[^ ]*|[^ ]+")
+# Chunks whose matrices one task combines.
+RUN_CHUNKS = 64
+# Results for short texts that a worker keeps.
+HELD = 100_000
 START = 0  # the state at the start of a text
 
 State = int  # characters of the piece before the cut * 64 + characters after it
+Matrix = dict[State, set[State]]  # 0 where listed, minus infinity elsewhere
 
 
 def _without_leading_space(model_proto: bytes) -> bytes:
@@ -51,27 +56,30 @@ def _without_leading_space(model_proto: bytes) -> bytes:
 
 
 class _Model:
-    """The model's encoder without its leading space, with results kept."""
+    """The model's encoder without its leading space, with the results for short texts kept."""
 
     def __init__(self, proto: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.sp = SentencePieceProcessor(model_proto=proto)
-        self.units: dict[str, bytes] = {}
         self.short: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.bytes_of = [self._bytes(i) for i in range(self.sp.get_piece_size())]
 
-    def encode_units(self, text: str) -> bytes:
+    def _bytes(self, i: int) -> bytes:
+        piece = self.sp.id_to_piece(i)
+        if self.sp.is_byte(i):
+            return bytes([int(piece[3:5], 16)])
+        return b"" if self.sp.is_control(i) else piece.replace(SPACE_MARK, " ").encode()
+
+    def encode(self, text: str) -> bytes:
         """Ids (int32) of text that starts at a unit's start and ends at a unit's end."""
-        units = _UNIT.findall(text)
-        if len(self.units) > UNITS_HELD:
-            self.units.clear()
-        if new := list({u for u in units if u not in self.units}):
-            self.units.update((u, np.array(ids, np.int32).tobytes()) for u, ids in zip(new, self.sp.encode(new, num_threads=1)))
-        return b"".join(map(self.units.__getitem__, units))
+        return array("i", self.sp.encode(text)).tobytes()
 
     def ids(self, text: str) -> tuple[int, ...]:
         if (found := self.short.get(text)) is None:
+            if len(self.short) > HELD:
+                self.short.clear()
             found = self.short[text] = tuple(self.sp.encode(text))
         return found
 
@@ -82,9 +90,37 @@ class _Model:
         if last is None:
             return True
         if (found := self.pairs.get((last, piece))) is None:
+            if len(self.pairs) > HELD:
+                self.pairs.clear()
             found = self.pairs[last, piece] = self.ids(last + piece) == self.ids(last) + self.ids(piece)
         return found
 
+    def next_pieces(self, text: str, here: int, last: str | None, until: int) -> Iterator[tuple[int, str]]:
+        """Pieces that may follow ``last`` at ``here``, with their ends."""
+        for end in range(here + 1, min(here + LONGEST_PIECE, until) + 1):
+            piece = text[here:end]
+            if self.is_piece(piece) and self.follows(last, piece):
+                yield end, piece
+
+    def reach(self, text: str, nodes: dict[tuple[int, str | None], int], stop: int, until: int) -> dict[tuple[int, str | None], int]:
+        """Which starts lead to which (end, last piece) at ``stop`` or later; starts are bits of the nodes' numbers."""
+        waiting: dict[int, dict[str | None, int]] = {}
+        done = {}
+        for (at, last), mask in nodes.items():
+            if at >= stop:
+                done[at, last] = mask
+            else:
+                waiting.setdefault(at, {})[last] = mask
+        for here in range(min(waiting, default=stop), stop):
+            for last, mask in waiting.pop(here, {}).items():
+                for end, piece in self.next_pieces(text, here, last, until):
+                    if end >= stop:
+                        done[end, piece] = done.get((end, piece), 0) | mask
+                    else:
+                        row = waiting.setdefault(end, {})
+                        row[piece] = row.get(piece, 0) | mask
+        return done
+
     def paths(self, text: str, at: int, last: str | None, stop: int, until: int) -> dict[tuple[int, str], list]:
         """Allowed paths of pieces from ``at``: those whose last piece starts before ``stop`` and ends there or later.
 
@@ -93,13 +129,11 @@ class _Model:
         waiting, done = {at: {last: None}}, {}
         for here in range(at, stop):
             for before, path in waiting.pop(here, {}).items():
-                for end in range(here + 1, min(here + LONGEST_PIECE, until) + 1):
-                    piece = text[here:end]
-                    if self.is_piece(piece) and self.follows(before, piece):
-                        if end >= stop:
-                            done[end, piece] = (path, piece)
-                        else:
-                            waiting.setdefault(end, {})[piece] = (path, piece)
+                for end, piece in self.next_pieces(text, here, before, until):
+                    if end >= stop:
+                        done[end, piece] = (path, piece)
+                    else:
+                        waiting.setdefault(end, {})[piece] = (path, piece)
         return done
 
 
@@ -126,8 +160,8 @@ def _boundary(text: str, start: int, stop: int, last: bool = False) -> int:
     return at
 
 
-def _trace(model: _Model, text: str, lead: int, size: int, state: State) -> dict[State, list[bytes | tuple]]:
-    """Where a chunk can end if it begins in ``state``, with the ids on the way.
+def _trace(model: _Model, text: str, lead: int, size: int, state: State) -> dict[State, list[tuple]]:
+    """Where a chunk can end if it begins in ``state``, with the spans of whole units and the paths on the way.
 
     ``text`` is the chunk with ``lead`` characters before it and some after it; ``size`` is the chunk's own length.
     """
@@ -143,14 +177,44 @@ def _trace(model: _Model, text: str, lead: int, size: int, state: State) -> dict
                 return {}
             done.append(head[0])
         at, last = _boundary(text, inner, stop, last=True), None
-        done.append(text[inner:at])
+        done.append((inner, at))
     if at >= stop:  # the piece from before reaches over the whole chunk
         return {(before + size) * 64 + at - stop: done}
-    edge = _boundary(text, at + 1, len(text))
-    ends = model.paths(text, at, last, stop, edge if edge >= stop else len(text))
+    ends = model.paths(text, at, last, stop, _limit(text, at, stop))
     return {(stop - end + len(piece)) * 64 + end - stop: [*done, path] for (end, piece), path in ends.items()}
 
 
+def _limit(text: str, at: int, stop: int) -> int:
+    """How far a piece that begins at ``at`` or later can reach past ``stop``."""
+    edge = _boundary(text, at + 1, len(text))
+    return edge if edge >= stop else len(text)
+
+
+def _transfer(model: _Model, text: str, lead: int, size: int) -> Matrix:
+    """For each state in which a chunk can begin, the states in which it can end; all in one search."""
+    states, stop = _states(model, text, lead) if lead else [START], lead + size
+    ends: dict[State, int] = {}
+    nodes: dict[tuple[int, str | None], int] = {}
+    for i, state in enumerate(states):
+        before, after = divmod(state, 64)
+        if after >= size:
+            ends[(before + size) * 64 + after - size] = ends.get((before + size) * 64 + after - size, 0) | 1 << i
+        else:
+            node = lead + after, text[lead - before : lead + after] or None
+            nodes[node] = nodes.get(node, 0) | 1 << i
+    at, inner = lead, _boundary(text, lead, stop)
+    if inner >= 0:
+        whole = 0
+        for (end, _), mask in model.reach(text, nodes, inner, inner).items():
+            whole |= mask if end == inner else 0
+        at = _boundary(text, inner, stop, last=True)
+        nodes = {(at, None): whole} if whole else {}
+    for (end, piece), mask in model.reach(text, nodes, stop, _limit(text, at, stop)).items():
+        state = (stop - end + len(piece)) * 64 + end - stop
+        ends[state] = ends.get(state, 0) | mask
+    return {s: {e for e, mask in ends.items() if mask >> i & 1} for i, s in enumerate(states)}
+
+
 def _states(model: _Model, text: str, lead: int) -> list[State]:
     """Every piece that could reach up to or across the start of a chunk."""
     return [
@@ -159,26 +223,35 @@ def _states(model: _Model, text: str, lead: int) -> list[State]:
     ]
 
 
-def _combine(left: dict[State, set[State]], right: dict[State, set[State]]) -> dict[State, set[State]]:
-    """Product of two transfer matrices that hold 0 where listed and minus infinity elsewhere."""
+def _combine(left: Matrix, right: Matrix) -> Matrix:
+    """Max-plus product of two transfer matrices."""
     return {a: set().union(*(right.get(b, ()) for b in found)) for a, found in left.items()}
 
 
-def _first_states(matrices: list[dict[State, set[State]]]) -> list[State]:
-    """The state in which each chunk of a text begins."""
-    prefix, reached = {START: {START}}, []
+def _states_between(matrices: list[Matrix], start: State, end: State | None) -> list[State]:
+    """The state in which each of a run of chunks begins; without ``end`` the text ends with the run."""
+    reached = [{start}]
     for m in matrices:
-        reached.append(prefix[START])
-        prefix = _combine(prefix, m)
-    ends = {s for s in prefix[START] if s % 64 == 0}
+        reached.append(set().union(*(m.get(s, ()) for s in reached[-1])))
+    ends = {s for s in reached.pop() if (s % 64 == 0 if end is None else s == end)}
     out = []
     for m, starts in zip(reversed(matrices), reversed(reached)):
-        start = next(s for s in starts if m.get(s, set()) & ends)
-        out.append(start)
-        ends = {start}
+        first = next(s for s in starts if m.get(s, set()) & ends)
+        out.append(first)
+        ends = {first}
     return out[::-1]
 
 
+def _matrices(chunks: pa.ListScalar) -> list[Matrix]:
+    whole = []
+    for c in chunks.as_py():
+        m: Matrix = {}
+        for p in c["pairs"]:
+            m.setdefault(p["a"], set()).add(p["b"])
+        whole.append(m)
+    return whole
+
+
 def _ids_array(rows: list[bytes]) -> pa.Array:
     offsets = np.zeros(len(rows) + 1, np.int32)
     np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
@@ -192,7 +265,7 @@ def encode(docs: DataFrame, model_proto: bytes, doc_id: str = "doc_id", text: st
     @F.arrow_udf("array<int>")
     def encode_short(texts: pa.Array) -> pa.Array:
         model = _model(proto.value)
-        return _ids_array([model.encode_units(_prepared(t)) for t in texts.to_pylist()])
+        return _ids_array([model.encode(_prepared(t.as_py())) for t in texts])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32()]
@@ -204,38 +277,33 @@ def encode(docs: DataFrame, model_proto: bytes, doc_id: str = "doc_id", text: st
                     pieces.append((row, k, value[at - lead : at + chunk_chars + LONGEST_PIECE], lead, min(chunk_chars, len(value) - at)))
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*pieces), kinds)], ["row", "chunk", "part", "lead", "size"])
 
+    pairs = "array<struct<a:int,b:int>>"
     pairs_type = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+    as_pairs = lambda m: [{"a": a, "b": b} for a, ends in m.items() for b in ends]
 
-    @F.arrow_udf("array<struct<a:int,b:int>>")
+    @F.arrow_udf(pairs)
     def transfer(parts: pa.Array, leads: pa.Array, sizes: pa.Array) -> pa.Array:
         model = _model(proto.value)
-        rows = []
-        for part, lead, size in zip(parts.to_pylist(), leads.to_pylist(), sizes.to_pylist()):
-            starts = _states(model, part, lead) if lead else [START]
-            rows.append([{"a": s, "b": e} for s in starts for e in _trace(model, part, lead, size, s)])
-        return pa.array(rows, pairs_type)
+        return pa.array([as_pairs(_transfer(model, *(x.as_py() for x in chunk))) for chunk in zip(parts, leads, sizes)], pairs_type)
+
+    @F.arrow_udf(pairs)
+    def product(runs: pa.Array) -> pa.Array:
+        return pa.array([as_pairs(reduce(_combine, _matrices(r))) for r in runs], pairs_type)
 
     @F.arrow_udf("array<int>")
-    def begin(matrices: pa.Array) -> pa.Array:
-        rows = []
-        for chunks in matrices.to_pylist():
-            whole = []
-            for c in chunks:
-                m: dict[State, set[State]] = {}
-                for p in c["pairs"]:
-                    m.setdefault(p["a"], set()).add(p["b"])
-                whole.append(m)
-            rows.append(_first_states(whole))
+    def begin(runs: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = [_states_between(_matrices(r), start.as_py(), end.as_py()) for r, start, end in zip(runs, starts, ends)]
         return pa.array(rows, pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
     def trace(parts: pa.Array, leads: pa.Array, sizes: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         model = _model(proto.value)
         rows = []
-        for part, lead, size, start, end in zip(*(x.to_pylist() for x in (parts, leads, sizes, starts, ends))):
+        for chunk in zip(parts, leads, sizes, starts, ends):
+            part, lead, size, start, end = (x.as_py() for x in chunk)
             found = _trace(model, part, lead, size, start)
             steps = found[end] if end is not None else next(v for s, v in found.items() if s % 64 == 0)
-            rows.append(b"".join(model.encode_units(s) if isinstance(s, str) else _path_ids(model, s) for s in steps))
+            rows.append(b"".join(model.encode(part[s[0] : s[1]]) if s and isinstance(s[0], int) else _path_ids(model, s) for s in steps))
         return _ids_array(rows)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -244,10 +312,15 @@ def encode(docs: DataFrame, model_proto: bytes, doc_id: str = "doc_id", text: st
     long = stored(rows.where(giant).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "giant-texts")
     chunks = long.select("row", "text").mapInArrow(cut, "row long, chunk int, part string, lead int, size int")
     chunks = stored(chunks.repartition("row", "chunk"), "chunks")
-    matrices = chunks.select("row", "chunk", transfer("part", "lead", "size").alias("pairs"))
-    starts = matrices.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "pairs"))).alias("m"))
-    starts = starts.select("row", begin("m").alias("s")).select("row", "s", F.posexplode("s").alias("chunk", "start"))
-    known = chunks.join(starts.select("row", "chunk", "start", F.get("s", F.col("chunk") + 1).alias("end")), ["row", "chunk"])
+    matrices = chunks.select("row", F.floor(F.col("chunk") / RUN_CHUNKS).cast("int").alias("run"), "chunk", transfer("part", "lead", "size").alias("pairs"))
+    runs = stored(matrices.groupBy("row", "run").agg(F.array_sort(F.collect_list(F.struct("chunk", "pairs"))).alias("m")), "transfer-matrices")
+    nothing = F.lit(None).cast("int")
+    cuts = runs.select("row", "run", product("m").alias("pairs")).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("run", "pairs"))).alias("m"))
+    cuts = cuts.select("row", begin("m", F.lit(START), nothing).alias("s")).select("row", "s", F.posexplode("s").alias("run", "start"))
+    inside = runs.join(cuts.select("row", "run", "start", F.get("s", F.col("run") + 1).alias("end")), ["row", "run"])
+    inside = inside.select("row", "run", "end", begin("m", "start", "end").alias("s")).select("row", "run", "end", "s", F.posexplode("s").alias("i", "start"))
+    starts = inside.select("row", (F.col("run") * RUN_CHUNKS + F.col("i")).alias("chunk"), "start", F.coalesce(F.get("s", F.col("i") + 1), "end").alias("end"))
+    known = chunks.join(starts, ["row", "chunk"])
     traced = known.select("row", "chunk", trace("part", "lead", "size", "start", "end").alias("ids"))
     whole = traced.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("c"))
     whole = whole.select("row", F.flatten(F.transform("c", lambda c: c["ids"])).alias("ids"))
@@ -256,13 +329,17 @@ def encode(docs: DataFrame, model_proto: bytes, doc_id: str = "doc_id", text: st
 
 def decode(ids: Column, model_proto: bytes) -> Column:
     """The texts that id arrays stand for."""
+    proto = _without_leading_space(model_proto)
 
     @F.arrow_udf("string")
     def restore(arrays: pa.Array) -> pa.Array:
-        get = _piece_bytes(model_proto).__getitem__
+        get = _model(proto).bytes_of.__getitem__
         out = []
-        for row in arrays.to_pylist():
-            out.append(b"".join(map(get, row or ())).removeprefix(b" ").decode("utf-8", "replace"))
+        for row in arrays:
+            ids = row.values.to_numpy() if row.is_valid else ()
+            # a part at a time: as Python numbers, ids take many times their size
+            parts = [b"".join(map(get, ids[at : at + CHUNK_CHARS].tolist())) for at in range(0, len(ids), CHUNK_CHARS)]
+            out.append(b"".join(parts).removeprefix(b" ").decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
     return restore(ids)
@@ -279,17 +356,6 @@ def _model(proto: bytes) -> _Model:
     return _LOADED[key]
 
 
-def _piece_bytes(proto: bytes) -> list[bytes]:
-    sp, out = _model(proto).sp, []
-    for i in range(sp.get_piece_size()):
-        piece = sp.id_to_piece(i)
-        if sp.is_byte(i):
-            out.append(bytes([int(piece[3:5], 16)]))
-        else:
-            out.append(b"" if sp.is_control(i) else piece.replace(SPACE_MARK, " ").encode())
-    return out
-
-
 def _prepared(text: str | None) -> str:
     """The text as the model sees it: with a leading space, its mark for spaces read as a space."""
     return f" {text}".replace(SPACE_MARK, " ") if text else ""

@@ -40,7 +40,7 @@ def test_long_texts_without_spaces_keep_the_encoder_small(vocabulary):
     for first in range(0x4E00, 0x4E00 + 12_000, 3_000):  # four texts of different characters
         text = "".join(chr(first + i * 7 % 3_000) for i in range(20_000))
         assert pieces._trace(model, text, 0, 15_000, pieces.START)
-        assert max(map(len, (model.units, model.short, model.pairs))) <= pieces.HELD + 1
+        assert max(len(model.short), len(model.pairs)) <= pieces.HELD + 1
 
 
 def test_conversations_read_back_exactly(spark, odd):
