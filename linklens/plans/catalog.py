@@ -29,6 +29,7 @@ from linklens.operators import approx, changes, clusters, graph, linklog, qualit
 from linklens.operators.duplicates import near_duplicates
 from linklens.operators.evidence import link_evidence
 from linklens.operators.explain import EXPLAINED_COLUMNS, PUBLISHED_COLUMNS, judge_pairs, score_pairs
+from linklens.operators.golden import golden_records
 from linklens.operators.pairs import PAIR_COLUMNS, enrich_pairs
 from linklens.operators.rowid import edge_row_ids
 from linklens.operators.unsupervised import match_probabilities
@@ -454,6 +455,11 @@ def cluster_repair(spark: SparkSession, base: str) -> DataFrame:
     return graph.repaired_clusters(ids, supported, membership)
 
 
+def cluster_golden_records(spark: SparkSession, base: str) -> DataFrame:
+    """One best customer record per cluster, voted by its members' profiles."""
+    return golden_records(*read_inputs(spark, base, "membership", "profiles"))
+
+
 def unsupervised_link_probability(spark: SparkSession, base: str) -> DataFrame:
     """How likely each explained link is a true match, estimated without reviews."""
     target = f"{new_run_dir(spark, 'explained')}/explained"

@@ -1,4 +1,4 @@
-"""Evidence at the time of a decision, repaired clusters and match probabilities against brute force."""
+"""Evidence at the time of a decision, repaired clusters, golden records and match probabilities against brute force."""
 
 import datetime as dt
 from collections import Counter, defaultdict
@@ -6,9 +6,11 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from linklens.functions import fuzzy
 from linklens.functions.rules import agreeing_fields
 from linklens.operators import graph
 from linklens.operators.evidence import last_change_before, link_evidence
+from linklens.operators.golden import golden_records
 from linklens.operators.unsupervised import fit_patterns, match_probabilities
 from linklens.plans import catalog
 from linklens.sources.tables import PROFILE_ATTRIBUTES, read_inputs
@@ -104,6 +106,37 @@ def test_repair_with_ties(spark):
     check_repair(got, ids, links, members)
 
 
+def voted(rows, form):
+    """The winning value of (member, value) rows."""
+    rows = {(m, v) for m, v in rows if v is not None and v.strip()}
+    groups = defaultdict(set)
+    for m, v in rows:
+        groups[form(v)].add(m)
+    carriers = Counter(v for _, v in rows)
+    shown = {g: min((-n, v) for v, n in carriers.items() if form(v) == g)[1] for g in groups}
+    return min(((-len(members), shown[g]) for g, members in groups.items()), default=(0, None))[1]
+
+
+def test_golden_records_equal_counting_votes(spark, odd):
+    # made up: equal votes, blanks, two spellings of one name, a member without a profile
+    columns = "source_system_id string, " + ", ".join(f"{c} string" for c in PROFILE_ATTRIBUTES)
+    few = [("a", "Li, Mo", "x@a", "1", " ", "t2"), ("b", "mo LI", "x@b", "+11", None, "t1"), ("c", "mo LI", "", "(2)", "Y", None), ("c", "---", "Z", "2", "y!", "")]
+    small = spark.createDataFrame(few, columns), spark.createDataFrame([(m, -9) for m in "abcd"] + [("e", None), ("f", -8)], "source_system_id string, cluster_id long")
+    words = lambda v: tuple(sorted(set(fuzzy._token_process(v).split())))
+    normal = {r.phone_number: r.phone_norm for r in catalog.phone_normalization(spark, odd).collect()} | {"1": "11", "+11": "11", "(2)": "12", "2": "12"}
+    forms = [words, lambda v: v.split("@")[0], normal.get, words, str]
+    for profiles, membership in (small, read_inputs(spark, odd, "profiles", "membership")):
+        base = by_record(profiles.collect())
+        members = defaultdict(set)
+        for r in membership.where("cluster_id IS NOT NULL").collect():
+            members[r.cluster_id].add(r.source_system_id)
+        want = {
+            (c, len(of), *(voted([(m, p[f]) for m in of for p in base[m]], form) for f, form in zip(PROFILE_ATTRIBUTES, forms))) for c, of in members.items()
+        }
+        got = golden_records(membership, profiles).collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_probabilities_equal_a_plain_loop_over_rows(spark, odd):
     explained = catalog.explain_pairs(spark, odd).select("tid1", "tid2", "explanation")
     rows = [tuple(r.explanation.split("\n")) for r in explained.collect()]
