@@ -16,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklens.functions.rules import DEFAULT_RULES, agreeing_fields
 from linklens.operators.explain import PUBLISHED_COLUMNS, cluster_rows
 
 NODE_ATTRIBUTES = ["name", "address", "phone", "p2pe", "email"]
 COUNTED_FIELDS = ["name", "phone", "email"]
 TOP_K = 3
+ALL_FIELDS = tuple(r.field for r in DEFAULT_RULES)
 
 
 def edge_list(explanations: DataFrame) -> DataFrame:
@@ -136,6 +138,16 @@ def undirected_edges(explanations: DataFrame) -> DataFrame:
     )
 
 
+def link_strengths(explanations: DataFrame) -> DataFrame:
+    """The undirected edges with ``strength``: the most fields on which one explanation between the two ends agrees."""
+    rows = cluster_rows(explanations).where(F.col("tid1").isNotNull() & F.col("tid2").isNotNull())
+    return (
+        rows.select("cluster_id", F.least("tid1", "tid2").alias("u"), F.greatest("tid1", "tid2").alias("v"), "explanation")
+        .groupBy("cluster_id", "u", "v")
+        .agg(F.count(F.lit(1)).alias("links"), F.max(agreeing_fields(F.col("explanation"), ALL_FIELDS)).alias("strength"))
+    )
+
+
 TOP_SECTIONS = {"name": "top_3_names", "phone": "top_3_phone", "email": "top_3_email"}
 REPORT_TYPES = {"cluster_id": "bigint", "section": "string", "rank": "int", "item": "array<string>"}
 

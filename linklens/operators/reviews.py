@@ -52,6 +52,37 @@ def consolidate(reviews: DataFrame) -> DataFrame:
     return out.withColumn("label", label)
 
 
+def clustering_accuracy(reviews: DataFrame, groupings: dict[str, DataFrame]) -> DataFrame:
+    """How well each way to group records agrees with the majority labels, one row per grouping.
+
+    A grouping has ``(source_system_id, together)``; two records are together when they share a value other than NULL.  A record
+    may have several, and one that has none is apart from all others.  Precision and recall are NULL when nothing counts for them.
+    """
+    labelled = consolidate(reviews).where(F.col("label").isNotNull()).select("tid_a", "tid_b", "label")
+    judged = labelled.select("*", F.explode(F.array(*[F.lit(name) for name in groupings])).alias("clustering"))
+    groups = None
+    for name, grouping in groupings.items():
+        rows = grouping.select(F.lit(name).alias("clustering"), F.col("source_system_id").alias("tid"), F.col("together").cast("string").alias("together"))
+        groups = rows if groups is None else groups.unionByName(rows)
+    groups = groups.where(F.col("together").isNotNull()).distinct()
+    joined = (
+        judged.join(groups.withColumnRenamed("tid", "tid_a"), ["clustering", "tid_a"])
+        .join(groups.withColumnRenamed("tid", "tid_b"), ["clustering", "tid_b", "together"])
+        .select("clustering", "tid_a", "tid_b").distinct().withColumn("joined", F.lit(True))
+    )
+    same = F.coalesce("joined", F.col("tid_a") == F.col("tid_b"))
+    counts = judged.join(joined, ["clustering", "tid_a", "tid_b"], "left").groupBy("clustering").agg(
+        F.count_if(same & (F.col("label") == 1)).alias("match_together"),
+        F.count_if(~same & (F.col("label") == 1)).alias("match_apart"),
+        F.count_if(same & (F.col("label") == 0)).alias("no_match_together"),
+        F.count_if(~same & (F.col("label") == 0)).alias("no_match_apart"),
+    )
+    names = reviews.sparkSession.createDataFrame([(name,) for name in groupings], "clustering string")
+    counts = names.join(counts, "clustering", "left").fillna(0)
+    share = lambda other: F.try_divide(F.col("match_together").cast("double"), (F.col("match_together") + F.col(other)).cast("double"))
+    return counts.select("*", share("no_match_together").alias("precision"), share("match_apart").alias("recall"))
+
+
 def reviewer_agreement(reviews: DataFrame) -> DataFrame:
     """Per reviewer: votes, votes on decided pairs, and how many agree with the majority."""
     labels = consolidate(reviews).select("tid_a", "tid_b", "label")

@@ -25,7 +25,7 @@ from linklens.functions.rules import (
     token_verdict,
 )
 from linklens.functions.similarity import confidence, edit_similarity
-from linklens.operators import approx, changes, clusters, graph, linklog, quality, reviews
+from linklens.operators import approx, changes, clusters, graph, linklog, paths, quality, reviews
 from linklens.operators.duplicates import near_duplicates
 from linklens.operators.evidence import link_evidence
 from linklens.operators.explain import EXPLAINED_COLUMNS, PUBLISHED_COLUMNS, judge_pairs, score_pairs
@@ -445,6 +445,24 @@ def cluster_star_centres(spark: SparkSession, base: str) -> DataFrame:
     return graph.star_centres(clusters.undirected_edges(ex), clusters.vertices(ex))
 
 
+def cluster_link_chains(spark: SparkSession, base: str) -> DataFrame:
+    """The strongest chain of links from each cluster's centre to every other record."""
+    ex = _explanations(spark, base)
+    edges, vertices = clusters.link_strengths(ex), clusters.vertices(ex)
+    return paths.strongest_chains(graph.star_centres(edges, vertices), vertices, edges)
+
+
+def cluster_bridge_links(spark: SparkSession, base: str) -> DataFrame:
+    """Links that alone hold a cluster together, with their evidence and what would split off."""
+    return paths.bridge_links(clusters.link_strengths(_explanations(spark, base)))
+
+
+def cluster_diameters(spark: SparkSession, base: str) -> DataFrame:
+    """Longest shortest path inside each cluster's link graph."""
+    ex = _explanations(spark, base)
+    return paths.diameters(clusters.vertices(ex), clusters.undirected_edges(ex))
+
+
 def cluster_repair(spark: SparkSession, base: str) -> DataFrame:
     """Clusters rebuilt from links on which two identifying fields agree, keeping existing ids where possible."""
     profiles, edges, membership = read_inputs(spark, base, "profiles", "edges", "membership")
@@ -526,6 +544,16 @@ def review_label_consolidation(spark: SparkSession, base: str) -> DataFrame:
     return reviews.consolidate(read_table(spark, base, "pair_reviews"))
 
 
+def clustering_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Assigned clusters, link components and repaired clusters measured against the review labels."""
+    r, membership = read_inputs(spark, base, "pair_reviews", "membership")
+    return reviews.clustering_accuracy(r, {
+        "assigned": membership.withColumnRenamed("cluster_id", "together"),
+        "components": connected_components(spark, base).withColumnRenamed("component", "together"),
+        "repaired": cluster_repair(spark, base).withColumnRenamed("component", "together"),
+    })
+
+
 def reviewer_agreement(spark: SparkSession, base: str) -> DataFrame:
     """How often each reviewer agrees with the majority label."""
     return reviews.reviewer_agreement(read_table(spark, base, "pair_reviews"))
