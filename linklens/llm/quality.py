@@ -2,11 +2,14 @@
 
 Every document gets a vector of four transformed statistics.  For each
 (language, source) group, and for each language as a fallback for small groups,
-the minimum-covariance-determinant estimate of centre and spread is computed by
+the minimum-covariance-determinant estimate of centre and spread is searched by
 concentration steps: take the three quarters of the documents nearest to the
-current centre, re-estimate from them, repeat.  Junk therefore cannot pull the
-estimate towards itself.  Documents further from their group's centre in
-Mahalanobis distance than all but one in 100,000 of a normal cloud are rejected.
+current centre, re-estimate from them, and repeat until the determinant no longer
+falls.  Of several starts the one with the smallest determinant wins.  Junk
+therefore cannot pull the estimate towards itself.  Documents further from their
+group's centre in Mahalanobis distance than all but one in 100,000 of a normal
+cloud are rejected.  Short texts measure their own statistics inexactly, so the
+squared distance of a text of n words counts n / (n + 40) times.
 
 Everything is grouped aggregation over narrow rows, so a source that holds a large
 share of all documents is summed up where its rows lie and never gathered.
@@ -33,7 +36,9 @@ FEATURES = ["word_length", "symbols", "capitals", "variety"]
 # Standard deviations below these are measurement noise (many groups have, say, no symbols at all).
 NOISE = [0.04, 0.05, 0.04, 0.04]
 CORE = 0.75
-STEPS = 3
+# A step that lowers the logarithm of the determinant's root by no more than this ends a search.
+SETTLED = 0.005
+GROUP = ["level", "lang", "source"]
 MIN_GROUP = 100
 # A text this short measures its own statistics only half as exactly as a long one.
 SHORT_WORDS = 40
@@ -107,12 +112,12 @@ def _core_spread() -> float:
     return (1 - math.exp(-limit / 2) * (1 + limit / 2 + limit * limit / 8)) / CORE
 
 
-def _estimate(rows: DataFrame, scale: float) -> DataFrame:
+def _estimate(rows: DataFrame, scale: float, keys: list[str] = GROUP) -> DataFrame:
     """Centre ``m0..`` and lower Cholesky factor ``l00..`` of the covariance, per group."""
     d = range(len(FEATURES))
     sums = [F.avg(f"x{i}").alias(f"m{i}") for i in d]
     sums += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in d for j in d if j <= i]
-    out = rows.groupBy("level", "lang", "source").agg(F.count(F.lit(1)).alias("n"), *sums)
+    out = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
     for i in d:
         for j in range(i + 1):
             cov = F.col(f"c{i}{j}") / scale + (NOISE[i] ** 2 if i == j else 0.0)
@@ -139,30 +144,60 @@ def _same_group(estimates: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(e, on)
 
 
-def group_estimates(vectors: DataFrame) -> DataFrame:
-    """Robust centre and spread for every (language, source) and every language."""
-    levels = F.explode(F.array(F.lit(0), F.lit(1))).alias("level")
-    rows = vectors.select("*", levels).withColumn("source", F.when(F.col("level") == 0, F.col("source")))
-    keys, d = ["level", "lang", "source"], range(len(FEATURES))
-    medians = rows.groupBy(*keys).agg(
+def _first_guesses(rows: DataFrame) -> DataFrame:
+    """Three estimates per group to start from, told apart by ``start``, each over all of its rows.
+
+    They are the quartiles of each statistic alone; the plain mean and covariance; and those of the rows' directions from the
+    median, in which a far row weighs no more than a near one.
+    """
+    d = range(len(FEATURES))
+    quartiles = rows.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f"x{i}", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(f"q{i}") for i in d]
     )
-    estimate = medians.select(
-        *keys, "n", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in d],
+    alone = quartiles.select(
+        *GROUP, "n", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in d],
         *[
             (F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(NOISE[i])) if i == j else F.lit(0.0)).alias(f"l{i}{j}")
             for i in d for j in range(i + 1)
         ],
     )
-    scale = _core_spread()
-    for _ in range(STEPS):
-        near = _same_group(stored(estimate, "estimates"), rows).withColumn("dist", _distance())
-        limits = near.groupBy(*keys).agg(F.percentile_approx("dist", F.lit(CORE), F.lit(1000)).alias("limit"))
-        limits = stored(limits, "limits").select(*[F.col(k).alias(f"k_{k}") for k in keys], "limit")
-        same = F.col("level").eqNullSafe(F.col("k_level")) & F.col("lang").eqNullSafe(F.col("k_lang")) & F.col("source").eqNullSafe(F.col("k_source"))
+    alone = stored(alone, "estimates")
+    nearer = F.greatest(F.sqrt(_distance()), F.lit(1e-9))
+    directions = _same_group(alone, rows).select(*GROUP, *[(F.col(f"m{i}") + (F.col(f"x{i}") - F.col(f"m{i}")) / nearer).alias(f"x{i}") for i in d])
+    guesses = [alone, _estimate(rows, 1.0), _estimate(directions, 1 / len(FEATURES))]
+    out = guesses[0].withColumn("start", F.lit(0))
+    for i, guess in enumerate(guesses[1:], 1):
+        out = out.unionByName(guess.withColumn("start", F.lit(i)))
+    return out
+
+
+def group_estimates(vectors: DataFrame) -> DataFrame:
+    """Robust centre and spread for every (language, source) and every language.
+
+    Each start of a group takes concentration steps until one no longer lowers the determinant of the covariance; the start
+    that ends at the smallest determinant gives the estimate.  ``size`` is the logarithm of that determinant's root.
+    """
+    levels = F.explode(F.array(F.lit(0), F.lit(1))).alias("level")
+    rows = vectors.select("*", levels).withColumn("source", F.when(F.col("level") == 0, F.col("source")))
+    d, scale, search = range(len(FEATURES)), _core_spread(), [*GROUP, "start"]
+    size = sum((F.log(f"l{i}{i}") for i in d[1:]), F.log("l00"))
+    found = stored(_first_guesses(rows).withColumns({"size": F.lit(math.inf), "moving": F.lit(True)}), "estimates")
+    numbers = [c for c in found.columns if c not in search]
+    while not found.where("moving").isEmpty():
+        near = _same_group(found.where("moving").drop("size", "moving"), rows).withColumn("dist", _distance())
+        near = near.select(*search, "dist", *[f"x{i}" for i in d])
+        limits = near.groupBy(*search).agg(F.percentile_approx("dist", F.lit(CORE), F.lit(10000)).alias("limit"))
+        limits = stored(limits, "limits").select(*[F.col(k).alias(f"k_{k}") for k in search], "limit")
+        same = F.lit(True)
+        for k in search:
+            same = same & F.col(k).eqNullSafe(F.col(f"k_{k}"))
         core = near.join(limits, same).where(F.col("dist") <= F.col("limit"))
-        estimate = _estimate(core.select(*keys, *[f"x{i}" for i in d]), scale)
-    return stored(estimate, "estimates")
+        moved = _estimate(core, scale, search).withColumns({"size": size, "moving": F.lit(True)})
+        both = found.withColumns({"moving": F.lit(False), "rank": F.col("size")}).unionByName(moved.withColumn("rank", F.col("size") + SETTLED))
+        found = stored(both.groupBy(*search).agg(F.min_by(F.struct(*numbers), "rank").alias("best")).select(*search, "best.*"), "estimates")
+    numbers.remove("moving")
+    best = found.groupBy(*GROUP).agg(F.min_by(F.struct(*numbers), F.struct("size", "start")).alias("best"))
+    return stored(best.select(*GROUP, "best.*"), "estimates")
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

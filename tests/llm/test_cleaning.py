@@ -4,13 +4,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from linklens.llm.decontaminate import find_items, find_leaks, index_items, remove_leaks
 from linklens.llm.identifiers import _luhn, identifiers, mask_identifiers, plain_identifiers
 from linklens.llm.language import identify_pages, train_text_model
-from linklens.llm.quality import judge_quality
+from linklens.llm.quality import NOISE, _core_spread, group_estimates, judge_quality
 
 
 def test_quality_counts_and_verdicts(spark, odd, odd_documents):
@@ -38,6 +39,36 @@ def test_table_debris_is_an_outlier_among_prose(spark):
     assert {r.doc_id for r in rows if r.kept} == set(range(400))
 
 
+def test_estimates_have_the_smallest_determinant(spark):
+    # made-up clouds: stretched ones with a dense clump of junk far off, one without a source, and one group of equal rows
+    rng = np.random.default_rng(3)
+    mix = np.array([[1.0, 0, 0, 0], [0.9, 0.4, 0, 0], [0, 0.5, 1, 0], [-0.8, 0, 0.2, 0.5]])
+    clouds = {}
+    for source, junk in (("web", 0.2), ("news", 0.1), (None, 0.0)):
+        x = rng.normal(size=(600, 4)) @ mix.T
+        x[: int(600 * junk)] = rng.normal(size=(int(600 * junk), 4)) * 0.1 + [3, -3, 3, 3]
+        clouds[source] = x
+    clouds["same"] = np.ones((5, 4))
+    rows = [("en", source, *map(float, x)) for source, cloud in clouds.items() for x in cloud]
+    got = group_estimates(spark.createDataFrame(rows, "lang string, source string, x0 double, x1 double, x2 double, x3 double"))
+    got = {r.source: r for r in got.where("level = 0").collect()}
+    assert got.keys() == clouds.keys()
+
+    def spread(core):
+        return np.cov(core.T, bias=True) / _core_spread() + np.diag(np.square(NOISE))
+
+    for source in ("web", "news", None):
+        x, best = clouds[source], np.inf
+        for _ in range(40):
+            core = x[rng.choice(600, 6, replace=False)]
+            for _ in range(40):
+                away = x - core.mean(0)
+                core = x[np.argsort(np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread(core)), away))[:450]]
+            best = min(best, np.linalg.slogdet(spread(core))[1] / 2)
+        assert got[source].size < best + 0.03
+    assert abs(got["web"].m0) < 0.2 and [got["same"][f"m{i}"] for i in range(4)] == [1.0] * 4
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
