@@ -31,6 +31,7 @@ from linklens.operators.evidence import link_evidence
 from linklens.operators.explain import EXPLAINED_COLUMNS, PUBLISHED_COLUMNS, judge_pairs, score_pairs
 from linklens.operators.golden import golden_records
 from linklens.operators.pairs import PAIR_COLUMNS, enrich_pairs
+from linklens.operators.placement import add_placed, place_records
 from linklens.operators.rowid import edge_row_ids
 from linklens.operators.unsupervised import match_probabilities
 from linklens.plans import jobs
@@ -473,6 +474,18 @@ def cluster_repair(spark: SparkSession, base: str) -> DataFrame:
     return graph.repaired_clusters(ids, supported, membership)
 
 
+def new_record_placement(spark: SparkSession, base: str) -> DataFrame:
+    """Records without a cluster, after the change feed, placed into the cluster they match and added to the stored membership."""
+    membership = read_table(spark, base, "membership")
+    run = new_run_dir(spark, "placement")
+    store.write_table(place_records(profile_change_merge(spark, base), membership), f"{run}/placements")
+    placements = store.read_stored(spark, f"{run}/placements")
+    table = BucketTable(spark, f"{run}/membership", membership.schema, "source_system_id")
+    table.replace(membership)
+    add_placed(table, placements)
+    return placements
+
+
 def cluster_golden_records(spark: SparkSession, base: str) -> DataFrame:
     """One best customer record per cluster, voted by its members' profiles."""
     return golden_records(*read_inputs(spark, base, "membership", "profiles"))
