@@ -27,6 +27,7 @@ from linklens.functions.rules import (
 from linklens.functions.similarity import confidence, edit_similarity
 from linklens.operators import approx, changes, clusters, graph, linklog, paths, quality, reviews
 from linklens.operators.duplicates import near_duplicates
+from linklens.operators.erasure import erase_deleted_records
 from linklens.operators.evidence import link_evidence
 from linklens.operators.explain import EXPLAINED_COLUMNS, PUBLISHED_COLUMNS, judge_pairs, score_pairs
 from linklens.operators.golden import golden_records
@@ -38,7 +39,7 @@ from linklens.plans import jobs
 from linklens.session import new_run_dir
 from linklens.sources import store
 from linklens.sources.buckets import BucketTable
-from linklens.sources.tables import read_inputs, read_table
+from linklens.sources.tables import read_complete, read_inputs, read_table
 from linklens.streaming import feeds
 from linklens.streaming.assignment import ClusterAssignment, start_cluster_assignment
 
@@ -531,6 +532,25 @@ def incremental_explanation_refresh(spark: SparkSession, base: str) -> DataFrame
     return table.read()
 
 
+ERASED_TABLES = {
+    "profiles": "source_system_id", "edges": "tid1", "membership": "source_system_id",
+    "profile_changes": "source_system_id", "link_log": "tid1", "pair_reviews": "tid1",
+}
+
+
+def customer_erasure(spark: SparkSession, base: str) -> DataFrame:
+    """Erase records deleted at their source from a stored copy of every table and of the explanations; report what went."""
+    run = new_run_dir(spark, "erasure")
+    rows = {name: read_complete(spark, base, name) for name in ERASED_TABLES}
+    explanations = jobs.link_explanations(*read_inputs(spark, base, *jobs.LINK_INPUTS))
+    tables = {}
+    for name, df, key in [*((n, rows[n], k) for n, k in ERASED_TABLES.items()), ("explanations", explanations, "tid1")]:
+        tables[name] = BucketTable(spark, f"{run}/{name}", df.schema, key)
+        tables[name].replace(df)
+    erase_deleted_records(tables, f"{run}/report")
+    return store.read_stored(spark, f"{run}/report", "parquet")
+
+
 def cluster_change_impact(spark: SparkSession, base: str) -> DataFrame:
     """Clusters touched by the change feed and their links needing rescoring."""
     membership, feed = read_inputs(spark, base, "membership", "profile_changes")

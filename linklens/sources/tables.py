@@ -51,6 +51,11 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     return df
 
 
+def read_complete(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One named input table with all its columns, for jobs that store it again."""
+    return require_columns(spark.read.parquet(table_path(base, name)), REQUIRED_COLUMNS[name], name)
+
+
 def read_inputs(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     """Validate all named inputs first, then return their DataFrames."""
     return [read_table(spark, base, n) for n in names]
