@@ -14,7 +14,6 @@ from linklens.plans import catalog
 from linklens.sources.tables import read_inputs
 
 FIELDS = ("name", "email", "p2pe", "phone", "address")
-FUZZY_FIELDS = ("name", "email", "phone", "address")
 
 
 @cache
