@@ -104,3 +104,35 @@ def test_batched_alignment_equals_single_pair(pairs):
 def test_ratio_rounds_the_exact_percentage_half_to_even():
     # 23 common characters in 80: 57.5 percent
     assert fuzzy.base_ratio("a" * 23 + "b" * 17, "a" * 23 + "c" * 17) == 58
+
+
+def textbook_starts(shorter: str, longer: str) -> set[int]:
+    """Window starts from the whole table of edit distances."""
+    d = [[levenshtein(shorter[:i], longer[:j]) for j in range(len(longer) + 1)] for i in range(len(shorter) + 1)]
+    starts, i, j = set(), len(shorter), len(longer)
+    while i and j:
+        if shorter[i - 1] == longer[j - 1]:
+            starts.add(max(j - i, 0))
+            i, j = i - 1, j - 1
+        elif d[i - 1][j - 1] + 1 == d[i][j]:
+            i, j = i - 1, j - 1
+        elif d[i][j - 1] + 1 == d[i][j]:
+            j -= 1
+        else:
+            i -= 1
+    return starts
+
+
+@settings(max_examples=200, deadline=None)
+@given(text, text)
+def test_window_starts_match_the_table_of_edit_distances(a, b):
+    shorter, longer = sorted((a, b), key=len)
+    assert fuzzy._alignment_anchors(shorter, longer) == textbook_starts(shorter, longer)
+
+
+def test_values_longer_than_a_lane_score_as_single_pairs():
+    # made-up addresses of 60 to 70 characters
+    values = ["12 Oak Street, Flat 7, " + "Upper Harbor Mill Sunset Maple Terrace, Springfield"[k:] + "x" * k for k in range(-4, 14)]
+    pairs = [(a, b) for a in values for b in values]
+    t, p = fuzzy.score_pairs(*map(list, zip(*pairs)))
+    assert t == [fuzzy.token_set_ratio(*q) for q in pairs] and p == [fuzzy.partial_ratio(*q) for q in pairs]
