@@ -12,6 +12,9 @@ a record to itself is on no path and is left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -19,6 +22,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from linklens.operators.graph import connected_components
 from linklens.session import new_run_dir
 
+# Clusters of at most this many edges are small enough to be searched within one task.
+TASK_EDGES = 2000
 # Components of at most this many records are searched from every record in the first pass.
 SMALL_COMPONENT = 64
 # How many times more searches each further pass may start in a component.
@@ -155,9 +160,73 @@ def bridge_links(edges: DataFrame) -> DataFrame:
     return proper.join(sides, ["cluster_id", "u", "v"])
 
 
+def _spread(near: dict[str, set[str]]) -> tuple[int, int, int]:
+    """Linked records, components and longest shortest path of a small graph.
+
+    Every record starts with itself and takes over what its neighbours have reached; the last step that adds something is as
+    long as the longest shortest path.
+    """
+    place = {tid: i for i, tid in enumerate(near)}
+    around = [[place[t] for t in ends] for ends in near.values()]
+    reached, steps = [1 << i for i in range(len(near))], -1
+    wider = reached
+    while steps < 0 or wider != reached:
+        reached, steps = wider, steps + 1
+        wider = []
+        for i, ends in enumerate(around):
+            whole = reached[i]
+            for j in ends:
+                whole |= reached[j]
+            wider.append(whole)
+    return len(near), len(set(reached)), steps
+
+
+def _spread_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_spread` for edges that come cluster by cluster; only one cluster is held at a time."""
+    names = ["cluster_id", "linked", "parts", "length"]
+    cluster, near = None, {}
+    for batch in batches:
+        done = []
+        for c, u, v in zip(*(column.to_pylist() for column in batch.columns)):
+            if c != cluster:
+                if near:
+                    done.append((cluster, *_spread(near)))
+                cluster, near = c, {}
+            near.setdefault(u, set()).add(v)
+            near.setdefault(v, set()).add(u)
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*done)], names)
+    if near:
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (cluster, *_spread(near))], names)
+
+
 def diameters(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per cluster with an edge: its records, whether one component holds them all, and the longest shortest path.
 
+    Small clusters are searched one after another within tasks, larger ones by :func:`large_diameters`.
+    """
+    edges = _written(edges.select("cluster_id", "u", "v"), "edges")
+    vertices = _written(vertices.select("cluster_id", "tid"), "vertices")
+    large = _written(edges.groupBy("cluster_id").count().where(F.col("count") > TASK_EDGES).select("cluster_id"), "large")
+    small = edges.join(large, "cluster_id", "left_anti")
+    # a join may leave the rows of one cluster in several tasks, so they are dealt again
+    proper = small.where("u <> v").repartition("cluster_id").sortWithinPartitions("cluster_id")
+    searched = proper.mapInArrow(_spread_clusters, "cluster_id bigint, linked bigint, parts bigint, length bigint")
+    sizes = vertices.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("vertices"))
+    # records without an edge to another one are components of their own
+    alone = F.col("vertices") - F.coalesce("linked", F.lit(0))
+    found = small.select("cluster_id").distinct().join(sizes, "cluster_id").join(searched, "cluster_id", "left").select(
+        "cluster_id", "vertices", (alone + F.coalesce("parts", F.lit(0)) == 1).alias("connected"),
+        F.coalesce("length", F.lit(0)).cast("int").alias("diameter"),
+    )
+    if large.isEmpty():
+        return found
+    return found.unionByName(large_diameters(vertices.join(large, "cluster_id", "left_semi"), edges.join(large, "cluster_id", "left_semi")))
+
+
+def large_diameters(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """The rows of :func:`diameters`, each search spread over all tasks.
+
     A search from one record gives its own longest path, and bounds those of all others: by the triangle inequality no path
     from a record is longer than the way to the searched one plus the longest from there.  Records whose bound does not exceed
     the longest path found so far are never searched.  Small components are searched from every record at once; larger ones from

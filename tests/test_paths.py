@@ -91,6 +91,7 @@ def vertex_rows(edge_rows):
 
 @pytest.mark.parametrize("searched_whole", [64, 3])
 def test_diameters_equal_searches_from_every_record(edge_rows, vertex_rows, shapes, searched_whole, monkeypatch):
+    monkeypatch.setattr(paths, "TASK_EDGES", 0)
     monkeypatch.setattr(paths, "SMALL_COMPONENT", searched_whole)
     got = {r.cluster_id: (r.vertices, r.connected, r.diameter) for r in paths.diameters(vertex_rows, edge_rows).collect()}
     assert {c: d for c, (_, _, d) in got.items()} == {c: diameter_by_search(edges) for c, edges in shapes.items()}
@@ -98,6 +99,15 @@ def test_diameters_equal_searches_from_every_record(edge_rows, vertex_rows, shap
     assert [c for c, (_, connected, _) in got.items() if not connected] == [4]
 
 
+def test_diameters_of_small_clusters_need_no_search_across_tasks(edge_rows, vertex_rows, shapes, monkeypatch):
+    monkeypatch.setattr(paths, "breadth_first", None)
+    lone = vertex_rows.where("cluster_id = 3").select("cluster_id", F.lit("lone").alias("tid")).distinct()
+    got = {r.cluster_id: r[1:] for r in paths.diameters(vertex_rows.unionByName(lone), edge_rows).collect()}
+    assert {c: d for c, (_, _, d) in got.items()} == {c: diameter_by_search(edges) for c, edges in shapes.items()}
+    assert {c: n for c, (n, _, _) in got.items()} == {c: len({x for e in edges for x in e}) + (c == 3) for c, edges in shapes.items()}
+    assert sorted(c for c, (_, connected, _) in got.items() if not connected) == [3, 4]
+
+
 def test_bridges_equal_removing_every_edge(edge_rows, shapes):
     got = {(r.cluster_id, r.u, r.v): (r.u_side, r.v_side, r.strength) for r in paths.bridge_links(edge_rows).collect()}
     want = {(c, *e): (*sides, edges[e]) for c, edges in shapes.items() for e, sides in bridges_by_removal(list(edges)).items()}
