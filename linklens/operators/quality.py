@@ -135,16 +135,23 @@ def membership_conflicts(membership: DataFrame) -> DataFrame:
 
 
 def membership_coverage(profiles: DataFrame, membership: DataFrame) -> DataFrame:
-    """Profiles with no cluster, and assignments whose record has no profile."""
-    ids = profile_ids(profiles)
-    clustered = membership.where(F.col("cluster_id").isNotNull()).select("source_system_id")
-    no_cluster = ids.join(clustered, "source_system_id", "left_anti").withColumn("status", F.lit("no_cluster"))
-    no_profile = (
-        membership.select("source_system_id").distinct()
-        .join(ids, "source_system_id", "left_anti")
-        .withColumn("status", F.lit("no_profile"))
-    )
-    return no_cluster.unionByName(no_profile)
+    """Profiles with no cluster, and assignments whose record has no profile.
+
+    Both tables are counted together per record, so each task keeps three numbers per id and no sorted copy of either table.
+    A NULL id equals no other, so it is a gap in every table that has it.
+    """
+    seen = profiles.select("source_system_id", F.lit(1).alias("profile"), F.lit(0).alias("assigned"), F.lit(0).alias("clustered")).unionByName(
+        membership.select(
+            "source_system_id", F.lit(0).alias("profile"), F.lit(1).alias("assigned"), F.col("cluster_id").isNotNull().cast("int").alias("clustered")
+        )
+    )
+    facts = seen.groupBy("source_system_id").agg(*[F.max(c).alias(c) for c in ("profile", "assigned", "clustered")])
+    nobody = F.col("source_system_id").isNull()
+    gaps = F.array(
+        F.when((F.col("profile") == 1) & ((F.col("clustered") == 0) | nobody), F.lit("no_cluster")),
+        F.when((F.col("assigned") == 1) & ((F.col("profile") == 0) | nobody), F.lit("no_profile")),
+    )
+    return facts.select("source_system_id", F.explode(gaps).alias("status")).where(F.col("status").isNotNull())
 
 
 def _id_facts(profiles: DataFrame, membership: DataFrame) -> DataFrame:

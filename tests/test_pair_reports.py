@@ -164,3 +164,15 @@ def test_changed_explanations(spark, sf001):
     want = Counter(str((*k, sorted(before[k]), sorted(after[k]))) for k in before if None not in k and before[k] != after[k])
     got = catalog.link_explanation_diff(spark, sf001).select("tid1", "tid2", "before", "after")
     assert want and Counter(str(tuple(r)) for r in got.collect()) == want
+
+
+def test_membership_gaps_without_joining_the_tables(spark):
+    from linklens.operators.quality import membership_coverage
+
+    profiles = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "source_system_id string")
+    membership = spark.createDataFrame([("a", 1), ("b", None), ("d", 2), ("d", None), ("e", None), (None, 3)], "source_system_id string, cluster_id long")
+    gaps = membership_coverage(profiles, membership)
+    assert Counter(map(tuple, gaps.collect())) == Counter(
+        [("b", "no_cluster"), ("c", "no_cluster"), (None, "no_cluster"), ("d", "no_profile"), ("e", "no_profile"), (None, "no_profile")]
+    )
+    assert "Join" not in gaps._jdf.queryExecution().optimizedPlan().toString()
