@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DEFAULT_FORMAT = "orc"
+# By default ORC sorts a file's distinct strings in a tree, which took a third of the JVM's time when scored links were stored.
+FORMAT_OPTIONS = {"orc": {"orc.dictionary.key.threshold": "0"}}
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -44,7 +46,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, mode: str = "errorifexists", **options) -> None:
     """Write a columnar table; the default mode fails if ``path`` exists."""
-    df.write.format(fmt).mode(mode).options(**options).save(path)
+    df.write.format(fmt).mode(mode).options(**FORMAT_OPTIONS.get(fmt, {}) | options).save(path)
 
 
 def read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
@@ -63,7 +65,7 @@ def write_committed(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, **optio
     if path_exists(spark, path):
         return False
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    df.write.format(fmt).mode("errorifexists").options(**options).save(staging)
+    df.write.format(fmt).mode("errorifexists").options(**FORMAT_OPTIONS.get(fmt, {}) | options).save(staging)
     fs, src = _fs_path(spark, staging)
     _, dst = _fs_path(spark, path)
     parent = dst.getParent()
@@ -107,7 +109,7 @@ def write_key_ranges(
     folder = f"{load}-{uuid.uuid4().hex[:12]}"
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.repartitionByRange(n, key, then_by).withColumn("range", F.spark_partition_id()).sortWithinPartitions("range", key, then_by)
-    rows.write.partitionBy("range").option("orc.bloom.filter.columns", key).orc(f"{path}/rows/{folder}")
+    rows.write.partitionBy("range").option("orc.bloom.filter.columns", key).options(**FORMAT_OPTIONS["orc"]).orc(f"{path}/rows/{folder}")
     written = spark.read.schema(rows.schema).orc(f"{path}/rows/{folder}")
     bounds = written.groupBy("range").agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("rows"))
     bounds = bounds.select(F.concat(F.lit(f"{folder}/range="), F.col("range")).alias("folder"), "low", "high", "rows")

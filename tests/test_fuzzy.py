@@ -136,3 +136,14 @@ def test_values_longer_than_a_lane_score_as_single_pairs():
     pairs = [(a, b) for a in values for b in values]
     t, p = fuzzy.score_pairs(*map(list, zip(*pairs)))
     assert t == [fuzzy.token_set_ratio(*q) for q in pairs] and p == [fuzzy.partial_ratio(*q) for q in pairs]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(text, text), min_size=1, max_size=20))
+def test_edit_distances_come_with_the_ratios(pairs):
+    # made-up values; those with a tail no longer fit in a lane
+    pairs += [(a + "x" * 70, b + "y" * 66) for a, b in pairs[:3]]
+    left, right = map(list, zip(*pairs))
+    *ratios, distances = fuzzy.compare_pairs([*left, None], [*right, "x"])
+    assert distances == [*(levenshtein(a, b) for a, b in pairs), None]
+    assert [r[:-1] for r in ratios] == [*fuzzy.score_pairs(left, right)]
