@@ -1,8 +1,8 @@
 """Link-graph structure: connected components, cluster splits and star shapes.
 
-Rounds are joins and grouped minima, so a vertex with a huge number of links (a
+Rounds are joins and grouped minima of numbers, so a vertex with a huge number of links (a
 placeholder record) is handled by partial aggregation and adaptive skew splitting
-rather than by one task.  Each round is written as a table in the shared checkpoint
+rather than by one task.  Each round is written as tables in the shared checkpoint
 folder, which keeps the plan short and lets a lost executor recompute only one round.
 """
 
@@ -15,36 +15,36 @@ from linklens.session import new_run_dir
 from linklens.sources import store
 
 
-def undirected_simple_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct unordered pairs of distinct, non-NULL ends: columns ``a < b``."""
-    e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-    return e.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).distinct()
-
-
 class _Rounds:
-    """Materialises each round as a Parquet table in this run's own folder.
+    """Materialises each round as Parquet tables in this run's own folder.
 
     Reading a written table gives the next round a plan with no history (no
-    lineage, no inherited constraints), so every round costs the same.  A
-    round's files are removed once the round after it is written; the folder
-    and everything in it were created by this run.
+    lineage, no inherited constraints).  The links of a round are removed once those of
+    the round after it are written; the folder and everything in it were created by this run.
     """
 
     def __init__(self, spark):
         self.spark = spark
         self.root = new_run_dir(spark, "components")
         self.count = 0
-        self.live: dict[str, str] = {}
+        self.links: str | None = None
 
     def write(self, df: DataFrame, role: str) -> DataFrame:
         self.count += 1
         path = f"{self.root}/{role}-{self.count:05d}"
         df.write.mode("errorifexists").parquet(path)
-        old = self.live.get(role)
-        self.live[role] = path
-        if old is not None:
-            store.remove_own_path(self.spark, old)
-        return self.spark.read.parquet(path)
+        if role == "links":
+            if self.links is not None:
+                store.remove_own_path(self.spark, self.links)
+            self.links = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct links ``(a, b)`` between different ends after both were replaced by their names in ``(v, name)``."""
+    for end in ("a", "b"):
+        links = links.join(names.select(F.col("v").alias(end), F.col("name").alias(f"_{end}")), end).drop(end).withColumnRenamed(f"_{end}", end)
+    return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -54,44 +54,38 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     same type (any orderable type, e.g. a string or a struct).  Returns
     ``(v, component)`` for every distinct vertex.
 
-    In each round every vertex looks up its label's label.  That value is offered
-    to its neighbours and to the neighbours' current labels, and each vertex
-    keeps the smallest value it has seen.  Whole subtrees therefore move at once, and the
-    rounds grow with the logarithm of the longest path, not with its length.
+    Vertices are numbered, and every round shrinks the graph: each vertex is merged into the one of itself and its neighbours
+    whose number has the smallest hash, and the hashes are the numbers of the next round.  The order is thus a new random one in
+    each round, which about halves even a long chain, so all rounds together cost little more than the first.  (The 64-bit hash of
+    one 64-bit number never collides, as it can be undone.)  At the end the merges are followed from the last round to the first.
     """
     rounds = _Rounds(vertices.sparkSession)
-    simple = undirected_simple_edges(edges)
-    adjacency = rounds.write(
-        simple.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-            simple.select(F.col("b").alias("u"), F.col("a").alias("v"))
-        ),
-        "adjacency",
-    )
-    first = adjacency.groupBy("u").agg(F.min("v").alias("c"))
-    linked = rounds.write(first.select(F.col("u").alias("v"), F.least("u", "c").alias("c")), "labels")
-    while True:
-        parents = linked.select(F.col("v").alias("c"), F.col("c").alias("g"))
-        jumped = linked.join(parents, "c")
-        near = adjacency.join(jumped.select("v", "g"), "v").groupBy("u").agg(F.min("g").alias("near"))
-        best = jumped.join(near, F.col("v") == F.col("u")).select("v", "c", F.least("g", "near").alias("best"))
-        offers = best.select(
-            F.inline(F.array(F.struct("v", "best", F.col("c").alias("old")), F.struct(F.col("c").alias("v"), "best", F.when(F.lit(False), F.col("c")).alias("old"))))
-        )
-        linked = rounds.write(
-            offers.groupBy("v").agg(F.max("old").alias("old"), F.min("best").alias("c")).select("v", F.least("old", "c").alias("c"), (F.col("c") < F.col("old")).alias("moved")),
-            "labels",
-        )
-        if linked.where("moved").isEmpty():
-            break
+    links = edges.where(F.col("src") != F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("v")).distinct()
+    numbers = rounds.write(ends.select("v", F.monotonically_increasing_id().alias("name")), "numbers")
+    links = rounds.write(_renamed(links, numbers), "links")
+    merges = [numbers]
+    while not links.isEmpty():
+        near = links.select(F.inline(F.array(F.struct(F.col("a").alias("v"), F.col("b").alias("near")), F.struct(F.col("b").alias("v"), F.col("a").alias("near")))))
+        smallest = near.groupBy("v").agg(F.min(F.xxhash64("near")).alias("near"))
+        merges.append(rounds.write(smallest.select("v", F.least("near", F.xxhash64("v")).alias("name")), "labels"))
+        links = rounds.write(_renamed(links, merges[-1]), "links")
+    # a name is unique among those of its round only
+    parts = merges[-1].withColumn("round", F.lit(len(merges)))
+    for k in range(len(merges) - 1, 0, -1):
+        later = parts.select(F.col("v").alias("name"), F.col("name").alias("last"), "round")
+        parts = merges[k - 1].join(later, "name", "left").select("v", F.coalesce("last", "name").alias("name"), F.coalesce("round", F.lit(k)).alias("round"))
+    parts = rounds.write(parts, "parts")
+    smallest = parts.groupBy("name", "round").agg(F.min("v").alias("component"))
+    linked = parts.join(smallest, ["name", "round"]).select("v", "component")
     alone = vertices.select("v").where(F.col("v").isNotNull()).distinct()
-    return alone.join(linked.select("v", "c"), "v", "full").select("v", F.coalesce("c", "v").alias("component"))
+    return alone.join(linked, "v", "full").select("v", F.coalesce("component", "v").alias("component"))
 
 
 def record_components(profiles: DataFrame, edges: DataFrame) -> DataFrame:
     """Components of the link graph over all profiled and linked record ids."""
-    verts = profiles.select(F.col("source_system_id").alias("v")).unionByName(
-        edges.select(F.explode(F.array("tid1", "tid2")).alias("v"))
-    ).where(F.col("v").isNotNull())
+    one_ended = edges.where(~F.coalesce(F.col("tid1") != F.col("tid2"), F.lit(False)))  # other links name their ends anyway
+    verts = profiles.select(F.col("source_system_id").alias("v")).unionByName(one_ended.select(F.explode(F.array("tid1", "tid2")).alias("v")))
     comps = connected_components(verts, edges.select(F.col("tid1").alias("src"), F.col("tid2").alias("dst")))
     return with_sizes(comps)
 

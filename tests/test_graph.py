@@ -120,3 +120,20 @@ def test_long_chain_takes_few_rounds(spark, monkeypatch):
     got = graph.connected_components(spark.range(1002).select(F.col("id").alias("v")), edges)
     assert {r.v: r.component for r in got.collect()} == {v: 0 if v <= 1000 else v for v in range(1002)}
     assert written.count("labels") < 20
+
+
+def test_rounds_shrink_the_graph(spark, monkeypatch):
+    rows = Counter()
+    write = graph._Rounds.write
+
+    def counted(self, df, role):
+        out = write(self, df, role)
+        rows[role] += out.count()
+        return out
+
+    monkeypatch.setattr(graph._Rounds, "write", counted)
+    # made-up groups of ten records in a ring
+    edges = spark.range(2000).selectExpr("id AS src", "id - id % 10 + (id + 1) % 10 AS dst")
+    got = graph.connected_components(spark.range(2001).toDF("v"), edges)
+    assert {r.v: r.component for r in got.collect()} == {v: v - v % 10 for v in range(2001)}
+    assert rows["labels"] < 2 * 2000 + 1000
