@@ -1,7 +1,8 @@
 """Place records that have no cluster yet into the existing cluster they match.
 
 A new record goes where its profile agrees on most of name, email, phone and payment token.
-Every set of fields that a profile fills gives one key.  The clustered side is first reduced to
+Every set of fields that a profile fills gives one key.  A clustered record's values that no new record has are
+blanked first, as no key with them can meet another.  The clustered side is then reduced to
 the lowest and highest cluster under each key, so a placeholder shared by very many records is
 one row in the join, and new and clustered records are never listed pair by pair.
 """
@@ -12,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklens.functions.normalize import email_local_part, normalize_phone
+from linklens.session import new_run_dir
+from linklens.sources import store
 from linklens.sources.buckets import BucketTable
 
 # On how many fields a record must agree to be placed.
 MIN_AGREED = 2
+COMPARED = ["name", "email_id", "phone_number", "p2pe"]
 
 
 def _filled(raw: str, value: Column, *empty: str) -> Column:
@@ -23,8 +27,8 @@ def _filled(raw: str, value: Column, *empty: str) -> Column:
     return F.when(F.col(raw).rlike(r"[^\p{IsWhite_Space}]") & ~value.isin("", *empty), value)
 
 
-def _keys() -> Column:
-    """Every non-empty set of filled fields with its values: an array of ``(fields, values, agreed)``."""
+def compared_values(profiles: DataFrame) -> DataFrame:
+    """``source_system_id`` and the four fields as they are compared, NULL where a profile does not fill them."""
     # the words of a name as the token-set similarity takes them: each once, in any order and case
     plain = F.lower(F.regexp_replace(F.regexp_replace("name", r"[\x{80}-\x{FF}]", ""), r"[^\p{L}\p{N}_]+", " "))
     words = F.array_join(F.array_sort(F.array_distinct(F.split(F.trim(plain), " +"))), " ")
@@ -35,6 +39,12 @@ def _keys() -> Column:
         _filled("phone_number", normalize_phone(F.col("phone_number")), "1"),
         _filled("p2pe", F.col("p2pe")),
     ]
+    return profiles.select("source_system_id", *[v.alias(c) for c, v in zip(COMPARED, values)])
+
+
+def _keys() -> Column:
+    """Every non-empty set of filled fields with its values: an array of ``(fields, values, agreed)``."""
+    values = [F.col(c) for c in COMPARED]
     sets = []
     for fields in range(1, 1 << len(values)):
         chosen = [v for i, v in enumerate(values) if fields >> i & 1]
@@ -54,14 +64,21 @@ def place_records(profiles: DataFrame, membership: DataFrame) -> DataFrame:
     below two fields it is 'none'.
     """
     assigned = membership.where(F.col("cluster_id").isNotNull()).select("source_system_id", "cluster_id").distinct()
-    keyed = profiles.select("source_system_id", F.inline(_keys()))
-    known = keyed.join(assigned, "source_system_id").groupBy("fields", "values").agg(
+    values = compared_values(profiles)
+    path = f"{new_run_dir(profiles.sparkSession, 'placement')}/unplaced"
+    store.write_table(values.join(assigned, "source_system_id", "left_anti"), path, "parquet")
+    unplaced = store.read_stored(profiles.sparkSession, path, "parquet")
+    known = values.join(assigned, "source_system_id").drop("source_system_id")
+    for c in COMPARED:
+        wanted = unplaced.select(F.col(c).alias("wanted")).where("wanted IS NOT NULL").distinct()
+        known = known.join(wanted, F.col(c) == F.col("wanted"), "left").withColumn(c, F.col("wanted")).drop("wanted")
+    known = known.select("cluster_id", F.inline(_keys())).groupBy("fields", "values").agg(
         F.min("cluster_id").alias("low"), F.max("cluster_id").alias("high")
     )
-    reached = keyed.join(assigned, "source_system_id", "left_anti").join(known, ["fields", "values"])
+    reached = unplaced.select("source_system_id", F.inline(_keys())).join(known, ["fields", "values"])
     per_count = reached.groupBy("source_system_id", "agreed").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     best = per_count.groupBy("source_system_id").agg(F.max(F.struct("agreed", "low", "high")).alias("best"))
-    new = profiles.select("source_system_id").distinct().join(assigned, "source_system_id", "left_anti")
+    new = unplaced.select("source_system_id").distinct()
     agreed = F.coalesce("best.agreed", F.lit(0))
     status = F.when(agreed < MIN_AGREED, "none").when(F.col("best.low") == F.col("best.high"), "placed").otherwise("ambiguous")
     return new.join(best, "source_system_id", "left").select(

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from linklens.operators import placement
 from linklens.functions.normalize import normalize_phone
 from linklens.operators.placement import add_placed, place_records
 from linklens.plans import catalog
@@ -72,3 +73,11 @@ def test_placed_records_are_added_once(spark, tmp_path):
         add_placed(table, placements)
         assert sorted(map(str, map(tuple, table.read().collect()))) == ["('a', 1)", "('b', 1)", "('b', None)", "('d', 2)"]
     assert place_records(profiles.limit(0), membership).isEmpty()
+
+
+def test_compared_values_are_plain_columns(spark):
+    # made-up profiles
+    rows = [("a", "LEE,  Ann", "ann@x", "(2)", "t"), ("b", " -", "@x", "--", "")]
+    profiles = spark.createDataFrame(rows, "source_system_id string, name string, email_id string, phone_number string, p2pe string")
+    got = [tuple(r) for r in placement.compared_values(profiles).orderBy("source_system_id").collect()]
+    assert got == [("a", "ann lee", "ann", "12", "t"), ("b", None, None, None, None)]
