@@ -5,9 +5,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from linklens.operators import placement
 from linklens.functions.normalize import normalize_phone
-from linklens.operators.placement import add_placed, place_records
+from linklens.operators.placement import add_placed, compared_values, place_records
 from linklens.plans import catalog
 from linklens.sources.buckets import BucketTable
 from linklens.sources.tables import read_table
@@ -79,5 +78,5 @@ def test_compared_values_are_plain_columns(spark):
     # made-up profiles
     rows = [("a", "LEE,  Ann", "ann@x", "(2)", "t"), ("b", " -", "@x", "--", "")]
     profiles = spark.createDataFrame(rows, "source_system_id string, name string, email_id string, phone_number string, p2pe string")
-    got = [tuple(r) for r in placement.compared_values(profiles).orderBy("source_system_id").collect()]
+    got = [tuple(r) for r in compared_values(profiles).orderBy("source_system_id").collect()]
     assert got == [("a", "ann lee", "ann", "12", "t"), ("b", None, None, None, None)]
