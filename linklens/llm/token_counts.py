@@ -4,11 +4,12 @@ Byte-level BPE splits a text into pre-tokens (words with their leading space,
 numbers, punctuation) and never merges across them, so a document's token count is
 the sum over its distinct pre-tokens of occurrences times pieces.
 
-1. One pass over the texts counts every distinct pre-token of the corpus; the
-   tokenizer then sees each distinct pre-token once.
-2. A second pass counts pre-tokens per document.  The most frequent ones (a
-   bounded list, which holds most occurrences) are resolved on the spot; the
-   rest are joined to the piece table.  No frequent key therefore reaches the join.
+1. One pass over the texts counts every distinct pre-token of the corpus.  The most
+   frequent ones (a bounded list, which holds most occurrences) are tokenized once.
+2. A second pass counts pre-tokens per document and adds up their pieces.  Those
+   outside the list are tokenized where they occur; a task remembers a bounded
+   number of them.  No pre-token is sent anywhere in this pass, so nothing depends
+   on how many documents share one.
 
 Empty and NULL texts have 0 bytes and 0 tokens; every input row gives one output row,
 repeated ids included.
@@ -18,22 +19,24 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklens.llm.tables import stored, text_slices
+from linklens.llm.tables import text_slices
 
 # The pre-token pattern of byte-level BPE vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pre-tokens resolved without a join: at most this many, each of at most so many characters.
+# Pre-tokens tokenized once for all tasks: at most this many, each of at most so many characters.
 FREQUENT = 200_000
 FREQUENT_CHARS = 32
-# Distinct pre-tokens a task holds before it passes their counts on.
+# Distinct pre-tokens a task holds before it passes their counts on or forgets their pieces.
 HELD = 100_000
+# How byte-level vocabularies write the ASCII characters: those that print stand for themselves.
+ASCII_BYTES = {b: 256 + b for b in range(33)} | {127: 289}
 
 
 def special_strings(tokenizer_json: str) -> list[str]:
@@ -63,10 +66,26 @@ def _splitter(specials: list[str]):
     return split
 
 
-def pre_token_pieces(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
-    """``(pre_token, occurrences, pieces)`` for every distinct pre-token of the corpus."""
-    specials = special_strings(tokenizer_json)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # one vocabulary file
+def _piece_counter(tokenizer_json: str, specials: list[str]) -> Callable[[list[str]], list[int]]:
+    """pre-tokens -> how many tokens each of them gives."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def count(words: list[str]) -> list[int]:
+        # an ASCII pre-token needs no further splitting, which takes the library longer than the merges
+        plain = [w.isascii() and w not in specials for w in words]
+        others = iter(tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [len(merge(w.translate(ASCII_BYTES)) if p else next(others)) for w, p in zip(words, plain)]
+
+    return count
+
+
+def pre_token_counts(docs: DataFrame, specials: list[str], text: str = "text") -> DataFrame:
+    """``(pre_token, occurrences)`` for every distinct pre-token of the corpus."""
 
     def counted_words(seen: Counter) -> pa.RecordBatch:
         return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["pre_token", "n"])
@@ -81,64 +100,42 @@ def pre_token_pieces(docs: DataFrame, tokenizer_json: str, text: str = "text") -
                     seen.clear()
         yield counted_words(seen)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            pieces = [len(e) for e in tokenizer.encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(pieces, pa.int64())], ["pre_token", "occurrences", "pieces"])
-
     counted = docs.select(F.col(text)).where(F.col(text) != "").mapInArrow(count, "pre_token string, n long")
-    distinct = counted.groupBy("pre_token").agg(F.sum("n").alias("occurrences"))
-    return distinct.mapInArrow(tokenize, "pre_token string, occurrences long, pieces long")
+    return counted.groupBy("pre_token").agg(F.sum("n").alias("occurrences"))
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)``, one row per row of ``docs``."""
     specials = special_strings(tokenizer_json)
-    pieces = stored(pre_token_pieces(docs, tokenizer_json, text), "pieces")
+    context = docs.sparkSession.sparkContext
+    vocabulary = context.broadcast(tokenizer_json)  # one vocabulary file
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _piece_counter(vocabulary.value, specials)
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), pa.array(pieces(batch.column(0).to_pylist()), pa.int64())], ["pre_token", "pieces"])
+
     top = (
-        pieces.where(F.length("pre_token") <= FREQUENT_CHARS)
-        .orderBy(F.desc("occurrences"), "pre_token").limit(FREQUENT).select("pre_token", "pieces").toArrow()
+        pre_token_counts(docs, specials, text).where(F.length("pre_token") <= FREQUENT_CHARS)
+        .orderBy(F.desc("occurrences"), "pre_token").limit(FREQUENT).select("pre_token")
+        .repartition(context.defaultParallelism).mapInArrow(tokenize, "pre_token string, pieces long").toArrow()
     )
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist())))
-    schema = "row long, doc_id long, n_bytes long, known long, rest array<struct<pre_token:string,n:long>>"
+    shared = context.broadcast(dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, frequent = _splitter(specials), shared.value.get
-        for part in text_slices(batches, 3):
-            known, ends, words, times = [], [0], [], []
-            for value in part.column(3).to_pylist():
-                total = 0
-                for word, n in Counter(split(value)).items():
-                    size = frequent(word)
-                    if size is None:
-                        words.append(word)
-                        times.append(n)
-                    else:
-                        total += size * n
-                known.append(total)
-                ends.append(len(words))
-            rest = pa.StructArray.from_arrays([pa.array(words, pa.string()), pa.array(times, pa.int64())], ["pre_token", "n"])
-            yield pa.record_batch(
-                [*part.columns[:3], pa.array(known, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)],
-                ["row", "doc_id", "n_bytes", "known", "rest"],
-            )
+        split, pieces, frequent, rare = _splitter(specials), _piece_counter(vocabulary.value, specials), shared.value, {}
+        for part in text_slices(batches, 2):
+            totals = []
+            for value in part.column(2).to_pylist():
+                words = Counter(split(value))
+                new = [w for w in words if w not in frequent and w not in rare]
+                if len(rare) + len(new) > HELD:
+                    rare.clear()
+                    new = [w for w in words if w not in frequent]
+                rare.update(zip(new, pieces(new)))
+                totals.append(sum(n * (frequent[w] if w in frequent else rare[w]) for w, n in words.items()))
+            yield pa.record_batch([*part.columns[:2], pa.array(totals, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     value = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
-        F.octet_length(value).cast("long").alias("n_bytes"), value.alias("text"),
-    )
-    per_doc = stored(rows.mapInArrow(count, schema), "token-counts")
-    rare = (
-        per_doc.select("row", F.inline("rest"))
-        .join(pieces.select("pre_token", "pieces"), "pre_token")
-        .groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rare"))
-    )
-    return per_doc.select("row", "doc_id", "n_bytes", "known").join(rare, "row", "left").select(
-        "doc_id", "n_bytes", (F.col("known") + F.coalesce("rare", F.lit(0))).alias("n_tokens")
-    )
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.octet_length(value).cast("long").alias("n_bytes"), value.alias("text"))
+    return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from linklens.llm import chat, pieces
+from linklens.llm import chat, pieces, token_counts
 from linklens.llm.token_counts import count_tokens
 
 
@@ -20,6 +20,20 @@ def test_token_counts_equal_the_tokenizer(odd_documents, odd_rows, spark, vocabu
         assert sorted((r.doc_id is None, *r) for r in count_tokens(docs, spec).collect()) == want
 
 
+def test_rare_words_are_counted_without_a_shuffle(spark, vocabulary, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_counts, "FREQUENT", 3)
+    monkeypatch.setattr(token_counts, "HELD", 5)
+    spec = vocabulary("byte_bpe_50k.json").decode()
+    tokenizer = Tokenizer.from_str(spec)
+    # made up: words of one document each, controls, a special string and a word in every document
+    texts = [f"common zq{i * 7919} \x00\x1f\x7f {chr(0x4E00 + i)}é <|endoftext|>\t\r\n  x{i}y'll" for i in range(40)]
+    got = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spec)
+    assert {r.doc_id: r.n_tokens for r in got.collect()} == {i: len(tokenizer.encode(t)) for i, t in enumerate(texts)}
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_chunked_encoding_equals_the_library(spark, odd_rows, vocabulary):
     from sentencepiece import SentencePieceProcessor
 
