@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from linklens.operators import reviews
+from linklens.operators.duplicates import near_duplicates
 from linklens.plans import catalog
 from linklens.sources.tables import read_inputs, read_table
 
@@ -131,13 +132,34 @@ def test_near_duplicates_are_unlinked_unclustered_and_agree(spark, sf01):
     clusters_of = defaultdict(set)
     for r in membership.where(F.col("cluster_id").isNotNull()).collect():
         clusters_of[r.source_system_id].add(r.cluster_id)
-    out = catalog.near_duplicate_profiles(spark, sf01).collect()
+    rows = catalog.near_duplicate_profiles(spark, sf01).collect()
+    equal_to = defaultdict(list)
+    for r in rows:
+        if r.unmerged is None:
+            equal_to[r.tid_a].append(r.tid_b)
+    out = [r for r in rows if r.unmerged is not None]
     assert out
     others = ("Email Matching", "P2PE Matching", "Phone Matching", "Address Matching")
     for r in out:
-        assert r.tid_a < r.tid_b
-        assert (r.tid_a, r.tid_b) not in linked
-        assert not (clusters_of[r.tid_a] & clusters_of[r.tid_b])
+        assert r.tid_a <= r.tid_b
+        ends = [(a, b) for a in (r.tid_a, *equal_to[r.tid_a]) for b in (r.tid_b, *equal_to[r.tid_b])]
+        pairs = {(min(p), max(p)) for p in ends if p[0] != p[1]}
+        assert r.unmerged == sum(p not in linked and not (clusters_of[p[0]] & clusters_of[p[1]]) for p in pairs) > 0
         lines = r.explanation.split("\n")
         assert lines[0] == "Name Matching" and any(x in lines for x in others)
         assert set(r.blocks) <= {"p2pe", "phone", "email"} and r.blocks
+
+
+def test_copies_of_a_profile_cost_one_row_each(spark):
+    ann, anne = ("Ann Lee", "ann@x.com", "555 0100", None, "t1"), ("Anne Lee", "ann@y.com", None, "", "t1")
+    rows = [(f"a{i:02}", *ann) for i in range(40)] + [(f"b{i:02}", *anne) for i in range(30)]
+    profiles = spark.createDataFrame(rows, "source_system_id string, name string, email_id string, phone_number string, address string, p2pe string")
+    edges = spark.createDataFrame([("a00", "b00"), ("b00", "a00"), ("a00", "b00"), ("a01", "a00"), ("a03", "b03"), ("a04", None)], "tid1 string, tid2 string")
+    held = [("a00", 1), ("b01", 1), ("a02", 1), ("a02", 2), ("b02", 1), ("b02", 2), ("a03", 2), ("b03", 2)]
+    membership = spark.createDataFrame(held, "source_system_id string, cluster_id long")
+    out = near_duplicates(profiles, edges, membership).collect()
+    # merged: a00-b00 by a link; a00 and a02 with b01 and b02, a02-b03, a03-b02 and a03-b03 by clusters; a00-a01, a00-a02 and a02-a03; b01-b02 and b02-b03
+    assert {(r.tid_a, r.tid_b): r.unmerged for r in out if r.unmerged is not None} == {
+        ("a00", "b00"): 40 * 30 - 8, ("a00", "a00"): 40 * 39 // 2 - 3, ("b00", "b00"): 30 * 29 // 2 - 2
+    }
+    assert sorted((r.tid_a, r.tid_b) for r in out if r.unmerged is None) == [(f"{c}00", f"{c}{i:02}") for c, n in (("a", 40), ("b", 30)) for i in range(1, n)]
