@@ -1,6 +1,8 @@
 """Paths inside the clusters' link graphs: strongest chains, bridges and diameters.
 
-A search spreads through all clusters at once, one layer of records per Spark job, so
+Small clusters, nearly all of them as a rule, are dealt to tasks whole and searched there one after another.
+
+In larger ones a search spreads through all clusters at once, one layer of records per Spark job, so
 the number of jobs follows the longest shortest path and not the number of clusters.
 In an undirected graph a layer can only touch the layer before it, itself and the next
 one, so a step reads the last two layers and never everything reached so far.  Every
@@ -12,18 +14,23 @@ a record to itself is on no path and is left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from linklens.operators.graph import connected_components
 from linklens.session import new_run_dir
 
 # Clusters of at most this many edges are small enough to be searched within one task.
 TASK_EDGES = 2000
+# Rows that a search within a task passes on at once.
+RESULT_ROWS = 10_000
 # Components of at most this many records are searched from every record in the first pass.
 SMALL_COMPONENT = 64
 # How many times more searches each further pass may start in a component.
@@ -97,6 +104,29 @@ def _components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return parts.select(F.substring_index("v", ":", 1).cast("bigint").alias("cluster_id"), record("v").alias("tid"), record("component").alias("root"))
 
 
+def _large_clusters(edges: DataFrame) -> DataFrame:
+    """``cluster_id`` of the clusters with more than ``TASK_EDGES`` edges."""
+    return _written(edges.groupBy("cluster_id").count().where(F.col("count") > TASK_EDGES).select("cluster_id"), "large")
+
+
+def _in_tasks(edges: DataFrame, search: Callable[[list[tuple]], Iterable[tuple]], columns: StructType) -> DataFrame:
+    """What ``search`` finds in each cluster, given its edges; a task holds one cluster at a time.  ``cluster_id`` comes first."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, cluster in groupby(rows, key=itemgetter(0)):
+            yield from search(list(cluster))
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = found(batches)
+        while some := list(islice(results, RESULT_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*some), types)], columns.names)
+
+    types = edges.sparkSession.createDataFrame([], columns).toArrow().schema.types
+    # a join may leave the rows of one cluster in several tasks, so they are dealt again
+    return edges.repartition("cluster_id").sortWithinPartitions("cluster_id").mapInArrow(search_all, columns)
+
+
 def strongest_chains(centres: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """For every record, the chain of links from its cluster's centre whose weakest link is strongest, then shortest.
 
@@ -116,15 +146,57 @@ def strongest_chains(centres: DataFrame, vertices: DataFrame, edges: DataFrame)
     )
 
 
+def _bridges(edges: list[tuple]) -> Iterator[tuple]:
+    """:func:`bridge_links` of one small cluster, whose edges start with ``(cluster_id, u, v)``.
+
+    Records are numbered in the order of a depth-first search.  An edge of its tree is a bridge if no other edge leads from
+    below it to a record with a smaller number than its lower end.
+    """
+    near = defaultdict(list)
+    for _, u, v, *_ in edges:
+        near[u].append(v)
+        near[v].append(u)
+    number, above, sides = {}, {}, {}
+    for root in near:
+        if root in number:
+            continue
+        part, waiting = [], [(root, None)]
+        while waiting:
+            tid, via = waiting.pop()
+            if tid not in number:
+                number[tid], above[tid] = len(number), via
+                part.append(tid)
+                waiting += [(x, tid) for x in near[tid] if x not in number]
+        lowest, size = {tid: number[tid] for tid in part}, dict.fromkeys(part, 1)
+        for tid in reversed(part[1:]):
+            via = above[tid]
+            low = min([lowest[tid], *(number[x] for x in near[tid] if x != via)])
+            if low == number[tid]:
+                sides[via, tid] = len(part) - size[tid], size[tid]
+                sides[tid, via] = sides[via, tid][::-1]
+            lowest[via] = min(lowest[via], low)
+            size[via] += size[tid]
+    return ((*edge, *sides[edge[1:3]]) for edge in edges if edge[1:3] in sides)
+
+
 def bridge_links(edges: DataFrame) -> DataFrame:
-    """Edges without which no path joins their two ends, and how many records each end would keep.
+    """Edges without which no path joins their two ends, and how many records each end would keep."""
+    proper = _written(edges.where("u <> v").select("cluster_id", "u", "v", *[c for c in edges.columns if c not in ("cluster_id", "u", "v")]), "edges")
+    large = _large_clusters(proper)
+    columns = StructType([*proper.schema, StructField("u_side", LongType()), StructField("v_side", LongType())])
+    found = _in_tasks(proper.join(large, "cluster_id", "left_anti"), _bridges, columns)
+    return found if large.isEmpty() else found.unionByName(_large_bridges(proper.join(large, "cluster_id", "left_semi")))
+
+
+def _large_bridges(edges: DataFrame) -> DataFrame:
+    """The rows of :func:`bridge_links`, each search spread over all tasks.
 
     A search tree is grown over every component.  An edge outside the tree closes a cycle; it leaves the same random-looking
     128-bit mark on both of its ends.  The marks in the subtree under a tree edge are combined by exclusive or, so those of
     cycles that stay inside cancel out, and only a bridge is left with nothing.  (Marks of different cycles cancel out by
     chance once in 2^128 edges.)  Subtrees are added up from the last layer to the first, each layer once.
     """
-    proper = _written(edges.where("u <> v"), "edges")
+    proper = _written(edges, "edges")
     parts = _components(proper.select("cluster_id", F.explode(F.array("u", "v")).alias("tid")), proper)
     start = parts.where("tid = root").select("cluster_id", "root", "tid")
     tree = breadth_first(_neighbours(proper, "cluster_id"), start)
@@ -207,7 +279,7 @@ def diameters(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = _written(edges.select("cluster_id", "u", "v"), "edges")
     vertices = _written(vertices.select("cluster_id", "tid"), "vertices")
-    large = _written(edges.groupBy("cluster_id").count().where(F.col("count") > TASK_EDGES).select("cluster_id"), "large")
+    large = _large_clusters(edges)
     small = edges.join(large, "cluster_id", "left_anti")
     # a join may leave the rows of one cluster in several tasks, so they are dealt again
     proper = small.where("u <> v").repartition("cluster_id").sortWithinPartitions("cluster_id")
