@@ -127,23 +127,58 @@ def _in_tasks(edges: DataFrame, search: Callable[[list[tuple]], Iterable[tuple]]
     return edges.repartition("cluster_id").sortWithinPartitions("cluster_id").mapInArrow(search_all, columns)
 
 
+def _chains(edges: list[tuple]) -> Iterator[tuple]:
+    """:func:`strongest_chains` of one small cluster from ``(cluster_id, u, v, strength, centre)``: strongest links first."""
+    cluster, *_, centre = edges[0]
+    reached = {centre}
+    for weakest in sorted({edge[3] for edge in edges}, reverse=True):
+        near = defaultdict(list)
+        for _, u, v, strength, _ in edges:
+            if strength >= weakest:
+                near[u].append(v)
+                near[v].append(u)
+        seen, layer, hops = {centre}, {centre: None}, 0
+        while layer:
+            hops += 1
+            further = {}
+            for via in sorted(layer, reverse=True):  # the smallest comes last and stays
+                further.update((tid, via) for tid in near[via] if tid not in seen)
+            seen.update(further)
+            yield from ((cluster, tid, weakest, hops, via) for tid, via in further.items() if tid not in reached)
+            layer = further
+        reached |= seen
+
+
 def strongest_chains(centres: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """For every record, the chain of links from its cluster's centre whose weakest link is strongest, then shortest.
 
-    ``centres`` has ``(cluster_id, centre)``, ``vertices`` ``(cluster_id, tid)`` and ``edges`` a ``strength``.  Each strength that
-    occurs in a cluster gives a graph of the links at least that strong.  All of them are searched together, and the strongest
-    one that reaches a record holds its best chains.  Records that no chain reaches get NULLs.
+    ``centres`` has ``(cluster_id, centre)``, ``vertices`` ``(cluster_id, tid)`` and ``edges`` a ``strength``.  Records that no chain
+    reaches get NULLs.
+    """
+    proper = _written(edges.where("u <> v AND strength IS NOT NULL").select("cluster_id", "u", "v", "strength"), "edges")
+    centres = _written(centres.select("cluster_id", "centre"), "centres")
+    large = _large_clusters(proper)
+    key, tid = (proper.schema[c].dataType for c in ("cluster_id", "u"))
+    columns = StructType().add("cluster_id", key).add("tid", tid).add("weakest", proper.schema["strength"].dataType).add("links", IntegerType()).add("via", tid)
+    best = _in_tasks(proper.join(large, "cluster_id", "left_anti").join(centres, "cluster_id"), _chains, columns)
+    if not large.isEmpty():
+        best = best.unionByName(_large_chains(centres.join(large, "cluster_id", "left_semi"), proper.join(large, "cluster_id", "left_semi")))
+    others = vertices.join(centres, "cluster_id").where("tid <> centre")
+    return others.join(best, ["cluster_id", "tid"], "left").select("cluster_id", "tid", "centre", "weakest", "links", "via")
+
+
+def _large_chains(centres: DataFrame, proper: DataFrame) -> DataFrame:
+    """The best chains ``(cluster_id, tid, weakest, links, via)``, each search spread over all tasks.
+
+    Each strength that occurs in a cluster gives a graph of the links at least that strong.  All of them are searched together,
+    and the strongest one that reaches a record holds its best chains.
     """
-    proper = edges.where("u <> v").select("cluster_id", "u", "v", "strength")
     levels = _written(proper.select("cluster_id", F.col("strength").alias("weakest")).distinct(), "strengths")
     strong = proper.join(levels, "cluster_id").where("strength >= weakest")
     start = centres.join(levels, "cluster_id").select("cluster_id", "weakest", F.col("centre").alias("tid"))
     reached = breadth_first(_neighbours(strong, "cluster_id", "weakest"), start)
     best = reached.groupBy("cluster_id", "tid").agg(F.max(F.struct("weakest", "hops", "via")).alias("best"))
-    others = vertices.join(centres.select("cluster_id", "centre"), "cluster_id").where("tid <> centre")
-    return others.join(best, ["cluster_id", "tid"], "left").select(
-        "cluster_id", "tid", "centre", "best.weakest", F.col("best.hops").alias("links"), "best.via"
-    )
+    return best.select("cluster_id", "tid", "best.weakest", F.col("best.hops").alias("links"), "best.via")
 
 
 def _bridges(edges: list[tuple]) -> Iterator[tuple]:

@@ -126,15 +126,17 @@ def test_chains_equal_searches_at_every_strength(spark, edge_rows, vertex_rows,
     assert got[4, name(3)] == (None, None, None)
 
 
-def test_bridges_of_small_clusters_need_no_search_across_tasks(edge_rows, shapes, monkeypatch):
+def test_bridges_and_chains_of_small_clusters_need_no_search_across_tasks(spark, edge_rows, vertex_rows, shapes, monkeypatch):
     monkeypatch.setattr(paths, "breadth_first", None)
     monkeypatch.setattr(paths, "RESULT_ROWS", 7)
     test_bridges_equal_removing_every_edge(edge_rows, shapes)
+    test_chains_equal_searches_at_every_strength(spark, edge_rows, vertex_rows, shapes)
 
 
-def test_bridges_of_small_and_large_clusters_together(edge_rows, shapes, monkeypatch):
+def test_bridges_and_chains_of_small_and_large_clusters_together(spark, edge_rows, vertex_rows, shapes, monkeypatch):
     monkeypatch.setattr(paths, "TASK_EDGES", 8)
     test_bridges_equal_removing_every_edge(edge_rows, shapes)
+    test_chains_equal_searches_at_every_strength(spark, edge_rows, vertex_rows, shapes)
 
 
 def test_no_edges(spark, edge_rows, vertex_rows):
