@@ -1,4 +1,4 @@
-"""Paths inside the clusters' link graphs: strongest chains, bridges and diameters.
+"""Paths inside the clusters' link graphs: strongest chains, bridges, separate parts and diameters.
 
 Small clusters, nearly all of them as a rule, are dealt to tasks whole and searched there one after another.
 
@@ -14,7 +14,7 @@ a record to itself is on no path and is left out.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
@@ -267,6 +267,45 @@ def _large_bridges(edges: DataFrame) -> DataFrame:
     return proper.join(sides, ["cluster_id", "u", "v"])
 
 
+def _part_sizes(edges: list[tuple]) -> Iterator[tuple]:
+    """Linked records, parts and the largest part's records of one small cluster from ``(cluster_id, u, v)``."""
+    above = {}
+
+    def top(tid: str) -> str:
+        while above.setdefault(tid, tid) != tid:
+            above[tid] = tid = above[above[tid]]
+        return tid
+
+    for _, u, v in edges:
+        above[top(u)] = top(v)
+    sizes = Counter(map(top, above))
+    yield edges[0][0], len(above), len(sizes), max(sizes.values())
+
+
+def split_clusters(membership: DataFrame, edges: DataFrame) -> DataFrame:
+    """Clusters whose members fall apart into several parts using in-cluster links only."""
+    members = membership.where(F.col("cluster_id").isNotNull()).select("cluster_id", "source_system_id").distinct()
+    u, v = (members.select("cluster_id", F.col("source_system_id").alias(end)) for end in ("tid1", "tid2"))
+    inside = edges.where("tid1 <> tid2").select("tid1", "tid2").join(u, "tid1").join(v, ["cluster_id", "tid2"])
+    inside = _written(inside.select("cluster_id", F.col("tid1").alias("u"), F.col("tid2").alias("v")), "inside")
+    large = _large_clusters(inside)
+    columns = StructType([inside.schema["cluster_id"], *[StructField(c, LongType()) for c in ("linked", "parts", "largest_part")]])
+    found = _in_tasks(inside.join(large, "cluster_id", "left_anti"), _part_sizes, columns)
+    if not large.isEmpty():
+        rest = inside.join(large, "cluster_id", "left_semi")
+        parts = _components(rest.select("cluster_id", F.explode(F.array("u", "v")).alias("tid")), rest).groupBy("cluster_id", "root").count()
+        found = found.unionByName(parts.groupBy("cluster_id").agg(
+            F.sum("count").alias("linked"), F.count(F.lit(1)).alias("parts"), F.max("count").alias("largest_part")
+        ))
+    # members without a link inside the cluster are parts of their own
+    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"))
+    return sizes.join(found, "cluster_id", "left").select(
+        F.col("cluster_id").cast("bigint").alias("cluster_id"), "members",
+        (F.col("members") - F.coalesce("linked", F.lit(0)) + F.coalesce("parts", F.lit(0))).alias("parts"),
+        F.coalesce("largest_part", F.lit(1)).cast("bigint").alias("largest_part"),
+    ).where("parts >= 2")
+
+
 def _spread(near: dict[str, set[str]]) -> tuple[int, int, int]:
     """Linked records, components and longest shortest path of a small graph.
 

@@ -139,6 +139,17 @@ def test_bridges_and_chains_of_small_and_large_clusters_together(spark, edge_row
     test_chains_equal_searches_at_every_strength(spark, edge_rows, vertex_rows, shapes)
 
 
+@pytest.mark.parametrize("within_tasks", [True, False])
+def test_split_clusters_of_every_size(spark, within_tasks, monkeypatch):
+    monkeypatch.setattr(paths, *(("connected_components", None) if within_tasks else ("TASK_EDGES", 3)))
+    # made up: two parts and a lone member, a ring, members without links, and a record of two clusters
+    members = [(1, x) for x in "abcdefg"] + [(2, x) for x in "hijkl"] + [(3, "m"), (3, "n"), (3, "n"), (4, "a"), (4, "b"), (None, "o")]
+    links = ["ab", "ba", "bc", "cd", "ef", "ee", "hi", "ij", "jk", "kl", "lh", "mh", "no"]
+    rows = spark.createDataFrame([*map(tuple, links), ("a", None)], "tid1 string, tid2 string")
+    got = paths.split_clusters(spark.createDataFrame(members, "cluster_id long, source_system_id string"), rows)
+    assert sorted(map(tuple, got.collect())) == [(1, 7, 3, 4), (3, 2, 2, 1)]
+
+
 def test_no_edges(spark, edge_rows, vertex_rows):
     none, nobody = edge_rows.limit(0), vertex_rows.limit(0)
     assert paths.diameters(nobody, none).isEmpty()
